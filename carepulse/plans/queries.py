@@ -311,3 +311,48 @@ def ops_log_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     day = utc_date(F.col("logged_at"))
     batch = F.concat(F.year(day).cast("string"), F.lit("-Q"), F.quarter(day).cast("string"))
     return upsert.merge_in_batches(spark, ops, new_run_dir(spark, "ops_current"), "appointment_id", "logged_at", batch)
+
+
+# whole jobs -------------------------------------------------------------------------------------
+
+def clean_and_summarise(spark: SparkSession, data_dir: str) -> DataFrame:
+    from carepulse.plans import jobs
+
+    return jobs.clean_and_summarise(spark, data_dir, new_run_dir(spark, "clean"))
+
+
+def reconciliation_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    from carepulse.plans import jobs
+
+    return jobs.reconciliation_run(spark, data_dir, new_run_dir(spark, "reconcile"))
+
+
+def report_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+    from carepulse.plans import jobs
+
+    run = new_run_dir(spark, "publish")
+    jobs.clean_and_summarise(spark, data_dir, f"{run}/clean")
+    return jobs.report_publish(spark, f"{run}/clean", f"{run}/published")
+
+
+def summary_extract_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    from carepulse.plans import jobs
+
+    run = new_run_dir(spark, "export")
+    jobs.clean_and_summarise(spark, data_dir, f"{run}/clean")
+    return jobs.summary_extract_export(spark, f"{run}/clean", f"{run}/export")
+
+
+def full_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    from carepulse.plans import jobs
+
+    return jobs.full_run(spark, data_dir, new_run_dir(spark, "full_run"))
+
+
+def catalog_tables_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Declare the typed register, appointment book and staff tables and load the raw rows."""
+    from carepulse.sources.catalog import load_tables
+
+    names = ["patient_records", "appointment_logs", "staff_performance"]
+    tables = {n: load(spark, data_dir, n, with_row_order=True) for n in names}
+    return load_tables(spark, tables, new_run_dir(spark, "catalog"), database="clinic")
