@@ -356,3 +356,19 @@ def catalog_tables_load(spark: SparkSession, data_dir: str) -> DataFrame:
     names = ["patient_records", "appointment_logs", "staff_performance"]
     tables = {n: load(spark, data_dir, n, with_row_order=True) for n in names}
     return load_tables(spark, tables, new_run_dir(spark, "catalog"), database="clinic")
+
+
+# forecasting and risk -------------------------------------------------------------------------------
+
+def no_show_forecast_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
+    from carepulse.operators import forecast
+
+    return forecast.no_show_forecast_weekly(appointments_clean(spark, data_dir))
+
+
+def no_show_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    from carepulse.operators import risk_model
+
+    run = new_run_dir(spark, "risk_model")
+    return risk_model.train_and_score(appointments_clean(spark, data_dir), patients_clean(spark, data_dir),
+                                      f"{run}/model")
