@@ -5,7 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_EDGE_SPACE = r"(?U)^\s+|\s+$"
+#: Unicode white space (the White_Space property): ASCII space and controls, NEL,
+#: no-break space, Ogham space, the U+2000 block, line/paragraph separators,
+#: narrow no-break, medium mathematical and ideographic spaces.
+_SPACE = r"[\t\n\x0B\f\r \u0085\u00A0\u1680\u2000-\u200A\u2028\u2029\u202F\u205F\u3000]"
+_EDGE_SPACE = f"^{_SPACE}+|{_SPACE}+$"
 _RUNS = r"(\p{L}+|\P{L}+)"
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from carepulse.functions.calendar import monday, utc_date
+from carepulse.operators.cleaning import APPOINTMENTS_CLEAN_CTE, KEYED_APPOINTMENTS_CTE, PATIENTS_CLEAN_CTE
 
 MONEY_TOTAL = "decimal(18,2)"
 
@@ -239,3 +240,49 @@ def specialty_weekly_kpis(appointments_clean: DataFrame) -> DataFrame:
         )
         .withColumn("no_show_share", _share("no_shows", "total_appts"))
     )
+
+
+# Reference SQL (DuckDB dialect).
+
+CHANNEL_REMINDER_NO_SHOW_SQL = f"""WITH {APPOINTMENTS_CLEAN_CTE}
+SELECT channel_used, reminder_sent, count(*) AS total_appts, sum(is_no_show) AS no_shows,
+       CAST(sum(is_no_show) AS DOUBLE) / count(*) AS no_show_share
+FROM appointments_clean GROUP BY 1, 2"""
+
+CRM_SYNC_LAG_SQL = """WITH x AS (
+    SELECT CAST(timezone('UTC', exported_at) AS DATE) AS export_date,
+           CAST(CAST(timezone('UTC', exported_at) AS DATE) - appointment_date AS INTEGER) AS lag_days
+    FROM crm_exports)
+SELECT export_date, count(*) AS exported_rows, sum(CASE WHEN lag_days > 1 THEN 1 ELSE 0 END) AS lagging_rows,
+       max(lag_days) AS max_lag_days, avg(lag_days) AS mean_lag_days
+FROM x GROUP BY 1"""
+
+SPECIALTY_WEEKLY_KPIS_SQL = f"""WITH {APPOINTMENTS_CLEAN_CTE}
+SELECT specialty, CAST(date_trunc('week', appointment_date) AS DATE) AS week_start, count(*) AS total_appts,
+       sum(is_completed) AS completed, sum(is_no_show) AS no_shows,
+       CAST(coalesce(sum(revenue), 0) AS DECIMAL(18,2)) AS revenue,
+       CAST(sum(is_no_show) AS DOUBLE) / count(*) AS no_show_share
+FROM appointments_clean WHERE specialty IS NOT NULL GROUP BY 1, 2"""
+
+PATIENT_VISIT_HISTORY_SQL = f"""WITH {APPOINTMENTS_CLEAN_CTE}, {PATIENTS_CLEAN_CTE}
+SELECT a.patient_id, count(*) AS visits, sum(CASE WHEN status = 'Completed' THEN 1 ELSE 0 END) AS completed,
+       sum(CASE WHEN status = 'No-Show' THEN 1 ELSE 0 END) AS no_shows, sum(CASE WHEN status = 'Cancelled' THEN 1 ELSE 0 END) AS cancelled,
+       min(appointment_date) AS first_visit, max(appointment_date) AS last_visit,
+       CAST(coalesce(sum(revenue), 0) AS DECIMAL(18,2)) AS revenue,
+       bool_or(p.patient_id IS NOT NULL) AS registered
+FROM appointments_clean a LEFT JOIN patients_clean p ON a.patient_id = p.patient_id
+WHERE a.patient_id IS NOT NULL GROUP BY a.patient_id"""
+
+REVENUE_LEAKAGE_SQL = f"""WITH {KEYED_APPOINTMENTS_CTE},
+r AS (SELECT *, CAST(CASE WHEN status = 'Completed' THEN consultation_fee ELSE 0 END AS DECIMAL(8,2)) AS recognised
+      FROM keyed_appointments)
+SELECT specialty, count(*) AS leaking_rows, CAST(sum(revenue) AS DECIMAL(18,2)) AS entered_total,
+       CAST(sum(recognised) AS DECIMAL(18,2)) AS recognised_total
+FROM r WHERE revenue IS DISTINCT FROM recognised GROUP BY specialty"""
+
+COHORT_RETENTION_SQL = f"""WITH {APPOINTMENTS_CLEAN_CTE}, {PATIENTS_CLEAN_CTE},
+active AS (SELECT DISTINCT patient_id FROM appointments_clean WHERE status = 'Completed')
+SELECT strftime(registration_date, '%Y-%m') AS cohort, count(*) AS patients,
+       count(a.patient_id) AS active_patients, CAST(count(a.patient_id) AS DOUBLE) / count(*) AS retention
+FROM patients_clean p LEFT JOIN active a ON p.patient_id = a.patient_id
+WHERE registration_date IS NOT NULL GROUP BY 1"""

@@ -70,3 +70,15 @@ def surrogate_key(df: DataFrame, order: str = ROW_ORDER, id_col: str = "id") ->
     out = df.withColumn("_file", F.col(f"{order}.file")).join(ranked, "_file", "left")
     ident = F.col("_file_rank").cast("long") * F.lit(1 << 40) + F.col(f"{order}.row") + 1
     return out.select(ident.alias(id_col), *cols)
+
+
+# Reference SQL (DuckDB dialect).
+
+CHECK_PRIMARY_KEY_SQL = """SELECT 'patient_records' AS table_name, patient_id AS key_value, count(*) AS row_count
+FROM patient_records GROUP BY patient_id HAVING patient_id IS NULL OR count(*) > 1
+UNION ALL
+SELECT 'appointment_logs', appointment_id, count(*)
+FROM appointment_logs GROUP BY appointment_id HAVING appointment_id IS NULL OR count(*) > 1"""
+
+CHECK_FOREIGN_KEY_SQL = """SELECT a.appointment_id, a.patient_id FROM appointment_logs a
+WHERE a.patient_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM patient_records p WHERE p.patient_id = a.patient_id)"""

@@ -95,3 +95,82 @@ def clean_staff(staff: DataFrame) -> DataFrame:
         half_even_scaled(F.col("sla_met_rate").cast("double") * 100).alias("sla_met_pct"),
         half_even_scaled(F.col("followup_rate").cast("double") * 100).alias("followup_pct"),
     )
+
+
+# Reference SQL (DuckDB dialect) over the raw tables registered as views under their
+# names; file order is the scan order of each view. Queries in other modules build on
+# these common table expressions.
+
+_TRIM = r"regexp_replace({c}, '^[\s\x{{85}}\x{{A0}}\x{{1680}}\x{{2000}}-\x{{200A}}\x{{2028}}\x{{2029}}\x{{202F}}\x{{205F}}\x{{3000}}]+|[\s\x{{85}}\x{{A0}}\x{{1680}}\x{{2000}}-\x{{200A}}\x{{2028}}\x{{2029}}\x{{202F}}\x{{205F}}\x{{3000}}]+$', '', 'g')"
+
+
+def _title_sql(c: str) -> str:
+    trimmed = _TRIM.format(c=c)
+    return (f"array_to_string(list_transform(regexp_extract_all({trimmed}, '\\p{{L}}+|\\P{{L}}+'), "
+            f"lambda x: upper(x[1]) || lower(x[2:])), '')")
+
+
+KEYED_APPOINTMENTS_CTE = """keyed_appointments AS (
+    SELECT * EXCLUDE (_pos) FROM (SELECT *, row_number() OVER () AS _pos FROM appointment_logs)
+    QUALIFY row_number() OVER (PARTITION BY appointment_id ORDER BY _pos) = 1
+)"""
+
+KEYED_PATIENTS_CTE = """keyed_patients AS (
+    SELECT * EXCLUDE (_pos) FROM (SELECT *, row_number() OVER () AS _pos FROM patient_records)
+    QUALIFY row_number() OVER (PARTITION BY patient_id ORDER BY _pos) = 1
+)"""
+
+APPOINTMENTS_CLEAN_CTE = KEYED_APPOINTMENTS_CTE + """,
+clipped AS (
+    SELECT * REPLACE (CASE WHEN lead_days < 0 THEN 0 ELSE lead_days END AS lead_days) FROM keyed_appointments
+),
+appointments_clean AS (
+    SELECT appointment_id, patient_id, specialty, appointment_date, booking_date, lead_days, status,
+           consultation_fee,
+           CAST(CASE WHEN status = 'Completed' THEN consultation_fee ELSE 0 END AS DECIMAL(8,2)) AS revenue,
+           follow_up_needed, channel_used, reminder_sent,
+           CAST(month(appointment_date) AS INTEGER) AS month,
+           strftime(appointment_date, '%b') AS month_name,
+           CAST(year(appointment_date) AS INTEGER) AS year,
+           strftime(CAST(date_trunc('week', appointment_date) AS DATE), '%Y-%m-%d') || '/' ||
+             strftime(CAST(date_trunc('week', appointment_date) AS DATE) + 6, '%Y-%m-%d') AS week,
+           CAST(quarter(appointment_date) AS INTEGER) AS quarter,
+           strftime(appointment_date, '%A') AS day_of_week,
+           CASE WHEN status = 'No-Show' THEN 1 ELSE 0 END AS is_no_show,
+           CASE WHEN status = 'Completed' THEN 1 ELSE 0 END AS is_completed,
+           CASE WHEN lead_days > 0 AND lead_days <= 3 THEN 'Same-week'
+                WHEN lead_days > 3 AND lead_days <= 7 THEN '1 week'
+                WHEN lead_days > 7 AND lead_days <= 14 THEN '2 weeks'
+                WHEN lead_days > 14 AND lead_days <= 30 THEN '1 month'
+                WHEN lead_days > 30 AND lead_days <= 999 THEN '30+ days' END AS lead_bucket
+    FROM clipped
+)"""
+
+CLEAN_APPOINTMENTS_SQL = f"WITH {APPOINTMENTS_CLEAN_CTE} SELECT * FROM appointments_clean"
+
+PATIENTS_CLEAN_CTE = f"""titled_patients AS (
+    SELECT {_title_sql('patient_id')} AS patient_id, {_title_sql('first_name')} AS first_name,
+           {_title_sql('last_name')} AS last_name, dob, age, {_title_sql('gender')} AS gender,
+           {_title_sql('insurance')} AS insurance, {_title_sql('preferred_channel')} AS preferred_channel,
+           registration_date, {_title_sql('active')} AS active,
+           row_number() OVER () AS _pos
+    FROM patient_records
+),
+patients_clean AS (
+    SELECT * EXCLUDE (_pos) REPLACE (
+        CAST(CASE WHEN age < 0 THEN 0 WHEN age > 110 THEN 110 ELSE age END AS INTEGER) AS age)
+    FROM titled_patients
+    QUALIFY row_number() OVER (PARTITION BY patient_id ORDER BY _pos) = 1
+)"""
+
+CLEAN_PATIENTS_SQL = f"WITH {PATIENTS_CLEAN_CTE} SELECT * FROM patients_clean"
+
+STAFF_CLEAN_CTE = """staff_clean AS (
+    SELECT *, CAST(month(week_start) AS INTEGER) AS month, strftime(week_start, '%b') AS month_name,
+           CAST(year(week_start) AS INTEGER) AS year,
+           round_even(CAST(sla_met_rate AS DOUBLE) * 100 * 10, 0) / 10 AS sla_met_pct,
+           round_even(CAST(followup_rate AS DOUBLE) * 100 * 10, 0) / 10 AS followup_pct
+    FROM staff_performance
+)"""
+
+CLEAN_STAFF_SQL = f"WITH {STAFF_CLEAN_CTE} SELECT * FROM staff_clean"

@@ -85,3 +85,15 @@ def staff_week_spine(staff: DataFrame) -> DataFrame:
     return weeks.join(counts, ["staff_id", "week_start"], "left").select(
         "staff_id", "week_start", F.coalesce(F.col("rows_reported"), F.lit(0)).cast("long").alias("rows_reported")
     )
+
+
+# Reference SQL (DuckDB dialect).
+
+DERIVE_LEAD_DAYS_SQL = """SELECT appointment_id, appointment_date, booking_date, lead_days,
+       CAST(appointment_date - booking_date AS INTEGER) AS derived_lead_days,
+       lead_days = CAST(appointment_date - booking_date AS INTEGER) AS lead_matches
+FROM appointment_logs"""
+
+DERIVE_AGE_SQL = """SELECT patient_id, dob, age, CAST(floor((DATE '2024-12-31' - dob) / 365) AS INTEGER) AS derived_age,
+       age = CAST(floor((DATE '2024-12-31' - dob) / 365) AS INTEGER) AS age_matches
+FROM patient_records"""

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carepulse.functions.rounding import exact_double_round
+from carepulse.operators.cleaning import APPOINTMENTS_CLEAN_CTE
 
 MISSING_STATUS = "Missing status in CRM"
 STATUS_MISMATCH = "Status mismatch"
@@ -267,3 +268,52 @@ def book_vs_ops_consistency(appointments_clean: DataFrame, ops: DataFrame) -> Da
     return j.select("appointment_id", category.alias("category"), "book_status", "log_status").filter(
         F.col("category").isNotNull()
     )
+
+
+# Reference SQL (DuckDB dialect).
+
+ALIGN_SOURCES_SQL = """SELECT o.appointment_id, o.status, o.revenue, c.status AS crm_status, c.revenue AS crm_revenue
+FROM operational_logs o LEFT JOIN crm_exports c ON o.appointment_id = c.appointment_id"""
+
+RECON_MISSING_STATUS_SQL = f"""SELECT appointment_id, '{MISSING_STATUS}' AS issue_type, '{MISSING_STATUS_DETAIL}' AS detail
+FROM ({ALIGN_SOURCES_SQL}) WHERE crm_status IS NULL"""
+
+RECON_STATUS_MISMATCH_SQL = f"""SELECT appointment_id, '{STATUS_MISMATCH}' AS issue_type,
+       'OPS: ' || coalesce(status, 'nan') || ' | CRM: ' || crm_status AS detail
+FROM ({ALIGN_SOURCES_SQL}) WHERE crm_status IS NOT NULL AND status IS DISTINCT FROM crm_status"""
+
+
+def _whole_sql(x: str) -> str:
+    return f"CAST(CAST(round_even(CAST({x} AS DOUBLE), 0) AS BIGINT) AS VARCHAR)"
+
+
+RECON_REVENUE_SQL = f"""SELECT appointment_id, '{REVENUE_DISCREPANCY}' AS issue_type,
+       'OPS: AED ' || {_whole_sql('revenue')} || ' | CRM: AED ' || {_whole_sql('crm_revenue')}
+       || ' (diff: AED ' || {_whole_sql('abs(revenue - crm_revenue)')} || ')' AS detail
+FROM ({ALIGN_SOURCES_SQL}) WHERE abs(revenue - crm_revenue) > 1"""
+
+RECON_SCHEDULE_CONFLICTS_SQL = f"""WITH {APPOINTMENTS_CLEAN_CTE},
+completed AS (SELECT * FROM appointments_clean WHERE status = 'Completed' AND patient_id IS NOT NULL)
+SELECT appointment_id, patient_id, appointment_date, specialty, '{SCHEDULING_CONFLICT}' AS issue_type,
+       '{SCHEDULING_CONFLICT_DETAIL}' AS detail
+FROM completed QUALIFY count(*) OVER (PARTITION BY patient_id, appointment_date) > 1"""
+
+RECON_FOLLOWUP_GAPS_SQL = f"""WITH {APPOINTMENTS_CLEAN_CTE}
+SELECT appointment_id, patient_id, specialty, appointment_date, '{FOLLOW_UP_GAP}' AS issue_type,
+       '{FOLLOW_UP_GAP_DETAIL}' AS detail
+FROM appointments_clean WHERE follow_up_needed = 'Yes' AND status = 'Completed' AND reminder_sent = 'No'"""
+
+TWO_WAY_RECONCILE_SQL = """WITH o AS (
+    SELECT appointment_id, count(*) AS n, count(status) AS nn, min(status) AS lo, max(status) AS hi
+    FROM operational_logs GROUP BY 1),
+c AS (
+    SELECT appointment_id, count(*) AS n, count(status) AS nn, min(status) AS lo, max(status) AS hi
+    FROM crm_exports GROUP BY 1)
+SELECT coalesce(o.appointment_id, c.appointment_id) AS appointment_id,
+       coalesce(o.n, 0) AS ops_rows, coalesce(c.n, 0) AS crm_rows,
+       CASE WHEN o.n IS NOT NULL AND c.n IS NOT NULL THEN 'both'
+            WHEN o.n IS NOT NULL THEN 'ops_only' ELSE 'crm_only' END AS presence,
+       CASE WHEN o.n IS NOT NULL AND c.n IS NOT NULL THEN
+            coalesce(o.nn = o.n AND c.nn = c.n AND o.lo = o.hi AND c.lo = c.hi AND o.lo = c.lo, false) END
+            AS status_agrees
+FROM o FULL OUTER JOIN c ON o.appointment_id = c.appointment_id"""

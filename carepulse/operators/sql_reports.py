@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from carepulse.functions.buckets import lead_bucket_open
 from carepulse.functions.calendar import iso_year_week
 from carepulse.functions.rounding import ratio_half_up
+from carepulse.operators.cleaning import KEYED_APPOINTMENTS_CTE, KEYED_PATIENTS_CTE
 
 
 def _status_counts() -> list[Column]:
@@ -142,3 +143,69 @@ def sql_repeat_no_shows(appointments: DataFrame, min_no_shows: int = 2) -> DataF
         .filter(F.col("total_noshows") >= min_no_shows)
         .orderBy(F.desc("total_noshows"), F.asc_nulls_last("patient_id"))
     )
+
+
+# Reference SQL (DuckDB dialect). Half-up percentages use the exact integer form
+# floor((2000 * k + n) / (2 * n)) / 10.
+
+def _pct_sql(k: str, n: str) -> str:
+    return f"CASE WHEN {n} > 0 THEN floor((2000 * {k} + {n}) / (2 * {n})) / 10 END"
+
+
+SQL_WEEKLY_KPIS_SQL = f"""WITH {KEYED_APPOINTMENTS_CTE}
+SELECT CAST(isoyear(appointment_date) * 100 + week(appointment_date) AS INTEGER) AS year_week,
+       min(appointment_date) AS week_start, count(*) AS total_appts,
+       sum(CASE WHEN status = 'Completed' THEN 1 ELSE 0 END) AS completed, sum(CASE WHEN status = 'No-Show' THEN 1 ELSE 0 END) AS no_shows,
+       {_pct_sql("sum(CASE WHEN status = 'No-Show' THEN 1 ELSE 0 END)", "count(status)")} AS no_show_rate_pct,
+       CAST(round(sum(revenue), 0) AS BIGINT) AS revenue_aed
+FROM keyed_appointments GROUP BY 1 ORDER BY year_week DESC LIMIT 12"""
+
+SQL_SPECIALTY_PERFORMANCE_SQL = f"""WITH {KEYED_APPOINTMENTS_CTE}
+SELECT specialty, count(*) AS total_appts, sum(CASE WHEN status = 'Completed' THEN 1 ELSE 0 END) AS completed,
+       sum(CASE WHEN status = 'No-Show' THEN 1 ELSE 0 END) AS no_shows,
+       {_pct_sql("sum(CASE WHEN status = 'No-Show' THEN 1 ELSE 0 END)", "count(status)")} AS no_show_rate_pct,
+       CAST(round(sum(revenue), 0) AS BIGINT) AS total_revenue_aed,
+       CAST(CASE WHEN count(consultation_fee) > 0 THEN floor((2 * CAST(sum(consultation_fee * 100) AS BIGINT)
+            + 100 * count(consultation_fee)) / (200 * count(consultation_fee))) END AS BIGINT) AS avg_fee_aed
+FROM keyed_appointments GROUP BY specialty
+ORDER BY total_revenue_aed DESC NULLS LAST, specialty NULLS LAST"""
+
+SQL_STAFF_LEAGUE_SQL = """WITH g AS (
+    SELECT staff_id, staff_name, role, CAST(sum(appointments_handled) AS BIGINT) AS total_handled,
+           CAST(sum(sla_met_rate * 10000) AS BIGINT) AS s, count(sla_met_rate) AS n,
+           CAST(sum(escalations) AS BIGINT) AS total_escalations,
+           CAST(sum(followup_rate * 10000) AS BIGINT) AS fs, count(followup_rate) AS fn
+    FROM staff_performance GROUP BY staff_id, staff_name, role
+)
+SELECT staff_id, staff_name, role, total_handled,
+       CASE WHEN n > 0 THEN floor((2 * s + 10 * n) / (20 * n)) / 10 END AS avg_sla_pct,
+       total_escalations,
+       CASE WHEN fn > 0 THEN floor((2 * fs + 10 * fn) / (20 * fn)) / 10 END AS avg_followup_pct
+FROM g ORDER BY avg_sla_pct DESC NULLS LAST, staff_id, staff_name, role LIMIT 10"""
+
+SQL_FOLLOWUP_GAPS_SQL = f"""WITH {KEYED_APPOINTMENTS_CTE}, {KEYED_PATIENTS_CTE}
+SELECT a.appointment_id, a.patient_id, p.first_name || ' ' || p.last_name AS patient_name,
+       p.preferred_channel, a.specialty, a.appointment_date,
+       CAST(DATE '2024-12-31' - a.appointment_date AS INTEGER) AS days_since
+FROM keyed_appointments a JOIN keyed_patients p ON a.patient_id = p.patient_id
+WHERE a.follow_up_needed = 'Yes' AND a.status = 'Completed' AND a.reminder_sent = 'No'
+ORDER BY days_since DESC, a.appointment_id LIMIT 50"""
+
+SQL_NO_SHOW_BY_LEAD_SQL = f"""WITH {KEYED_APPOINTMENTS_CTE}
+SELECT CASE WHEN lead_days <= 3 THEN 'Same-week' WHEN lead_days <= 7 THEN '1 week'
+            WHEN lead_days <= 14 THEN '2 weeks' WHEN lead_days <= 30 THEN '1 month'
+            ELSE '30+ days' END AS lead_bucket,
+       count(*) AS total_appts, sum(CASE WHEN status = 'No-Show' THEN 1 ELSE 0 END) AS no_shows,
+       {_pct_sql("sum(CASE WHEN status = 'No-Show' THEN 1 ELSE 0 END)", "count(status)")} AS no_show_rate_pct
+FROM keyed_appointments GROUP BY 1 ORDER BY no_show_rate_pct DESC NULLS LAST, lead_bucket"""
+
+SQL_MONTHLY_REVENUE_SQL = f"""WITH {KEYED_APPOINTMENTS_CTE}
+SELECT CAST(year(appointment_date) AS INTEGER) AS year, CAST(month(appointment_date) AS INTEGER) AS month,
+       strftime(min(appointment_date), '%b %Y') AS period, count(*) AS total_appts,
+       CAST(round(sum(revenue), 0) AS BIGINT) AS revenue_aed
+FROM keyed_appointments GROUP BY 1, 2 ORDER BY year, month"""
+
+SQL_REPEAT_NO_SHOWS_SQL = f"""WITH {KEYED_APPOINTMENTS_CTE}
+SELECT patient_id, count(*) AS total_noshows, max(appointment_date) AS last_noshow_date
+FROM keyed_appointments WHERE status = 'No-Show' GROUP BY patient_id HAVING count(*) >= 2
+ORDER BY total_noshows DESC, patient_id NULLS LAST"""

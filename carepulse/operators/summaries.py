@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carepulse.functions.rounding import half_even_scaled, ratio_half_even
+from carepulse.operators.cleaning import APPOINTMENTS_CLEAN_CTE, STAFF_CLEAN_CTE
 
 
 def _pct(part: str, whole: str):
@@ -130,3 +131,38 @@ def table_row_counts(counts: dict[str, tuple[DataFrame, DataFrame]]) -> DataFram
     for p in parts[1:]:
         out = out.unionByName(p)
     return out.withColumn("rows_dropped", F.col("rows_loaded") - F.col("rows_cleaned"))
+
+
+# Reference SQL (DuckDB dialect).
+
+WEEKLY_SUMMARY_SQL = f"""WITH {APPOINTMENTS_CLEAN_CTE}
+SELECT year, week, count(*) AS total_appts, sum(is_completed) AS completed, sum(is_no_show) AS no_shows,
+       CAST(coalesce(round_even(CAST(sum(revenue) AS DOUBLE), 0), 0) AS BIGINT) AS revenue_aed,
+       round_even(CAST(10 * sum(lead_days) AS DOUBLE) / count(lead_days), 0) / 10 AS avg_lead_days,
+       round_even(CAST(sum(is_no_show) AS DOUBLE) / count(*) * 100 * 10, 0) / 10 AS no_show_rate,
+       round_even(CAST(sum(is_completed) AS DOUBLE) / count(*) * 100 * 10, 0) / 10 AS completion_rate
+FROM appointments_clean GROUP BY year, week ORDER BY year, week"""
+
+SPECIALTY_SUMMARY_SQL = f"""WITH {APPOINTMENTS_CLEAN_CTE}
+SELECT specialty, count(*) AS total_appts, sum(is_completed) AS completed, sum(is_no_show) AS no_shows,
+       CAST(round_even(CAST(coalesce(sum(revenue), 0) AS DOUBLE), 0) AS BIGINT) AS total_revenue,
+       CAST(round_even(CAST(sum(consultation_fee) AS DOUBLE) / count(consultation_fee), 0) AS BIGINT) AS avg_fee,
+       round_even(CAST(sum(is_no_show) AS DOUBLE) / count(*) * 100 * 10, 0) / 10 AS no_show_rate
+FROM appointments_clean WHERE specialty IS NOT NULL
+GROUP BY specialty ORDER BY coalesce(sum(revenue), 0) DESC, specialty"""
+
+STAFF_SUMMARY_SQL = f"""WITH {STAFF_CLEAN_CTE}
+SELECT staff_id, staff_name, role,
+       CAST(coalesce(sum(appointments_handled), 0) AS BIGINT) AS total_appts_handled,
+       round_even(CAST(sum(round(sla_met_pct * 10)) AS DOUBLE) / count(sla_met_pct), 0) / 10 AS avg_sla_pct,
+       CAST(coalesce(sum(escalations), 0) AS BIGINT) AS total_escalations,
+       round_even(CAST(sum(round(followup_pct * 10)) AS DOUBLE) / count(followup_pct), 0) / 10 AS avg_followup_pct,
+       round_even(CAST(sum(avg_handle_time_min * 10) AS DOUBLE) / count(avg_handle_time_min), 0) / 10 AS avg_handle_min
+FROM staff_clean GROUP BY staff_id, staff_name, role
+ORDER BY avg_sla_pct DESC NULLS LAST, staff_id, staff_name, role"""
+
+QUALITY_SNAPSHOT_SQL = f"""WITH {APPOINTMENTS_CLEAN_CTE}
+SELECT count(*) AS total_appointments, avg(is_no_show) AS no_show_rate,
+       CAST(sum(revenue) AS DECIMAL(18,2)) AS total_revenue,
+       min(appointment_date) AS first_date, max(appointment_date) AS last_date
+FROM appointments_clean"""
