@@ -156,7 +156,8 @@ def issue_log(ops: DataFrame, crm: DataFrame, appointments_clean: DataFrame, tol
 def recon_issue_breakdown(log: DataFrame) -> DataFrame:
     """Count and share of issues per type, largest first; types without issues are absent."""
     counts = log.groupBy("issue_type").agg(F.count(F.lit(1)).alias("issue_count"))
-    total = log.agg(F.count(F.lit(1)).alias("_total"))
+    # The total is summed from the (at most five) per-type counts, so the log is computed once.
+    total = counts.agg(F.sum("issue_count").alias("_total"))
     return (
         counts.crossJoin(F.broadcast(total))
         .select(
