@@ -21,9 +21,17 @@ def strip_unicode(c: Column) -> Column:
 def title_case(c: Column) -> Column:
     """Title-case by letter runs: first letter of each maximal run of letters upper, the rest lower.
 
-    Unlike ``initcap`` this capitalises after any non-letter (O'Velan, Mara-Lin,
-    P000000396). Non-letter runs pass through unchanged.
+    Unlike plain ``initcap`` this capitalises after any non-letter (O'Velan,
+    Mara-Lin, P000000396). A space is put after every non-letter so that
+    ``initcap`` starts a word there, and each such space is removed again; all
+    steps are code-generated string functions.
     """
+    spaced = F.regexp_replace(F.lower(c), r"(\P{L})", "$1 ")
+    return F.regexp_replace(F.initcap(spaced), r"(\P{L}) ", "$1")
+
+
+def title_case_by_runs(c: Column) -> Column:
+    """The same result computed run by run (slower; kept as an independent check)."""
     runs = F.regexp_extract_all(c, F.lit(_RUNS), 1)
     cased = F.transform(runs, lambda r: F.concat(F.upper(F.substring(r, 1, 1)), F.lower(F.substring(r, 2, 1 << 30))))
     return F.when(c.isNull(), F.lit(None).cast("string")).otherwise(F.array_join(cased, ""))

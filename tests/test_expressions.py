@@ -104,3 +104,14 @@ def test_sla_rating_bands(spark, pct, rating):
 
     df = spark.createDataFrame([(pct,)], "p double")
     assert df.select(sla_rating(F.col("p"))).first()[0] == rating
+
+
+def test_title_case_agrees_with_run_by_run_form(spark, odd):
+    from carepulse.functions.text import strip_unicode, title_case, title_case_by_runs
+    from carepulse.sources.tables import load
+
+    pats = load(spark, odd, "patient_records")
+    cols = ["patient_id", "first_name", "last_name", "gender", "insurance", "preferred_channel", "active"]
+    for c in cols:
+        s = strip_unicode(F.col(c))
+        assert pats.filter(~title_case(s).eqNullSafe(title_case_by_runs(s))).count() == 0, c
