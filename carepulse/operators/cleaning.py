@@ -42,11 +42,15 @@ def clean_patients(patients: DataFrame, age_range: tuple[int, int] = (0, 110)) -
 
     The id is normalised before deduplication, so `` p1`` and ``P1`` are one patient.
     """
-    text_cols = _text_columns(patients, PATIENT_COLUMNS)
-    cleaned = patients.withColumns({c: clean_text(F.col(c)) for c in text_cols})
-    first = keep_first(cleaned, "patient_id")
+    text_cols = [c for c in _text_columns(patients, PATIENT_COLUMNS) if c != "patient_id"]
+    # Only the key must be clean before the deduplication shuffle; the other text
+    # columns are cleaned after it, in parallel and only for the rows kept.
+    keyed = patients.withColumn("patient_id", clean_text(F.col("patient_id")))
+    first = keep_first(keyed, "patient_id")
     lo, hi = age_range
-    return first.withColumn("age", clip(F.col("age"), lo, hi)).select(*PATIENT_COLUMNS)
+    return first.withColumns(
+        {**{c: clean_text(F.col(c)) for c in text_cols}, "age": clip(F.col("age"), lo, hi)}
+    ).select(*PATIENT_COLUMNS)
 
 
 def flag(c, value: str):

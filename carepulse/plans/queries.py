@@ -15,7 +15,7 @@ from carepulse.operators import (
     analytics, approx, checks, cleaning, clusters, derive, reconcile, reports, sql_reports, summaries, upsert,
 )
 from carepulse.plans.inputs import appointments_clean, patients_clean, staff_clean
-from carepulse.session import new_run_dir
+from carepulse.session import new_run_dir, shared_dir
 from carepulse.sources.schemas import PRIMARY_KEYS, RAW_TABLES
 from carepulse.sources.tables import load, loaded_under_key
 
@@ -104,6 +104,7 @@ def recon_followup_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def issue_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All five reconciliation checks as one log of (appointment_id, issue_type, detail)."""
     return reconcile.issue_log(
         _raw(spark, data_dir, "operational_logs"), _raw(spark, data_dir, "crm_exports"),
         appointments_clean(spark, data_dir),
@@ -292,6 +293,7 @@ def approx_frequent_patients(spark: SparkSession, data_dir: str) -> DataFrame:
 # identity resolution ----------------------------------------------------------------------------
 
 def patient_duplicate_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    shared_dir(spark)  # makes sure the reliable checkpoint folder is set
     return clusters.patient_duplicate_clusters(_raw(spark, data_dir, "patient_records"))
 
 
