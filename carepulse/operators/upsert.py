@@ -1,9 +1,13 @@
 """Merge batches into current-state tables keyed by id, the latest stamp winning.
 
-The table is a series of committed versions; merging a batch writes version
-n+1 = latest row per key over (version n UNION batch). The merge is a pure
-function of its inputs, so replaying a batch, or merging batches in any split
-or order, gives the same table.
+Storage is merge-on-read: each batch writes only its own latest row per key to
+``<table>/deltas/batch=<name>`` (rewriting that folder when the batch is merged
+again), so a merge costs the size of the batch, not of the table. Reading takes
+the latest row per key over the base snapshot and the deltas. Compaction folds
+deltas into a new base snapshot ``<table>/base/v=<n>``; it runs every
+``compact_every`` merges and when the final table is written. Because "latest
+stamp wins" is associative, commutative and idempotent, any batch split, order
+or replay gives the same table.
 """
 
 from __future__ import annotations
@@ -20,33 +24,94 @@ def keep_latest(df: DataFrame, key: str, stamp: str) -> DataFrame:
     return df.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1").drop("_rn")
 
 
-def merge_latest(spark: SparkSession, batch: DataFrame, table_dir: str, key: str, stamp: str) -> str:
-    """Merge ``batch`` into the table at ``table_dir``; returns the new version's path."""
-    versions = storage.committed_versions(spark, table_dir)
-    combined = batch
-    if versions:
-        current = spark.read.parquet(storage.version_path(table_dir, versions[-1]))
-        combined = current.unionByName(batch.select(*current.columns))
-    new_path = storage.version_path(table_dir, (versions[-1] + 1) if versions else 1)
-    keep_latest(combined, key, stamp).write.mode("overwrite").parquet(new_path)
-    return new_path
+def _deltas_dir(table_dir: str) -> str:
+    return f"{table_dir.rstrip('/')}/deltas"
 
 
-def current_state(spark: SparkSession, table_dir: str) -> DataFrame:
-    path = storage.latest_version_path(spark, table_dir)
-    if path is None:
-        raise FileNotFoundError(f"no committed version under {table_dir}")
-    return spark.read.parquet(path)
+def _base_dir(table_dir: str) -> str:
+    return f"{table_dir.rstrip('/')}/base"
+
+
+def _manifest_path(table_dir: str, base_path: str) -> str:
+    """Names of the deltas folded into a base snapshot, stored beside the snapshots."""
+    return f"{table_dir.rstrip('/')}/manifests/{base_path.rstrip('/').rsplit('/', 1)[-1]}"
+
+
+def _delta_names(spark: SparkSession, table_dir: str) -> list[str]:
+    d = _deltas_dir(table_dir)
+    return [n[len("batch="):] for n in storage.list_dirs(spark, d)
+            if n.startswith("batch=") and storage.committed(spark, f"{d}/{n}")]
+
+
+def _folded(spark: SparkSession, table_dir: str) -> tuple[str | None, set[str]]:
+    """Latest committed base snapshot and the names of the deltas folded into it."""
+    base = storage.latest_version_path(spark, _base_dir(table_dir))
+    if base is None:
+        return None, set()
+    manifest = _manifest_path(table_dir, base)
+    names = {r[0] for r in spark.read.text(manifest).collect()} if storage.committed(spark, manifest) else set()
+    return base, names
+
+
+def _read_state(spark: SparkSession, table_dir: str, schema=None) -> tuple[DataFrame | None, list[str]]:
+    base, folded = _folded(spark, table_dir)
+    pending = [n for n in _delta_names(spark, table_dir) if n not in folded]
+    parts = []
+    if base is not None:
+        parts.append(spark.read.parquet(base))
+    for name in pending:
+        parts.append(spark.read.parquet(f"{_deltas_dir(table_dir)}/batch={name}"))
+    if not parts:
+        return None, pending
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out, pending
+
+
+def merge_latest(spark: SparkSession, batch: DataFrame, table_dir: str, key: str, stamp: str,
+                 batch_name: str) -> None:
+    """Merge one named batch: only the batch's own delta folder is written."""
+    keep_latest(batch, key, stamp).write.mode("overwrite").parquet(f"{_deltas_dir(table_dir)}/batch={batch_name}")
+
+
+def compact(spark: SparkSession, table_dir: str, key: str, stamp: str) -> str | None:
+    """Fold all pending deltas into a new base snapshot; returns its path."""
+    state, pending = _read_state(spark, table_dir)
+    if state is None:
+        return None
+    versions = storage.committed_versions(spark, _base_dir(table_dir))
+    if not pending and versions:
+        return storage.version_path(_base_dir(table_dir), versions[-1])
+    _, folded = _folded(spark, table_dir)
+    path = storage.version_path(_base_dir(table_dir), (versions[-1] + 1) if versions else 1)
+    keep_latest(state, key, stamp).write.mode("overwrite").parquet(path)
+    names = sorted(folded | set(pending))
+    spark.createDataFrame([(n,) for n in names], "value string").coalesce(1).write.mode("overwrite") \
+        .text(_manifest_path(table_dir, path))
+    return path
+
+
+def current_state(spark: SparkSession, table_dir: str, key: str, stamp: str) -> DataFrame:
+    """The current table: latest row per key over the base snapshot and pending deltas."""
+    state, _ = _read_state(spark, table_dir)
+    if state is None:
+        raise FileNotFoundError(f"nothing merged under {table_dir}")
+    return keep_latest(state, key, stamp)
 
 
 def merge_in_batches(spark: SparkSession, rows: DataFrame, table_dir: str, key: str, stamp: str,
-                     batch_of) -> DataFrame:
-    """Merge ``rows`` batch by batch (batches named by the ``batch_of`` column expression), oldest first.
+                     batch_of, compact_every: int = 16) -> DataFrame:
+    """Merge ``rows`` batch by batch (batches named by the ``batch_of`` column expression), oldest
+    first, then write the final compacted table and return it.
 
     Only the distinct batch names are brought to the driver; every merge is a Spark job.
     """
-    tagged = rows.withColumn("_batch", batch_of)
+    tagged = rows.withColumn("_batch", batch_of.cast("string"))
     names = [r[0] for r in tagged.select("_batch").distinct().orderBy("_batch").collect()]
-    for name in names:
-        merge_latest(spark, tagged.filter(F.col("_batch") == name).drop("_batch"), table_dir, key, stamp)
-    return current_state(spark, table_dir)
+    for i, name in enumerate(names, start=1):
+        merge_latest(spark, tagged.filter(F.col("_batch") == name).drop("_batch"), table_dir, key, stamp, name)
+        if i % compact_every == 0:
+            compact(spark, table_dir, key, stamp)
+    path = compact(spark, table_dir, key, stamp)
+    return spark.read.parquet(path)

@@ -300,19 +300,19 @@ def patient_duplicate_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 # current-state tables ---------------------------------------------------------------------------
 
 def crm_export_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the CRM export into a current-state table, one batch per calendar quarter of export day."""
+    """Merge the CRM export into a current-state table, one batch per UTC export month."""
     crm = _raw(spark, data_dir, "crm_exports")
-    day = utc_date(F.col("exported_at"))
-    batch = F.concat(F.year(day).cast("string"), F.lit("-Q"), F.quarter(day).cast("string"))
-    return upsert.merge_in_batches(spark, crm, new_run_dir(spark, "crm_current"), "appointment_id", "exported_at", batch)
+    batch = F.date_format(utc_date(F.col("exported_at")), "yyyy-MM")
+    return upsert.merge_in_batches(spark, crm, new_run_dir(spark, "crm_current"), "appointment_id", "exported_at",
+                                   batch, compact_every=8)
 
 
 def ops_log_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the operations log into a current-state visit table, one batch per quarter of log day."""
+    """Merge the operations log into a current-state visit table, one batch per UTC log month."""
     ops = _raw(spark, data_dir, "operational_logs")
-    day = utc_date(F.col("logged_at"))
-    batch = F.concat(F.year(day).cast("string"), F.lit("-Q"), F.quarter(day).cast("string"))
-    return upsert.merge_in_batches(spark, ops, new_run_dir(spark, "ops_current"), "appointment_id", "logged_at", batch)
+    batch = F.date_format(utc_date(F.col("logged_at")), "yyyy-MM")
+    return upsert.merge_in_batches(spark, ops, new_run_dir(spark, "ops_current"), "appointment_id", "logged_at",
+                                   batch, compact_every=8)
 
 
 # whole jobs -------------------------------------------------------------------------------------

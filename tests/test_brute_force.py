@@ -167,3 +167,21 @@ def test_approx_queries_within_bounds(spark, odd):
             v = quant[spec][col]
             assert v in vals
             assert sum(x <= v for x in vals) >= (qv - 0.01) * n and sum(x < v for x in vals) <= (qv + 0.01) * n
+
+
+def test_upsert_same_for_any_split_order_and_replay(spark, odd):
+    import tempfile
+
+    from carepulse.operators import upsert
+    from tests.compare import assert_same
+
+    ops = load(spark, odd, "operational_logs")
+    want = upsert.keep_latest(ops, "appointment_id", "logged_at").collect()
+    table = tempfile.mkdtemp(prefix="carepulse-upsert-")
+    parts = ops.randomSplit([0.3, 0.3, 0.4], seed=11)
+    for name, part in reversed(list(enumerate(parts))):
+        upsert.merge_latest(spark, part, table, "appointment_id", "logged_at", f"b{name}")
+    upsert.compact(spark, table, "appointment_id", "logged_at")
+    upsert.merge_latest(spark, parts[1], table, "appointment_id", "logged_at", "b1")
+    assert_same(upsert.current_state(spark, table, "appointment_id", "logged_at").collect(), want)
+    assert len(want) == ops.select("appointment_id").distinct().count()
