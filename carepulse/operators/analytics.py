@@ -110,36 +110,41 @@ def cohort_retention(patients_clean: DataFrame, appointments_clean: DataFrame) -
     )
 
 
-def no_show_streaks(appointments_clean: DataFrame, min_streak: int = 3) -> DataFrame:
+def no_show_streaks(appointments_clean: DataFrame, min_streak: int = 3, id_prefix: int = 7) -> DataFrame:
     """Patients with a run of at least ``min_streak`` consecutive no-shows, longest run and its end date.
 
-    Visits are ordered per patient by (date, id). Row positions are built in two
-    levels so no task ever holds one patient's whole history: positions within a
-    (patient, date) group come from a window on that group, and each group's
-    offset from a running sum over the patient's per-date counts (one row per
-    visit day). Runs are then islands of equal (position - no-show position),
-    aggregated with a hash aggregation.
+    Visits are ordered per patient by (date, id). Row positions are built in
+    levels so that no task holds a large share of one patient's visits: rows are
+    grouped by (patient, date, first ``id_prefix`` characters of the id), which
+    preserves the order; a row's position is its group's offset (a running sum
+    over the patient's group summaries, one row per group) plus its row number
+    inside the group, which holds at most the ids sharing that prefix. Runs are
+    islands of equal (position - no-show position), found with a hash
+    aggregation.
     """
+    keys = ["patient_id", "appointment_date", "_pfx"]
     v = appointments_clean.filter(F.col("patient_id").isNotNull() & F.col("status").isNotNull()).select(
         "patient_id", "appointment_date", "appointment_id",
+        F.substring("appointment_id", 1, id_prefix).alias("_pfx"),
         (F.col("status") == "No-Show").cast("int").alias("ns"),
     )
-    days = v.groupBy("patient_id", "appointment_date").agg(
-        F.count(F.lit(1)).alias("_n"), F.sum("ns").alias("_n_ns")
+    groups = v.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"), F.sum("ns").alias("_n_ns"))
+    before = (
+        Window.partitionBy("patient_id").orderBy("appointment_date", "_pfx")
+        .rowsBetween(Window.unboundedPreceding, -1)
     )
-    by_day = Window.partitionBy("patient_id").orderBy("appointment_date").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = days.select(
-        "patient_id", "appointment_date",
-        F.coalesce(F.sum("_n").over(by_day), F.lit(0)).alias("_off"),
-        F.coalesce(F.sum("_n_ns").over(by_day), F.lit(0)).alias("_off_ns"),
+    offsets = groups.select(
+        *keys,
+        F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"),
+        F.coalesce(F.sum("_n_ns").over(before), F.lit(0)).alias("_off_ns"),
     )
-    in_day = Window.partitionBy("patient_id", "appointment_date").orderBy("appointment_id")
-    in_day_ns = Window.partitionBy("patient_id", "appointment_date", "ns").orderBy("appointment_id")
+    in_group = Window.partitionBy(*keys).orderBy("appointment_id")
+    in_group_ns = Window.partitionBy(*keys, "ns").orderBy("appointment_id")
     pos = (
-        v.withColumn("_r", F.row_number().over(in_day))
-        .withColumn("_r_ns", F.row_number().over(in_day_ns))
+        v.withColumn("_r", F.row_number().over(in_group))
+        .withColumn("_r_ns", F.row_number().over(in_group_ns))
         .filter(F.col("ns") == 1)
-        .join(offsets, ["patient_id", "appointment_date"])
+        .join(offsets, keys)
         .select(
             "patient_id", "appointment_date",
             (F.col("_off") + F.col("_r")).alias("_pos"),

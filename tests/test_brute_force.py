@@ -185,3 +185,12 @@ def test_upsert_same_for_any_split_order_and_replay(spark, odd):
     upsert.merge_latest(spark, parts[1], table, "appointment_id", "logged_at", "b1")
     assert_same(upsert.current_state(spark, table, "appointment_id", "logged_at").collect(), want)
     assert len(want) == ops.select("appointment_id").distinct().count()
+
+
+def test_no_show_streaks_independent_of_grouping(spark, odd):
+    from carepulse.operators import analytics
+
+    appts = q.clean_appointments(spark, odd)
+    base = sorted(tuple(r) for r in analytics.no_show_streaks(appts, id_prefix=7).collect())
+    for prefix in (1, 10):
+        assert sorted(tuple(r) for r in analytics.no_show_streaks(appts, id_prefix=prefix).collect()) == base
