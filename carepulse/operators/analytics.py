@@ -291,3 +291,47 @@ SELECT strftime(registration_date, '%Y-%m') AS cohort, count(*) AS patients,
        count(a.patient_id) AS active_patients, CAST(count(a.patient_id) AS DOUBLE) / count(*) AS retention
 FROM patients_clean p LEFT JOIN active a ON p.patient_id = a.patient_id
 WHERE registration_date IS NOT NULL GROUP BY 1"""
+
+
+def staff_workload_sla(staff: DataFrame) -> DataFrame:
+    """Per role: staff-weeks, mean workload and SLA, and the Pearson correlation between weekly
+    appointments handled and the SLA rate (rows with both values), to see whether load hurts SLA."""
+    rows = staff.filter(F.col("appointments_handled").isNotNull() & F.col("sla_met_rate").isNotNull())
+    x = F.col("appointments_handled").cast("double")
+    y = F.col("sla_met_rate").cast("double")
+    return rows.groupBy("role").agg(
+        F.count(F.lit(1)).alias("staff_weeks"),
+        F.avg(x).alias("mean_handled"),
+        F.avg(y).alias("mean_sla_rate"),
+        F.corr(x, y).alias("handled_sla_corr"),
+    )
+
+
+def first_visit_no_show(appointments_clean: DataFrame) -> DataFrame:
+    """No-show share on a patient's first visit day versus later days (patients with an id).
+
+    Each patient's first visit date comes from a hash aggregation and is joined
+    back, so a hot placeholder id never needs an ordered window.
+    """
+    rows = appointments_clean.filter(F.col("patient_id").isNotNull())
+    first = rows.groupBy("patient_id").agg(F.min("appointment_date").alias("_first"))
+    visit = F.when(F.col("appointment_date") == F.col("_first"), F.lit("first_day")).otherwise(F.lit("later"))
+    return (
+        rows.join(first, "patient_id")
+        .groupBy(visit.alias("visit"))
+        .agg(F.count(F.lit(1)).alias("total_appts"), F.sum("is_no_show").cast("long").alias("no_shows"))
+        .withColumn("no_show_share", _share("no_shows", "total_appts"))
+    )
+
+
+STAFF_WORKLOAD_SLA_SQL = """SELECT role, count(*) AS staff_weeks, avg(CAST(appointments_handled AS DOUBLE)) AS mean_handled,
+       avg(CAST(sla_met_rate AS DOUBLE)) AS mean_sla_rate,
+       corr(CAST(appointments_handled AS DOUBLE), CAST(sla_met_rate AS DOUBLE)) AS handled_sla_corr
+FROM staff_performance WHERE appointments_handled IS NOT NULL AND sla_met_rate IS NOT NULL GROUP BY role"""
+
+FIRST_VISIT_NO_SHOW_SQL = f"""WITH {APPOINTMENTS_CLEAN_CTE},
+r AS (SELECT *, min(appointment_date) OVER (PARTITION BY patient_id) AS first_date
+      FROM appointments_clean WHERE patient_id IS NOT NULL)
+SELECT CASE WHEN appointment_date = first_date THEN 'first_day' ELSE 'later' END AS visit,
+       count(*) AS total_appts, sum(is_no_show) AS no_shows, CAST(sum(is_no_show) AS DOUBLE) / count(*) AS no_show_share
+FROM r GROUP BY 1"""

@@ -374,3 +374,11 @@ def no_show_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
     run = new_run_dir(spark, "risk_model")
     return risk_model.train_and_score(appointments_clean(spark, data_dir), patients_clean(spark, data_dir),
                                       f"{run}/model")
+
+
+def staff_workload_sla(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.staff_workload_sla(_raw(spark, data_dir, "staff_performance"))
+
+
+def first_visit_no_show(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.first_visit_no_show(appointments_clean(spark, data_dir))
