@@ -6,11 +6,17 @@ quarantine instead. Of the rest, each appointment counts once, by its earliest
 logged row. The result equals this rule applied to the whole log at once,
 whatever the batch sizes or file order.
 
-Per batch: (1) late rows -> ``late/batch=b``; (2) each id's earliest row in
-the batch -> ``visits/batch=b``; (3) the change this makes to each week, against
-the current earliest row per id in batches before b, -> ``deltas/batch=b``;
-(4) the result is the sum of all weekly deltas -> ``result``. Steps 1-3 depend
-only on earlier committed batches, so replaying a batch is harmless.
+The stream keeps each appointment's earliest on-time row in Spark's
+checkpointed state store (``applyInPandasWithState`` keyed by appointment id).
+When a batch brings an earlier row for an id, the state emits +1 for the new
+row's week and -1 for the replaced one, so a batch costs the size of the batch,
+never a look-up over the history. ``foreachBatch`` then writes the batch's
+weekly deltas to ``deltas/batch=b`` and its late rows to ``late/batch=b``, and
+rewrites the small ``result`` table as the sum of all deltas. A replayed batch
+is recomputed from the same state version and rewrites the same folders.
+
+``WeeklyKpiSink`` is the state-free variant for plain batches of rows: it keeps
+the earliest rows in per-batch folders and looks earlier rows up there.
 """
 
 from __future__ import annotations
@@ -169,3 +175,124 @@ def start(spark: SparkSession, landing_dir: str, state_dir: str, checkpoint_dir:
 
 
 
+
+
+# State-store variant -----------------------------------------------------------------------------
+
+STATE_SCHEMA = T.StructType([
+    T.StructField("ts", T.LongType()),
+    T.StructField("week", T.IntegerType()),
+    T.StructField("status", T.StringType()),
+    T.StructField("cents", T.LongType()),
+])
+EMIT_SCHEMA = T.StructType([
+    T.StructField("kind", T.StringType()),
+    T.StructField("appointment_id", T.StringType()),
+    T.StructField("week", T.IntegerType()),
+    T.StructField("appt_day", T.IntegerType()),
+    T.StructField("ts", T.LongType()),
+    T.StructField("d_total", T.LongType()),
+    T.StructField("d_completed", T.LongType()),
+    T.StructField("d_no_shows", T.LongType()),
+    T.StructField("d_cents", T.LongType()),
+])
+
+
+def _earliest_visit_fn(columns: list[str]):
+    """Build the per-id state function. It is nested and self-contained, so it is shipped to
+    executors by value and needs no installed package there."""
+
+    def earliest_visit(key, batches, state):
+        """Keep the earliest on-time row of one appointment id; emit its late rows and the
+        weekly +/- contributions of any change."""
+        import pandas as pd
+
+        rows = pd.concat(list(batches), ignore_index=True)
+        (appointment_id,) = key
+        out = []
+
+        def contribution(sign, week, status, cents):
+            return {"kind": "delta", "appointment_id": appointment_id, "week": int(week), "appt_day": None,
+                    "ts": None, "d_total": sign, "d_completed": sign * int(status == "Completed"),
+                    "d_no_shows": sign * int(status == "No-Show"),
+                    "d_cents": sign * (0 if cents is None or pd.isna(cents) else int(cents))}
+
+        for r in rows[rows["late"]].itertuples(index=False):
+            out.append({"kind": "late", "appointment_id": appointment_id, "week": int(r.week),
+                        "appt_day": int(r.appt_day), "ts": int(r.ts),
+                        "d_total": 0, "d_completed": 0, "d_no_shows": 0, "d_cents": 0})
+        on_time = rows[~rows["late"]]
+        if len(on_time):
+            best = on_time.loc[on_time["ts"].idxmin()]
+            status = None if pd.isna(best["status"]) else best["status"]
+            cents = None if pd.isna(best["cents"]) else int(best["cents"])
+            new_state = (int(best["ts"]), int(best["week"]), status, cents)
+            if not state.exists:
+                out.append(contribution(1, best["week"], status, cents))
+                state.update(new_state)
+            else:
+                old_ts, old_week, old_status, old_cents = state.get
+                if new_state[0] < old_ts:
+                    out.append(contribution(-1, old_week, old_status, old_cents))
+                    out.append(contribution(1, best["week"], status, cents))
+                    state.update(new_state)
+        yield pd.DataFrame(out, columns=columns)
+
+    return earliest_visit
+
+
+class StateDeltaSink:
+    """``foreachBatch`` handler for the state-store variant."""
+
+    def __init__(self, state_dir: str):
+        self.state_dir = state_dir.rstrip("/")
+
+    def __call__(self, emitted: DataFrame, batch_id: int) -> None:
+        spark = emitted.sparkSession
+        emitted = emitted.persist()
+        try:
+            week = F.date_from_unix_date(F.col("week"))
+            late = emitted.filter(F.col("kind") == "late").select(
+                "appointment_id", F.date_from_unix_date(F.col("appt_day")).alias("appointment_date"),
+                week.alias("week_start"), F.timestamp_micros(F.col("ts")).alias("logged_at"),
+                F.datediff(utc_date(F.timestamp_micros(F.col("ts"))), F.date_add(week, 6)).cast("int")
+                .alias("days_after_week"),
+            )
+            write_batch(late, f"{self.state_dir}/late", batch_id)
+            deltas = emitted.filter(F.col("kind") == "delta").groupBy(week.alias("week_start")).agg(
+                F.sum("d_total").cast("long").alias("d_total"),
+                F.sum("d_completed").cast("long").alias("d_completed"),
+                F.sum("d_no_shows").cast("long").alias("d_no_shows"),
+                (F.sum("d_cents").cast("decimal(20,0)") / 100).cast("decimal(18,2)").alias("d_revenue"),
+            )
+            write_batch(deltas, f"{self.state_dir}/deltas", batch_id)
+        finally:
+            emitted.unpersist()
+        result(spark, self.state_dir).coalesce(1).write.mode("overwrite").parquet(f"{self.state_dir}/result")
+
+
+def start_stateful(spark: SparkSession, landing_dir: str, state_dir: str, checkpoint_dir: str,
+                   max_files_per_trigger: int = 16, available_now: bool = True,
+                   late_after_days: int = LATE_AFTER_DAYS) -> StreamingQuery:
+    """Start the weekly KPI stream with per-visit state in the checkpointed state store."""
+    source = (
+        spark.readStream.schema(OPERATIONAL_LOGS)
+        .option("maxFilesPerTrigger", max_files_per_trigger)
+        .option("recursiveFileLookup", "true")
+        .parquet(landing_dir)
+    )
+    marked = with_lateness(source, late_after_days).select(
+        "appointment_id",
+        F.unix_micros("logged_at").alias("ts"),
+        F.unix_date("week_start").alias("week"),
+        F.unix_date("appointment_date").alias("appt_day"),
+        "status",
+        (F.col("revenue") * 100).cast("long").alias("cents"),
+        F.col("_late").alias("late"),
+    )
+    emitted = marked.groupBy("appointment_id").applyInPandasWithState(
+        _earliest_visit_fn(EMIT_SCHEMA.fieldNames()), EMIT_SCHEMA, STATE_SCHEMA, "append", "NoTimeout"
+    )
+    writer = emitted.writeStream.foreachBatch(StateDeltaSink(state_dir)).option("checkpointLocation", checkpoint_dir)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
+    return writer.start()

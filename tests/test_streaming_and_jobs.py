@@ -139,3 +139,17 @@ def test_no_show_risk_model_quality(spark, sf001):
     mean_p, share = j.agg(F.avg("no_show_prob"), F.avg("y")).first()
     assert auc >= 0.62 and abs(mean_p - share) <= 0.03
     assert j.filter((F.col("no_show_prob") < 0) | (F.col("no_show_prob") > 1)).count() == 0
+
+
+def test_state_store_stream_equals_batch_rule_across_restart(spark, sf0001):
+    ops = load(spark, sf0001, "operational_logs")
+    run = scratch()
+    landing, state, ckpt = f"{run}/landing", f"{run}/state", f"{run}/ckpt"
+    day = utc_date(F.col("logged_at"))
+    ops.filter(day < F.lit("2024-01-01").cast("date")).withColumn("d", day).write.partitionBy("d").parquet(f"{landing}/a")
+    ops_weekly.start_stateful(spark, landing, state, ckpt, max_files_per_trigger=100).awaitTermination()
+    ops.filter(day >= F.lit("2024-01-01").cast("date")).withColumn("d", day).write.partitionBy("d").parquet(f"{landing}/b")
+    ops_weekly.start_stateful(spark, landing, state, ckpt, max_files_per_trigger=100).awaitTermination()
+    ops_weekly.start_stateful(spark, landing, state, ckpt, max_files_per_trigger=100).awaitTermination()
+    assert_same(spark.read.parquet(f"{state}/result").collect(), ops_weekly.weekly_kpis_batch(ops).collect())
+    assert_same(ops_weekly.quarantine(spark, state).collect(), ops_weekly.late_rows_batch(ops).collect())
