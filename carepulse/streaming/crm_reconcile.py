@@ -119,3 +119,119 @@ def start(spark: SparkSession, ops: DataFrame, landing_dir: str, state_dir: str,
     writer = source.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
+
+
+# State-store variant: both sources stream in; each id's earliest log row and latest CRM row are
+# kept in the checkpointed state store, so a batch never scans the log or the CRM history.
+
+PAIR_STATE = T.StructType([
+    T.StructField("ops_ts", T.LongType()),
+    T.StructField("ops_status", T.StringType()),
+    T.StructField("ops_cents", T.LongType()),
+    T.StructField("crm_ts", T.LongType()),
+    T.StructField("crm_status", T.StringType()),
+    T.StructField("crm_cents", T.LongType()),
+])
+PAIR_OUT = T.StructType([T.StructField("appointment_id", T.StringType())] + list(PAIR_STATE.fields))
+
+
+def _pair_fn(columns: list[str]):
+    """Build the per-id state function (nested and self-contained, shipped by value)."""
+
+    def keep_pair(key, batches, state):
+        """Keep the earliest log row and latest CRM row of one id; emit the pair when it changes."""
+        import pandas as pd
+
+        rows = pd.concat(list(batches), ignore_index=True)
+        (appointment_id,) = key
+        cur = list(state.get) if state.exists else [None] * 6
+
+        def clean(v):
+            return None if v is None or pd.isna(v) else v
+
+        ops = rows[rows["src"] == "ops"]
+        crm = rows[rows["src"] == "crm"]
+        changed = False
+        if len(ops):
+            best = ops.loc[ops["ts"].idxmin()]
+            if cur[0] is None or int(best["ts"]) < cur[0]:
+                cur[0:3] = [int(best["ts"]), clean(best["status"]), clean(best["cents"])]
+                changed = True
+        if len(crm):
+            last = crm.loc[crm["ts"].idxmax()]
+            if cur[3] is None or int(last["ts"]) > cur[3]:
+                cur[3:6] = [int(last["ts"]), clean(last["status"]), clean(last["cents"])]
+                changed = True
+        if changed:
+            cur[2] = None if cur[2] is None else int(cur[2])
+            cur[5] = None if cur[5] is None else int(cur[5])
+            state.update(tuple(cur))
+            yield pd.DataFrame([[appointment_id, *cur]], columns=columns)
+        else:
+            yield pd.DataFrame([], columns=columns)
+
+    return keep_pair
+
+
+class PairIssueSink:
+    """``foreachBatch`` handler: issue lists of the ids whose (log, CRM) pair changed."""
+
+    def __init__(self, state_dir: str, tolerance: float = 1):
+        self.state_dir = state_dir.rstrip("/")
+        self.tolerance = tolerance
+
+    def __call__(self, pairs: DataFrame, batch_id: int) -> None:
+        logged = pairs.filter(F.col("ops_ts").isNotNull()).select(
+            "appointment_id",
+            F.col("ops_status").alias("status"),
+            (F.col("ops_cents").cast("decimal(20,0)") / 100).cast("decimal(8,2)").alias("revenue"),
+            "crm_status",
+            (F.col("crm_cents").cast("decimal(20,0)") / 100).cast("decimal(8,2)").alias("crm_revenue"),
+        )
+        per_issue = reconcile.crm_issues(logged, self.tolerance)
+        lists = per_issue.groupBy("appointment_id").agg(
+            F.sort_array(F.collect_list(F.struct("issue_type", "detail"))).alias("issues")
+        )
+        out = logged.select("appointment_id").join(lists, "appointment_id", "left").select(
+            "appointment_id", F.coalesce(F.col("issues"), F.array().cast(T.ArrayType(ISSUE))).alias("issues")
+        )
+        write_batch(out, f"{self.state_dir}/issues", batch_id)
+
+
+def current_issues_stateful(spark: SparkSession, state_dir: str) -> DataFrame:
+    """The current issue table of the state-store variant: latest issue list per logged id."""
+    changes = read_batches(spark, f"{state_dir.rstrip('/')}/issues", ISSUE_STATE)
+    latest = keep_latest(changes, "appointment_id", "batch")
+    return latest.select("appointment_id", F.explode("issues").alias("i")).select(
+        "appointment_id", "i.issue_type", "i.detail"
+    )
+
+
+def start_stateful(spark: SparkSession, ops_landing: str, crm_landing: str, state_dir: str, checkpoint_dir: str,
+                   max_files_per_trigger: int = 16, available_now: bool = True,
+                   tolerance: float = 1) -> StreamingQuery:
+    """Reconcile CRM files against operations-log files, both landing over time."""
+    from carepulse.sources.schemas import OPERATIONAL_LOGS
+
+    def source(schema, landing, stamp, tag):
+        df = (
+            spark.readStream.schema(schema)
+            .option("maxFilesPerTrigger", max_files_per_trigger)
+            .option("recursiveFileLookup", "true")
+            .parquet(landing)
+        )
+        return df.select(
+            F.lit(tag).alias("src"), "appointment_id", F.unix_micros(stamp).alias("ts"), "status",
+            (F.col("revenue") * 100).cast("long").alias("cents"),
+        )
+
+    both = source(OPERATIONAL_LOGS, ops_landing, "logged_at", "ops").unionByName(
+        source(CRM_EXPORTS, crm_landing, "exported_at", "crm")
+    )
+    pairs = both.groupBy("appointment_id").applyInPandasWithState(
+        _pair_fn(PAIR_OUT.fieldNames()), PAIR_OUT, PAIR_STATE, "append", "NoTimeout"
+    )
+    writer = pairs.writeStream.foreachBatch(PairIssueSink(state_dir, tolerance)) \
+        .option("checkpointLocation", checkpoint_dir)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
+    return writer.start()

@@ -153,3 +153,16 @@ def test_state_store_stream_equals_batch_rule_across_restart(spark, sf0001):
     ops_weekly.start_stateful(spark, landing, state, ckpt, max_files_per_trigger=100).awaitTermination()
     assert_same(spark.read.parquet(f"{state}/result").collect(), ops_weekly.weekly_kpis_batch(ops).collect())
     assert_same(ops_weekly.quarantine(spark, state).collect(), ops_weekly.late_rows_batch(ops).collect())
+
+
+def test_state_store_crm_reconcile_equals_batch(spark, sf0001):
+    crm = load(spark, sf0001, "crm_exports")
+    ops = load(spark, sf0001, "operational_logs")
+    run = scratch()
+    ops.withColumn("d", utc_date(F.col("logged_at"))).write.partitionBy("d").parquet(f"{run}/ops")
+    crm.withColumn("d", utc_date(F.col("exported_at"))).write.partitionBy("d").parquet(f"{run}/crm")
+    crm_reconcile.start_stateful(spark, f"{run}/ops", f"{run}/crm", f"{run}/state", f"{run}/ckpt",
+                                 max_files_per_trigger=200).awaitTermination()
+    got = crm_reconcile.current_issues_stateful(spark, f"{run}/state").collect()
+    want = crm_reconcile.reconcile_batch(crm_reconcile.logged_visits(ops), crm).collect()
+    assert_same(got, want)
