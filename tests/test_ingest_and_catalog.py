@@ -83,3 +83,16 @@ def test_fee_schedule_and_risk_flags(spark, odd):
         assert r.fee_matches == (None if want is None or r.consultation_fee is None else r.consultation_fee == want)
     for r in q.flag_no_show_risk(spark, odd).collect():
         assert r.no_show_risk == bool(r.lead_days is not None and r.lead_days > 18 and r.insurance == "No")
+
+
+def test_clean_outputs_round_trip_through_csv(spark, odd):
+    from carepulse.plans import jobs
+    from carepulse.sources.sinks import CSV_OPTIONS
+    from tests.compare import assert_same
+
+    out = tempfile.mkdtemp(prefix="carepulse-clean-")
+    jobs.clean_and_summarise(spark, odd, out, csv_copies=True)
+    for name in ["patients_clean", "staff_clean", "appointments_clean"]:
+        parquet = spark.read.parquet(f"{out}/{name}")
+        back = spark.read.schema(parquet.schema).options(**CSV_OPTIONS).csv(f"{out}/csv/{name}")
+        assert_same(back.collect(), parquet.collect())
