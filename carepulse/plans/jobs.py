@@ -174,14 +174,23 @@ def _marker(out_dir: str, stage_no: int) -> str:
 
 
 def full_run(spark: SparkSession, data_dir: str, out_dir: str, resume: bool = False,
-             generated_at: datetime | None = None, stages: list[str] | None = None) -> DataFrame:
+             generated_at: datetime | None = None, stages: list[str] | None = None,
+             size_shuffles: bool = False) -> DataFrame:
     """Run the stages in order, stopping at the first failure; one row per stage.
 
+    ``size_shuffles`` sets the shuffle partition count from the input size first
+    (see :func:`carepulse.session.size_shuffle_partitions`).
+
     A finished stage records a committed marker with its row count. With
     ``resume`` a stage whose marker exists is not rerun; the first unfinished
     stage and all later ones run again, overwriting any partial output.
     """
     stages = stages or STAGES
+    if size_shuffles:
+        from carepulse.session import size_shuffle_partitions
+        from carepulse.sources.tables import table_path
+
+        size_shuffle_partitions(spark, [table_path(data_dir, t) for t in RAW_TABLES])
     rows, failed = [], False
     for no, stage in enumerate(stages, start=1):
         marker = _marker(out_dir, no)

@@ -15,6 +15,7 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
 }
 
 
@@ -53,3 +54,20 @@ def shared_dir(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, name: str) -> str:
     """A fresh, never-used folder under :func:`shared_dir` for one job run."""
     return f"{shared_dir(spark)}/carepulse/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def size_shuffle_partitions(spark: SparkSession, paths: list[str], target_bytes: int = 256 << 20,
+                            expansion: float = 3.0, minimum: int = 200) -> int:
+    """Set ``spark.sql.shuffle.partitions`` from the input size.
+
+    Compressed columnar input expands in memory and in shuffle files, hence
+    ``expansion``. Each shuffle partition then holds about ``target_bytes``;
+    adaptive execution coalesces small ones, so erring high is cheap while
+    erring low makes tasks spill.
+    """
+    from carepulse.sources.storage import total_bytes
+
+    size = sum(total_bytes(spark, p) for p in paths)
+    n = max(minimum, int(size * expansion // target_bytes) + 1)
+    spark.conf.set("spark.sql.shuffle.partitions", str(n))
+    return n

@@ -48,3 +48,11 @@ def version_path(table_dir: str, version: int) -> str:
 def latest_version_path(spark: SparkSession, table_dir: str) -> str | None:
     versions = committed_versions(spark, table_dir)
     return version_path(table_dir, versions[-1]) if versions else None
+
+
+def total_bytes(spark: SparkSession, path: str) -> int:
+    """Bytes stored under ``path`` (0 when it does not exist)."""
+    fs, p = _fs(spark, path)
+    if not fs.exists(p):
+        return 0
+    return int(fs.getContentSummary(p).getLength())

@@ -115,3 +115,15 @@ def test_title_case_agrees_with_run_by_run_form(spark, odd):
     for c in cols:
         s = strip_unicode(F.col(c))
         assert pats.filter(~title_case(s).eqNullSafe(title_case_by_runs(s))).count() == 0, c
+
+
+def test_shuffle_partitions_sized_from_input(spark, sf001):
+    from carepulse.session import size_shuffle_partitions
+
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        n = size_shuffle_partitions(spark, [f"{sf001}/appointment_logs.parquet"], target_bytes=1 << 16, minimum=1)
+        assert n > 1 and spark.conf.get("spark.sql.shuffle.partitions") == str(n)
+        assert size_shuffle_partitions(spark, [f"{sf001}/no-such-table"], minimum=7) == 7
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
