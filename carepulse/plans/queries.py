@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from carepulse.functions.calendar import utc_date
 from carepulse.operators import (
-    analytics, approx, checks, cleaning, clusters, derive, reconcile, reports, sql_reports, summaries, upsert,
+    analytics, approx, checks, clusters, derive, reconcile, reports, sql_reports, summaries, upsert,
 )
 from carepulse.plans.inputs import appointments_clean, patients_clean, staff_clean
 from carepulse.session import new_run_dir, shared_dir
