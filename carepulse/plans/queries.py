@@ -357,7 +357,7 @@ def catalog_tables_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
     names = ["patient_records", "appointment_logs", "staff_performance"]
     tables = {n: load(spark, data_dir, n, with_row_order=True) for n in names}
-    return load_tables(spark, tables, new_run_dir(spark, "catalog"), database="clinic")
+    return load_tables(spark, tables, new_run_dir(spark, "catalog"), database="clinic", buckets=16)
 
 
 # forecasting and risk -------------------------------------------------------------------------------

@@ -20,12 +20,21 @@ def _ddl(schema: T.StructType) -> str:
     return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
 
 
-def declare_table(spark: SparkSession, name: str, location: str, database: str | None = None) -> str:
-    """CREATE TABLE IF NOT EXISTS with the declared schema, stored as parquet at ``location``."""
+def declare_table(spark: SparkSession, name: str, location: str, database: str | None = None,
+                  buckets: int | None = None) -> str:
+    """CREATE TABLE IF NOT EXISTS with the declared schema, stored as parquet at ``location``.
+
+    With ``buckets``, a table with a primary key is hash-bucketed and sorted by it,
+    so aggregations on the key, and joins with tables bucketed the same way,
+    read co-located files instead of shuffling.
+    """
     full = f"{database}.{name}" if database else name
     if database:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {full} ({_ddl(SCHEMAS[name])}) USING parquet LOCATION '{location}'")
+    key = PRIMARY_KEYS.get(name)
+    layout = f" CLUSTERED BY ({key}) SORTED BY ({key}) INTO {buckets} BUCKETS" if buckets and key else ""
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {full} ({_ddl(SCHEMAS[name])}) USING parquet{layout} "
+              f"LOCATION '{location}'")
     return full
 
 
@@ -50,7 +59,8 @@ def check_rows(df: DataFrame, name: str, order: str = ROW_ORDER) -> DataFrame:
     return checked
 
 
-def load_tables(spark: SparkSession, tables: dict[str, DataFrame], out_dir: str, database: str | None = None) -> DataFrame:
+def load_tables(spark: SparkSession, tables: dict[str, DataFrame], out_dir: str, database: str | None = None,
+                buckets: int | None = None) -> DataFrame:
     """Declare each table if absent, overwrite its contents with the accepted rows, write rejects.
 
     ``tables`` maps a table name to its raw rows carrying the file-order column.
@@ -58,7 +68,7 @@ def load_tables(spark: SparkSession, tables: dict[str, DataFrame], out_dir: str,
     """
     counts = []
     for name, raw in tables.items():
-        table = declare_table(spark, name, f"{out_dir}/tables/{name}", database)
+        table = declare_table(spark, name, f"{out_dir}/tables/{name}", database, buckets)
         checked = check_rows(raw, name)
         staged = f"{out_dir}/staged/{name}"
         checked.drop(ROW_ORDER).write.mode("overwrite").parquet(staged)

@@ -96,3 +96,18 @@ def test_clean_outputs_round_trip_through_csv(spark, odd):
         parquet = spark.read.parquet(f"{out}/{name}")
         back = spark.read.schema(parquet.schema).options(**CSV_OPTIONS).csv(f"{out}/csv/{name}")
         assert_same(back.collect(), parquet.collect())
+
+
+def test_bucketed_catalog_tables_aggregate_without_shuffle(spark, sf0001):
+    from carepulse.sources.tables import load
+
+    folder = tempfile.mkdtemp(prefix="carepulse-cat-")
+    tables = {n: load(spark, sf0001, n, with_row_order=True) for n in ["appointment_logs", "patient_records"]}
+    counts = {r.table_name: r for r in load_tables(spark, tables, folder, database="carepulse_bucketed",
+                                                  buckets=8).collect()}
+    appts = spark.table("carepulse_bucketed.appointment_logs")
+    assert appts.count() == counts["appointment_logs"].rows_loaded
+    per_key = appts.groupBy("appointment_id").count()
+    plan = per_key._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan, plan
+    assert per_key.filter("count > 1").count() == 0
