@@ -207,34 +207,45 @@ def _earliest_visit_fn(columns: list[str]):
         weekly +/- contributions of any change."""
         import pandas as pd
 
-        rows = pd.concat(list(batches), ignore_index=True)
+        parts = list(batches)
+        rows = parts[0] if len(parts) == 1 else pd.concat(parts, ignore_index=True)
         (appointment_id,) = key
-        out = []
-
-        def contribution(sign, week, status, cents):
-            return {"kind": "delta", "appointment_id": appointment_id, "week": int(week), "appt_day": None,
-                    "ts": None, "d_total": sign, "d_completed": sign * int(status == "Completed"),
-                    "d_no_shows": sign * int(status == "No-Show"),
-                    "d_cents": sign * (0 if cents is None or pd.isna(cents) else int(cents))}
-
-        for r in rows[rows["late"]].itertuples(index=False):
-            out.append({"kind": "late", "appointment_id": appointment_id, "week": int(r.week),
-                        "appt_day": int(r.appt_day), "ts": int(r.ts),
-                        "d_total": 0, "d_completed": 0, "d_no_shows": 0, "d_cents": 0})
-        on_time = rows[~rows["late"]]
+        late = rows["late"].to_numpy()
+        ts = rows["ts"].to_numpy()
+        week = rows["week"].to_numpy()
+        out = {c: [] for c in columns}
+
+        def emit(kind, wk, day, stamp, sign, status, cents):
+            out["kind"].append(kind)
+            out["appointment_id"].append(appointment_id)
+            out["week"].append(int(wk))
+            out["appt_day"].append(day)
+            out["ts"].append(stamp)
+            out["d_total"].append(sign)
+            out["d_completed"].append(sign * int(status == "Completed"))
+            out["d_no_shows"].append(sign * int(status == "No-Show"))
+            out["d_cents"].append(0 if cents is None else sign * int(cents))
+
+        if late.any():
+            days = rows["appt_day"].to_numpy()
+            for i in late.nonzero()[0]:
+                emit("late", week[i], int(days[i]), int(ts[i]), 0, None, None)
+        on_time = (~late).nonzero()[0]
         if len(on_time):
-            best = on_time.loc[on_time["ts"].idxmin()]
-            status = None if pd.isna(best["status"]) else best["status"]
-            cents = None if pd.isna(best["cents"]) else int(best["cents"])
-            new_state = (int(best["ts"]), int(best["week"]), status, cents)
+            i = on_time[ts[on_time].argmin()]
+            status = rows["status"].iat[i]
+            status = None if status is None or status != status else status
+            cents = rows["cents"].iat[i]
+            cents = None if cents is None or cents != cents else int(cents)
+            new_state = (int(ts[i]), int(week[i]), status, cents)
             if not state.exists:
-                out.append(contribution(1, best["week"], status, cents))
+                emit("delta", week[i], None, None, 1, status, cents)
                 state.update(new_state)
             else:
                 old_ts, old_week, old_status, old_cents = state.get
                 if new_state[0] < old_ts:
-                    out.append(contribution(-1, old_week, old_status, old_cents))
-                    out.append(contribution(1, best["week"], status, cents))
+                    emit("delta", old_week, None, None, -1, old_status, old_cents)
+                    emit("delta", week[i], None, None, 1, status, cents)
                     state.update(new_state)
         yield pd.DataFrame(out, columns=columns)
 
