@@ -7,7 +7,7 @@ under the session's shared checkpoint folder.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from carepulse.functions.calendar import utc_date
@@ -116,11 +116,21 @@ def recon_issue_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def recon_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    log = issue_log(spark, data_dir)
-    return reconcile.recon_summary(
+    """Summary lines of a reconciliation run, also written as one text file in line order."""
+    from carepulse.sources.sinks import write_lines
+
+    run = new_run_dir(spark, "recon_summary")
+    log_path = f"{run}/issue_log"
+    issue_log(spark, data_dir).write.mode("overwrite").parquet(log_path)
+    log = spark.read.parquet(log_path)
+    lines = reconcile.recon_summary(
         _raw(spark, data_dir, "operational_logs"), log, reconcile.recon_issue_breakdown(log),
-        generated_at=F.date_trunc("minute", F.current_timestamp()),
+        generated_at=F.date_trunc("minute", F.current_timestamp()), log_path=log_path,
     )
+    write_lines(lines, f"{run}/reconciliation_summary.txt")
+    text = spark.read.text(f"{run}/reconciliation_summary.txt")
+    return text.select(F.monotonically_increasing_id().alias("_o"), F.col("value").alias("line")) \
+        .select((F.row_number().over(Window.orderBy("_o"))).cast("int").alias("line_no"), "line")
 
 
 def two_way_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:

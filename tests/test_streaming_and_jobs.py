@@ -166,3 +166,17 @@ def test_state_store_crm_reconcile_equals_batch(spark, sf0001):
     got = crm_reconcile.current_issues_stateful(spark, f"{run}/state").collect()
     want = crm_reconcile.reconcile_batch(crm_reconcile.logged_visits(ops), crm).collect()
     assert_same(got, want)
+
+
+def test_recon_summary_file_matches_lines(spark, sf0001):
+    written = q.recon_summary(spark, sf0001).orderBy("line_no").collect()
+    assert [r.line_no for r in written] == list(range(1, len(written) + 1))
+    log = q.issue_log(spark, sf0001)
+    breakdown = reconcile.recon_issue_breakdown(log).collect()
+    assert len(written) == 17 + len(breakdown) + 2
+    assert written[9].line == "BREAKDOWN BY ISSUE TYPE:"
+    for row, b in zip(written[10:10 + len(breakdown)], breakdown):
+        assert row.line.startswith("  " + b.issue_type.ljust(35) + ": " + str(b.issue_count).rjust(4))
+    total = log.count()
+    assert written[7].line == f"Total issues detected    : {total:,}"
+    assert written[-2].line.startswith("Full details: ") and written[-1].line == "=" * 60
