@@ -20,7 +20,7 @@ REVENUE_DISCREPANCY = "Revenue discrepancy"
 SCHEDULING_CONFLICT = "Scheduling conflict"
 FOLLOW_UP_GAP = "Follow-up gap"
 
-#: Stored issue texts of the reconciliation report (output contract).
+#: Issue texts stored in the reconciliation log; downstream readers match on them.
 MISSING_STATUS_DETAIL = "CRM has no status — possible sync lag"
 SCHEDULING_CONFLICT_DETAIL = "Patient has 2+ completed appointments on same day"
 FOLLOW_UP_GAP_DETAIL = "Follow-up required but no reminder sent"
