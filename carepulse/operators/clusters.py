@@ -17,7 +17,14 @@ from carepulse.functions.text import clean_text
 
 
 def patient_duplicate_clusters(patients: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """One row per clean id: smallest clean id of its cluster and the cluster size."""
+    """One row per clean id: smallest clean id of its cluster and the cluster size.
+
+    Rounds are cut with reliable checkpoints in the session's checkpoint folder
+    (``spark.checkpoint.dir``), so a lost executor never replays earlier rounds.
+    """
+    from carepulse.session import shared_dir
+
+    shared_dir(patients.sparkSession)
     keyed = patients.select(
         clean_text(F.col("patient_id")).alias("patient_id"),
         F.when(
