@@ -46,8 +46,16 @@ def pipeline() -> Pipeline:
 
 def train_and_score(appointments_clean: DataFrame, patients_clean: DataFrame, model_path: str,
                     cutoff: str = "2024-10-01") -> DataFrame:
-    """Fit on visits before ``cutoff`` (non-null status), save the model, score the rest."""
-    data = features(appointments_clean.filter(F.col("status").isNotNull()), patients_clean)
+    """Fit on visits before ``cutoff`` (non-null status), save the model, score the rest.
+
+    The feature table is materialised once with a reliable checkpoint: the
+    indexers, the imputer and the regression each pass over the training rows,
+    and none of them should recompute the cleaning and the patient join.
+    """
+    from carepulse.session import shared_dir
+
+    shared_dir(appointments_clean.sparkSession)
+    data = features(appointments_clean.filter(F.col("status").isNotNull()), patients_clean).checkpoint()
     before = F.col("appointment_date") < F.lit(cutoff).cast("date")
     train = data.filter(before).withColumn("label", F.col("is_no_show").cast("double"))
     model = pipeline().fit(train)
