@@ -105,12 +105,19 @@ def merge_in_batches(spark: SparkSession, rows: DataFrame, table_dir: str, key:
     """Merge ``rows`` batch by batch (batches named by the ``batch_of`` column expression), oldest
     first, then write the final compacted table and return it.
 
-    Only the distinct batch names are brought to the driver; every merge is a Spark job.
+    The input is scanned once and staged partitioned by batch name, so each merge
+    reads only its own partition. Only the distinct batch names are brought to the
+    driver; every merge is a Spark job.
     """
-    tagged = rows.withColumn("_batch", batch_of.cast("string"))
-    names = [r[0] for r in tagged.select("_batch").distinct().orderBy("_batch").collect()]
+    staged = f"{table_dir.rstrip('/')}/incoming"
+    # The "b" prefix keeps partition values text when batch names look like dates or numbers.
+    tag = F.concat(F.lit("b"), batch_of.cast("string"))
+    rows.withColumn("_batch", tag).write.mode("overwrite").partitionBy("_batch").parquet(staged)
+    incoming = spark.read.parquet(staged)
+    names = [r[0][1:] for r in incoming.select("_batch").distinct().orderBy("_batch").collect()]
     for i, name in enumerate(names, start=1):
-        merge_latest(spark, tagged.filter(F.col("_batch") == name).drop("_batch"), table_dir, key, stamp, name)
+        batch = incoming.filter(F.col("_batch") == "b" + name).drop("_batch").select(*rows.columns)
+        merge_latest(spark, batch, table_dir, key, stamp, name)
         if i % compact_every == 0:
             compact(spark, table_dir, key, stamp)
     path = compact(spark, table_dir, key, stamp)

@@ -194,3 +194,18 @@ def test_no_show_streaks_independent_of_grouping(spark, odd):
     base = sorted(tuple(r) for r in analytics.no_show_streaks(appts, id_prefix=7).collect())
     for prefix in (1, 10):
         assert sorted(tuple(r) for r in analytics.no_show_streaks(appts, id_prefix=prefix).collect()) == base
+
+
+def test_upsert_in_daily_batches(spark, sf0001):
+    import tempfile
+
+    from carepulse.functions.calendar import utc_date
+    from carepulse.operators import upsert
+    from tests.compare import assert_same
+
+    crm = load(spark, sf0001, "crm_exports")
+    table = tempfile.mkdtemp(prefix="carepulse-upsert-")
+    got = upsert.merge_in_batches(spark, crm.filter("exported_at < '2023-04-01'"), table, "appointment_id",
+                                  "exported_at", utc_date(F.col("exported_at")), compact_every=5)
+    want = upsert.keep_latest(crm.filter("exported_at < '2023-04-01'"), "appointment_id", "exported_at")
+    assert_same(got.collect(), want.collect())
