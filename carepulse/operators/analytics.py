@@ -175,13 +175,20 @@ def age_band(age):
 
 
 def patient_age_band_no_show(appointments_clean: DataFrame, patients_clean: DataFrame) -> DataFrame:
-    """No-show share by age band and gender of registered patients (inner join on patient id)."""
+    """No-show share by age band and gender of registered patients (inner join on patient id).
+
+    Appointments are first reduced to one row per patient (hash aggregation with
+    map-side combining), so the join sees one row per patient however many
+    visits a hot id has.
+    """
     pats = patients_clean.select("patient_id", age_band(F.col("age")).alias("age_band"), "gender")
+    per_patient = appointments_clean.groupBy("patient_id").agg(
+        F.count(F.lit(1)).alias("_n"), F.sum("is_no_show").alias("_ns")
+    )
     return (
-        appointments_clean.select("patient_id", "is_no_show")
-        .join(pats, "patient_id", "inner")
+        per_patient.join(pats, "patient_id", "inner")
         .groupBy("age_band", "gender")
-        .agg(F.count(F.lit(1)).alias("total_appts"), F.sum("is_no_show").cast("long").alias("no_shows"))
+        .agg(F.sum("_n").cast("long").alias("total_appts"), F.sum("_ns").cast("long").alias("no_shows"))
         .withColumn("no_show_share", _share("no_shows", "total_appts"))
     )
 
@@ -310,16 +317,19 @@ def staff_workload_sla(staff: DataFrame) -> DataFrame:
 def first_visit_no_show(appointments_clean: DataFrame) -> DataFrame:
     """No-show share on a patient's first visit day versus later days (patients with an id).
 
-    Each patient's first visit date comes from a hash aggregation and is joined
-    back, so a hot placeholder id never needs an ordered window.
+    Visits are first counted per (patient, day) with a hash aggregation; each
+    patient's first day is joined back to those day rows only, so a hot
+    placeholder id contributes one row per visit day, never one per visit.
     """
-    rows = appointments_clean.filter(F.col("patient_id").isNotNull())
-    first = rows.groupBy("patient_id").agg(F.min("appointment_date").alias("_first"))
+    days = appointments_clean.filter(F.col("patient_id").isNotNull()).groupBy("patient_id", "appointment_date").agg(
+        F.count(F.lit(1)).alias("_n"), F.sum("is_no_show").alias("_ns")
+    )
+    first = days.groupBy("patient_id").agg(F.min("appointment_date").alias("_first"))
     visit = F.when(F.col("appointment_date") == F.col("_first"), F.lit("first_day")).otherwise(F.lit("later"))
     return (
-        rows.join(first, "patient_id")
+        days.join(first, "patient_id")
         .groupBy(visit.alias("visit"))
-        .agg(F.count(F.lit(1)).alias("total_appts"), F.sum("is_no_show").cast("long").alias("no_shows"))
+        .agg(F.sum("_n").cast("long").alias("total_appts"), F.sum("_ns").cast("long").alias("no_shows"))
         .withColumn("no_show_share", _share("no_shows", "total_appts"))
     )
 
@@ -335,3 +345,10 @@ r AS (SELECT *, min(appointment_date) OVER (PARTITION BY patient_id) AS first_da
 SELECT CASE WHEN appointment_date = first_date THEN 'first_day' ELSE 'later' END AS visit,
        count(*) AS total_appts, sum(is_no_show) AS no_shows, CAST(sum(is_no_show) AS DOUBLE) / count(*) AS no_show_share
 FROM r GROUP BY 1"""
+
+PATIENT_AGE_BAND_NO_SHOW_SQL = f"""WITH {APPOINTMENTS_CLEAN_CTE}, {PATIENTS_CLEAN_CTE}
+SELECT CASE WHEN p.age IS NULL THEN 'unknown' WHEN p.age <= 17 THEN '0-17' WHEN p.age <= 34 THEN '18-34'
+            WHEN p.age <= 49 THEN '35-49' WHEN p.age <= 64 THEN '50-64' ELSE '65+' END AS age_band,
+       p.gender, count(*) AS total_appts, sum(a.is_no_show) AS no_shows,
+       CAST(sum(a.is_no_show) AS DOUBLE) / count(*) AS no_show_share
+FROM appointments_clean a JOIN patients_clean p ON a.patient_id = p.patient_id GROUP BY 1, 2"""

@@ -38,6 +38,7 @@ CASES = [
     ("revenue_leakage", q.revenue_leakage, analytics.REVENUE_LEAKAGE_SQL, False),
     ("cohort_retention", q.cohort_retention, analytics.COHORT_RETENTION_SQL, False),
     ("staff_workload_sla", q.staff_workload_sla, analytics.STAFF_WORKLOAD_SLA_SQL, False),
+    ("patient_age_band_no_show", q.patient_age_band_no_show, analytics.PATIENT_AGE_BAND_NO_SHOW_SQL, False),
     ("first_visit_no_show", q.first_visit_no_show, analytics.FIRST_VISIT_NO_SHOW_SQL, False),
     ("derive_lead_days", q.derive_lead_days, derive.DERIVE_LEAD_DAYS_SQL, False),
     ("derive_age", q.derive_age, derive.DERIVE_AGE_SQL, False),
