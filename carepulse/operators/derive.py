@@ -37,13 +37,19 @@ def derive_lead_days(appointments: DataFrame) -> DataFrame:
     )
 
 
-def apply_fee_schedule(appointments_clean: DataFrame, fee_schedule: DataFrame) -> DataFrame:
+def apply_fee_schedule(appointments_clean: DataFrame, fee_schedule: DataFrame,
+                       max_broadcast_rows: int = 100_000) -> DataFrame:
     """List price of each visit by exact specialty, and whether the charged fee matches it.
 
-    The schedule is one row per specialty; adaptive execution broadcasts it when
-    its measured size is small and falls back to a shuffle join otherwise.
+    A join on specialty has only a handful of keys, so a shuffle join would put
+    each specialty's visits in one task. The schedule (one row per specialty) is
+    therefore broadcast once its row count is checked to be at most
+    ``max_broadcast_rows``; beyond that it falls back to a plain join, which
+    adaptive execution splits by skew.
     """
     fees = fee_schedule.select("specialty", F.col("consultation_fee").alias("list_fee"))
+    if fees.count() <= max_broadcast_rows:
+        fees = F.broadcast(fees)
     return appointments_clean.join(fees, "specialty", "left").select(
         "appointment_id", "specialty", "consultation_fee", "list_fee",
         _matches(F.col("consultation_fee"), F.col("list_fee")).alias("fee_matches"),
