@@ -56,16 +56,21 @@ def check_column_types(df: DataFrame, table_name: str, limits: dict[str, int] |
     )
 
 
-def surrogate_key(df: DataFrame, order: str = ROW_ORDER, id_col: str = "id") -> DataFrame:
+def surrogate_key(df: DataFrame, order: str = ROW_ORDER, id_col: str = "id",
+                  max_broadcast_files: int = 1_000_000) -> DataFrame:
     """Give every row a unique positive id that increases with file order.
 
     id = file rank * 2^40 + row position + 1. Only the distinct file paths (one
     row per file) are ranked; the rows themselves are never sorted or shuffled.
+    The file ranks are broadcast once their count is checked (a join on a
+    handful of file paths would otherwise put each file's rows in one task).
     """
     from pyspark.sql import Window
 
     files = df.select(F.col(f"{order}.file").alias("_file")).distinct()
     ranked = files.withColumn("_file_rank", F.row_number().over(Window.orderBy("_file")) - 1)
+    if ranked.count() <= max_broadcast_files:
+        ranked = F.broadcast(ranked)
     cols = [c for c in df.columns if c != order]
     out = df.withColumn("_file", F.col(f"{order}.file")).join(ranked, "_file", "left")
     ident = F.col("_file_rank").cast("long") * F.lit(1 << 40) + F.col(f"{order}.row") + 1
