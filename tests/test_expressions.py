@@ -127,3 +127,30 @@ def test_shuffle_partitions_sized_from_input(spark, sf001):
         assert size_shuffle_partitions(spark, [f"{sf001}/no-such-table"], minimum=7) == 7
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
+def test_keep_first_follows_file_name_then_row_order(spark, odd):
+    import os
+    import tempfile
+
+    import pyarrow.parquet as pq
+
+    from carepulse.plans import queries as q
+    from tests.compare import assert_same
+
+    table = pq.read_table(f"{odd}/appointment_logs.parquet")
+    folder = tempfile.mkdtemp(prefix="carepulse-files-")
+    os_dir = f"{folder}/appointment_logs.parquet"
+    os.makedirs(os_dir)
+    cuts = [0, table.num_rows // 3, 2 * table.num_rows // 3, table.num_rows]
+    for i in range(3):
+        # Several small row groups per file, so the scan splits within files too.
+        pq.write_table(table.slice(cuts[i], cuts[i + 1] - cuts[i]), f"{os_dir}/part-{i}.parquet", row_group_size=500)
+    for name in ["patient_records", "staff_performance", "fee_schedule", "operational_logs", "crm_exports"]:
+        os.symlink(f"{odd}/{name}.parquet", f"{folder}/{name}.parquet")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", str(64 * 1024))
+    try:
+        split = q.clean_appointments(spark, folder).collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert_same(split, q.clean_appointments(spark, odd).collect())
