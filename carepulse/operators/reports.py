@@ -10,7 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from carepulse.operators.cleaning import APPOINTMENTS_CLEAN_CTE, PATIENTS_CLEAN_CTE
 from carepulse.operators.sql_reports import full_name
+from carepulse.operators.summaries import WEEKLY_SUMMARY_SQL
 
 
 def report_weekly_kpis(weekly: DataFrame, rows: int = 12) -> DataFrame:
@@ -89,3 +91,19 @@ def report_no_show_scale(weekly_report: DataFrame) -> DataFrame:
         .select("year", "week", "no_show_rate", pos.cast("double").alias("scale_pos"))
         .orderBy("year", "week")
     )
+
+
+# Reference SQL (DuckDB dialect).
+
+REPORT_WEEKLY_KPIS_SQL = f"""SELECT * FROM (
+    SELECT * FROM ({WEEKLY_SUMMARY_SQL}) ORDER BY year DESC, week DESC LIMIT 12
+) ORDER BY year, week"""
+
+REPORT_FOLLOWUP_ACTIONS_SQL = f"""WITH {APPOINTMENTS_CLEAN_CTE}, {PATIENTS_CLEAN_CTE}
+SELECT a.appointment_id, a.patient_id, p.first_name || ' ' || p.last_name AS patient_name, a.specialty,
+       a.appointment_date, CAST(DATE '2024-12-31' - a.appointment_date AS INTEGER) AS days_since,
+       p.preferred_channel, 'Call / Message' AS action,
+       CAST(DATE '2024-12-31' - a.appointment_date AS INTEGER) > 60 AS urgent
+FROM appointments_clean a LEFT JOIN patients_clean p ON a.patient_id = p.patient_id
+WHERE a.follow_up_needed = 'Yes' AND a.status = 'Completed'
+ORDER BY days_since DESC, a.appointment_id LIMIT 100"""

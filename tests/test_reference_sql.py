@@ -2,7 +2,7 @@
 
 import pytest
 
-from carepulse.operators import analytics, checks, cleaning, derive, reconcile, sql_reports, summaries
+from carepulse.operators import analytics, checks, cleaning, derive, reconcile, reports, sql_reports, summaries
 from carepulse.plans import queries as q
 from tests.compare import assert_same
 from tests.conftest import duck
@@ -22,6 +22,8 @@ CASES = [
     ("sql_no_show_by_lead", q.sql_no_show_by_lead, sql_reports.SQL_NO_SHOW_BY_LEAD_SQL, True),
     ("sql_monthly_revenue", q.sql_monthly_revenue, sql_reports.SQL_MONTHLY_REVENUE_SQL, True),
     ("sql_repeat_no_shows", q.sql_repeat_no_shows, sql_reports.SQL_REPEAT_NO_SHOWS_SQL, True),
+    ("report_weekly_kpis", q.report_weekly_kpis, reports.REPORT_WEEKLY_KPIS_SQL, True),
+    ("report_followup_actions", q.report_followup_actions, reports.REPORT_FOLLOWUP_ACTIONS_SQL, True),
     ("align_sources", q.align_sources, reconcile.ALIGN_SOURCES_SQL, False),
     ("recon_missing_status", q.recon_missing_status, reconcile.RECON_MISSING_STATUS_SQL, False),
     ("recon_status_mismatch", q.recon_status_mismatch, reconcile.RECON_STATUS_MISMATCH_SQL, False),
