@@ -1,11 +1,7 @@
 """Duplicate-patient clusters: connected components over shared clean ids and match keys.
 
-Ids are linked through match keys (clean first name, clean last name, dob) on
-a bipartite id-key graph. Components are found by alternating min-label
-propagation: each key takes the smallest label of its ids, each id the smallest
-label of its keys. Every round is two hash aggregations and a join; the label
-table is checkpointed each round to cut lineage. Groups are never expanded
-into pairs.
+Ids that share a match key (clean first name, clean last name, dob) are linked to the smallest
+such id, so a key held by n ids makes n - 1 links, never all pairs. Keys held by one id make none.
 """
 
 from __future__ import annotations
@@ -14,16 +10,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carepulse.functions.text import clean_text
+from carepulse.operators.components import connected_components
+from carepulse.session import shared_dir
 
 
-def patient_duplicate_clusters(patients: DataFrame, max_rounds: int = 100) -> DataFrame:
+def patient_duplicate_clusters(patients: DataFrame) -> DataFrame:
     """One row per clean id: smallest clean id of its cluster and the cluster size.
 
-    Rounds are cut with reliable checkpoints in the session's checkpoint folder
-    (``spark.checkpoint.dir``), so a lost executor never replays earlier rounds.
+    Chains of any length end in one cluster. A row with a null name or birth date links to nothing.
     """
-    from carepulse.session import shared_dir
-
     shared_dir(patients.sparkSession)
     keyed = patients.select(
         clean_text(F.col("patient_id")).alias("patient_id"),
@@ -35,29 +30,14 @@ def patient_duplicate_clusters(patients: DataFrame, max_rounds: int = 100) -> Da
                 F.col("dob").alias("d"),
             )),
         ).alias("match_key"),
-    )
-    edges = keyed.filter(F.col("match_key").isNotNull()).select("patient_id", "match_key").distinct().checkpoint()
-    labels = keyed.select("patient_id").distinct().withColumn("label", F.col("patient_id")).checkpoint()
-
-    for _ in range(max_rounds):
-        key_label = edges.join(labels, "patient_id").groupBy("match_key").agg(F.min("label").alias("klabel"))
-        id_best = edges.join(key_label, "match_key").groupBy("patient_id").agg(F.min("klabel").alias("best"))
-        updated = (
-            labels.join(id_best, "patient_id", "left")
-            .select(
-                "patient_id",
-                F.when(F.col("best").isNotNull() & (F.col("best") < F.col("label")), F.col("best"))
-                .otherwise(F.col("label")).alias("label"),
-                (F.col("best").isNotNull() & (F.col("best") < F.col("label"))).alias("_changed"),
-            )
-            .checkpoint()
-        )
-        changed = updated.filter("_changed").limit(1).count()
-        labels = updated.drop("_changed")
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"clusters did not converge in {max_rounds} rounds")
-
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
-    return labels.join(sizes, "label").select("patient_id", F.col("label").alias("cluster_id"), "cluster_size")
+    ).distinct().checkpoint()
+    ids = keyed.select("patient_id").distinct()
+    matched = keyed.filter(F.col("match_key").isNotNull())
+    heads = matched.groupBy("match_key").agg(F.min("patient_id").alias("head"))
+    links = matched.join(heads, "match_key").select("patient_id", "head")
+
+    component = connected_components(links, "patient_id", "head").withColumnRenamed("node", "patient_id")
+    labels = ids.join(component, "patient_id", "left").select(
+        "patient_id", F.coalesce("component", "patient_id").alias("cluster_id"))
+    sizes = labels.groupBy("cluster_id").agg(F.count(F.lit(1)).alias("cluster_size"))
+    return labels.join(sizes, "cluster_id").select("patient_id", "cluster_id", "cluster_size")
