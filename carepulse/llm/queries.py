@@ -4,13 +4,16 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carepulse.llm import exact_dedup, packing, repetition, simhash
+from carepulse.llm import exact_dedup, language, mixing, packing, repetition, secret_scan, simhash
 from carepulse.llm.tokens import tokenizer_file
 from carepulse.sources.tables import table_path
 
+#: Wanted share of each language in the tokens of a corpus.
+LANGUAGE_SHARES = {"en": 0.5, "de": 0.18, "fr": 0.18, "es": 0.14}
+
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, "documents"))
@@ -46,3 +49,38 @@ def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which document of each group of equal texts stays."""
     decided = exact_dedup.deduplicate(documents(spark, data_dir), new_index_name())
     return decided.select("doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256"))
+
+
+def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language probabilities, rate and copies of each document in a mixture by language."""
+    return mixing.document_rates(documents(spark, data_dir), LANGUAGE_SHARES)
+
+
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spans of secrets in each document, with counts and a digest of those of the base kinds."""
+    rules = secret_scan.BASE_RULES + secret_scan.MORE_RULES
+    found = secret_scan.find_secrets(documents(spark, data_dir), rules)
+
+    def joined(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def number(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    base = F.filter("spans", lambda s: s["rule"] < len(secret_scan.BASE_RULES))
+    counts = [number(rule.kind) for rule in secret_scan.BASE_RULES]
+    return found.select("doc_id", *counts, F.sha2(joined(base), 256).alias("base_sha256"),
+                        joined(F.col("spans")).alias("spans"))
+
+
+def held_out(parts: int, part: int) -> Column:
+    """Documents that no model learns from: CRC-32 of the id as text, modulo ``parts``, is ``part``."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")), F.lit(0)) % parts == part
+
+
+def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language of each document, from a model that learns from four fifths of them."""
+    docs = documents(spark, data_dir)
+    model = language.fit_on_table(docs.filter(~held_out(5, 0)))
+    return docs.select("doc_id", held_out(5, 0).alias("held_out"),
+                       language.predict(F.col("text"), model).alias("p")).select("doc_id", "held_out", "p.*")
