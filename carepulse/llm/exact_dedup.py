@@ -28,7 +28,8 @@ def deduplicate(docs: DataFrame, index_table: str, id_col: str = "doc_id", text_
     groups = saved(hashed.groupBy("digest").agg(F.max("id").alias("keep_id"), F.count(F.lit(1)).alias("group_size")),
                    "digest_groups")
     _append_new(spark, groups.select("digest", "keep_id"), index_table)
-    keepers = groups.drop("keep_id").join(spark.table(index_table).hint("merge"), "digest")
+    # Saved, so that the last join has one shuffle on either side and a very frequent text can be split.
+    keepers = saved(groups.drop("keep_id").join(spark.table(index_table).hint("merge"), "digest"), "keepers")
     return hashed.join(keepers, "digest").select(
         F.col("id").alias(id_col), "keep_id", "group_size", F.col("id").eqNullSafe(F.col("keep_id")).alias("kept"),
         "digest")

@@ -7,8 +7,13 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carepulse.llm import exact_dedup, language, mixing, packing, repetition, secret_scan, simhash
+from carepulse.llm import (
+    exact_dedup, language, mixing, packing, quality_model, repetition, secret_scan, simhash, token_files,
+    toxicity,
+)
 from carepulse.llm.tokens import tokenizer_file
+from carepulse.llm.training import labelled_sample
+from carepulse.session import new_run_dir
 from carepulse.sources.tables import table_path
 
 #: Wanted share of each language in the tokens of a corpus.
@@ -84,3 +89,35 @@ def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     model = language.fit_on_table(docs.filter(~held_out(5, 0)))
     return docs.select("doc_id", held_out(5, 0).alias("held_out"),
                        language.predict(F.col("text"), model).alias("p")).select("doc_id", "held_out", "p.*")
+
+
+def labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spark.read.parquet(table_path(data_dir, "labels"))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality score of each document, from a model that learns from two thirds of the labels."""
+    docs = documents(spark, data_dir).select("doc_id", "text", "n_chars")
+    model = quality_model.fit_on_sample(
+        labelled_sample(docs, labels(spark, data_dir).filter(~held_out(3, 1)), "quality", 4000))
+    return _scores(docs, 3, 1, quality_model.quality(F.col("text"), F.col("n_chars"), model))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity score of each document, from a lexicon learnt from four fifths of the labels."""
+    docs = documents(spark, data_dir).select("doc_id", "text")
+    sample = labelled_sample(docs, labels(spark, data_dir).filter(~held_out(5, 0)), "toxic", 6000)
+    lexicon = toxicity.learn(sample["text"].tolist(), sample["label"].to_numpy(int))
+    return _scores(docs, 5, 0, toxicity.toxicity(F.col("text"), lexicon))
+
+
+def _scores(docs: DataFrame, parts: int, part: int, score: Column) -> DataFrame:
+    return docs.select("doc_id", held_out(parts, part).alias("held_out"), score.alias("score")).withColumn(
+        "predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def token_file_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all documents as compressed token files in id order and list what the files hold."""
+    path = new_run_dir(spark, "token_files")
+    token_files.write_token_files(documents(spark, data_dir), path, tokenizer_file("word_bpe_49k.json"))
+    return token_files.read_token_files(spark, path).select("doc_id", "start", "n_tokens", "ids_crc32")

@@ -8,6 +8,7 @@ from functools import lru_cache
 
 import numpy as np
 import tiktoken
+from tokenizers import Tokenizer
 
 #: How byte-level BPE vocabularies of this family split a text before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -47,3 +48,46 @@ def byte_bpe(path: str) -> tiktoken.Encoding:
 def byte_bpe_ids(text: str | None, path: str) -> np.ndarray:
     """Ids of the whole text as 32-bit integers; none for a null or empty text."""
     return byte_bpe(path).encode_to_numpy(text or "", disallowed_special=()).astype("<u4", copy=False)
+
+
+class WordEncoder:
+    """Encodes texts with a ``tokenizers`` vocabulary that never joins across spaces, word by word.
+
+    Ids of words are remembered while they are few enough. New words go through the library together,
+    parted by its end-of-text token, which isolates them from one another.
+    """
+
+    def __init__(self, path: str, end_of_text: str = "<|endoftext|>", most_words: int = 1_000_000):
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        self.tokenizer = Tokenizer.from_file(path)
+        self.literal = Tokenizer.from_file(path)
+        self.literal.encode_special_tokens = True
+        self.end, self.end_id = end_of_text, self.tokenizer.token_to_id(end_of_text)
+        self.words, self.most_words = {"": b""}, most_words
+
+    def encode(self, texts: list[str | None]) -> list[bytes]:
+        """Ids of each text as little-endian unsigned 32-bit integers; strings of special tokens are text."""
+        if len(self.words) > self.most_words:
+            self.words = {"": b""}
+        split = [(text or "").split(" ") for text in texts]
+        new = list(set().union(*split) - self.words.keys())
+        for at in range(0, len(new), 1000):
+            self._learn([w for w in new[at:at + 1000] if "<|" not in w])
+        for word in new:
+            if "<|" in word:
+                self.words[word] = np.array(self.literal.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
+        return [b"".join(map(self.words.__getitem__, words)) for words in split]
+
+    def _learn(self, words: list[str]) -> None:
+        joined = "".join(word + self.end for word in words)
+        ids = np.array(self.tokenizer.encode(joined, add_special_tokens=False).ids, "<u4")
+        ends = np.flatnonzero(ids == self.end_id) * 4
+        octets, start = ids.tobytes(), 0
+        for word, end in zip(words, ends.tolist(), strict=True):
+            self.words[word] = octets[start:end]
+            start = end + 4
+
+
+@lru_cache(2)
+def word_encoder(path: str) -> WordEncoder:
+    return WordEncoder(path)
