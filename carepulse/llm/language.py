@@ -62,6 +62,13 @@ def gram_parts(text: str | None, part: int = 1 << 20) -> Iterator[np.ndarray]:
                 yield (mixed >> np.uint32(18)).astype(np.int64)
 
 
+def _gram_shares(text: str | None) -> tuple[np.ndarray, np.ndarray]:
+    """The buckets that a text uses and their shares."""
+    counts = sum((np.bincount(part, minlength=BUCKETS) for part in gram_parts(text)), np.zeros(BUCKETS, np.int64))
+    used = np.flatnonzero(counts)
+    return used, (counts[used] / max(counts.sum(), 1)).astype(np.float32)
+
+
 def fit(texts: list[str | None], labels: list[str], dimension: int = 16, epochs: int = 12, rate: float = 2.0,
         precision: float = 0.99, seed: int = 1) -> LanguageModel:
     """Train on labelled texts; every fifth one sets the temperature and the rejection threshold.
@@ -73,11 +80,7 @@ def fit(texts: list[str | None], labels: list[str], dimension: int = 16, epochs:
         raise ValueError("no labelled text to learn from")
     rng = np.random.default_rng(seed)
     classes, target = np.unique(np.array(labels, dtype=str), return_inverse=True)
-    counts = np.zeros((len(texts), BUCKETS), np.float32)
-    for i, text in enumerate(texts):
-        for part in gram_parts(text):
-            counts[i] += np.bincount(part, minlength=BUCKETS)
-    counts /= np.maximum(counts.sum(axis=1, keepdims=True), 1)
+    grams = [_gram_shares(text) for text in texts]
     held = np.arange(len(texts)) % 5 == 4
     train = np.flatnonzero(~held)
     embedding = rng.normal(0, 1, (BUCKETS, dimension)).astype(np.float32)
@@ -86,7 +89,9 @@ def fit(texts: list[str | None], labels: list[str], dimension: int = 16, epochs:
     for epoch in range(epochs):
         step = rate * (1 - epoch / epochs)
         for batch in np.array_split(rng.permutation(train), max(1, len(train) // 32)):
-            x = counts[batch]
+            x = np.zeros((len(batch), BUCKETS), np.float32)
+            for row, i in zip(x, batch):
+                row[grams[i][0]] = grams[i][1]
             mean = x @ embedding
             error = (softmax(mean @ layer + bias) - one_hot[batch]) / len(batch)
             back = error @ layer.T
@@ -96,7 +101,7 @@ def fit(texts: list[str | None], labels: list[str], dimension: int = 16, epochs:
     scores = embedding @ layer
     if not held.any():
         return LanguageModel(classes.tolist(), scores, bias, 1.0, 0.0)
-    raw = counts[held] @ scores + bias
+    raw = np.array([share @ scores[at] for (at, share), out in zip(grams, held) if out]) + bias
     loss = {t: -np.log(softmax(raw / t)[np.arange(held.sum()), target[held]] + 1e-9).mean()
             for t in np.geomspace(0.1, 10, 41)}
     temperature = float(min(loss, key=loss.get))

@@ -38,12 +38,13 @@ def targets(totals: np.ndarray, classes: list[str], shares: dict[str, float]) ->
 
 
 def fit_rates(rows: DataFrame, classes: list[str], shares: dict[str, float], least_rate: float = 0.0,
-              tolerance: float = 1e-3, most_steps: int = 50) -> Column:
+              tolerance: float = 1e-3, most_steps: int = 20) -> Column:
     """The rate of a row of ``rows`` (tokens, p) as an expression over its columns.
 
     Starting from rate 1, each step moves along the gradient of the squared miss, measured in the scale
     of the domains' own spread so that a full step is right wherever no rate meets the bound, and
-    projects back. It ends when the miss is below ``tolerance`` of the tokens or no longer shrinks.
+    projects back. It ends when the miss is below ``tolerance`` of the tokens, or when a step takes off
+    less than a twentieth of it, as happens when the bound keeps a target out of reach.
     Documents without tokens keep a rate like any other; with no rows the rate is 1.
     """
     k = range(len(classes))
@@ -58,7 +59,7 @@ def fit_rates(rows: DataFrame, classes: list[str], shares: dict[str, float], lea
     for _ in range(most_steps):
         miss = totals - target
         size = np.abs(miss).sum() / max(target.sum(), 1)
-        if size < tolerance or size > best * 0.999:
+        if size < tolerance or size > best * 0.95:
             break
         best = size
         step = spread @ miss
