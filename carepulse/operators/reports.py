@@ -55,10 +55,14 @@ def report_followup_actions(appointments_clean: DataFrame, patients_clean: DataF
                             rows: int = 100, urgent_after_days: int = 60) -> DataFrame:
     """The ``rows`` oldest completed visits needing follow-up, with cleaned name and channel.
 
-    Filtering comes first, so only candidate visits meet the patient join; the
-    top-k is a per-partition bounded sort merged at the end.
+    The rows are chosen first, by a bounded sort in each partition, so at most ``rows`` visits meet the
+    patient join. Clean patient ids are unique, so the join adds none.
     """
-    due = appointments_clean.filter((F.col("follow_up_needed") == "Yes") & (F.col("status") == "Completed"))
+    due = (
+        appointments_clean.filter((F.col("follow_up_needed") == "Yes") & (F.col("status") == "Completed"))
+        .select("appointment_id", "patient_id", "specialty", "appointment_date")
+        .orderBy("appointment_date", "appointment_id").limit(rows)
+    )
     pats = patients_clean.select("patient_id", "first_name", "last_name", "preferred_channel")
     days = F.datediff(F.lit(as_of).cast("date"), F.col("appointment_date"))
     return (
@@ -71,7 +75,6 @@ def report_followup_actions(appointments_clean: DataFrame, patients_clean: DataF
             (days > urgent_after_days).alias("urgent"),
         )
         .orderBy(F.desc("days_since"), F.asc("appointment_id"))
-        .limit(rows)
     )
 
 

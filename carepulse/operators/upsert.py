@@ -1,26 +1,30 @@
 """Merge batches into current-state tables keyed by id, the latest stamp winning.
 
 Storage is merge-on-read: each batch writes only its own latest row per key to
-``<table>/deltas/batch=<name>`` (rewriting that folder when the batch is merged
-again), so a merge costs the size of the batch, not of the table. Reading takes
+a delta folder of its own under ``<table>/deltas``, so a merge costs the size of
+the batch, not of the table, and no delivery can replace another one. Reading takes
 the latest row per key over the base snapshot and the deltas. Compaction folds
-deltas into a new base snapshot ``<table>/base/v=<n>``; it runs every
-``compact_every`` merges and when the final table is written. Because "latest
+deltas into a new base snapshot ``<table>/base/v=<n>``. Because "latest
 stamp wins" is associative, commutative and idempotent, any batch split, order
 or replay gives the same table.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from carepulse.sources import storage
 
 
-def keep_latest(df: DataFrame, key: str, stamp: str) -> DataFrame:
-    """The row with the greatest ``stamp`` per ``key``; rows equal in key and stamp are copies."""
-    w = Window.partitionBy(key).orderBy(F.col(stamp).desc())
+BATCH = "_batch"
+
+
+def keep_latest(df: DataFrame, key: str, stamp: str, within: tuple[str, ...] = ()) -> DataFrame:
+    """The row with the greatest ``stamp`` per ``key`` (and ``within``); rows equal in key and stamp are copies."""
+    w = Window.partitionBy(*within, key).orderBy(F.col(stamp).desc())
     return df.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1").drop("_rn")
 
 
@@ -60,7 +64,7 @@ def _read_state(spark: SparkSession, table_dir: str, schema=None) -> tuple[DataF
     if base is not None:
         parts.append(spark.read.parquet(base))
     for name in pending:
-        parts.append(spark.read.parquet(f"{_deltas_dir(table_dir)}/batch={name}"))
+        parts.append(spark.read.parquet(f"{_deltas_dir(table_dir)}/batch={name}").drop(BATCH))
     if not parts:
         return None, pending
     out = parts[0]
@@ -69,10 +73,14 @@ def _read_state(spark: SparkSession, table_dir: str, schema=None) -> tuple[DataF
     return out, pending
 
 
+def _new_delta(table_dir: str, batch_name: str) -> str:
+    return f"{_deltas_dir(table_dir)}/batch={batch_name}-{uuid.uuid4().hex[:12]}"
+
+
 def merge_latest(spark: SparkSession, batch: DataFrame, table_dir: str, key: str, stamp: str,
                  batch_name: str) -> None:
-    """Merge one named batch: only the batch's own delta folder is written."""
-    keep_latest(batch, key, stamp).write.mode("overwrite").parquet(f"{_deltas_dir(table_dir)}/batch={batch_name}")
+    """Merge one delivery. A name may come again, with the same rows or with others."""
+    keep_latest(batch, key, stamp).write.parquet(_new_delta(table_dir, batch_name))
 
 
 def compact(spark: SparkSession, table_dir: str, key: str, stamp: str) -> str | None:
@@ -101,24 +109,12 @@ def current_state(spark: SparkSession, table_dir: str, key: str, stamp: str) ->
 
 
 def merge_in_batches(spark: SparkSession, rows: DataFrame, table_dir: str, key: str, stamp: str,
-                     batch_of, compact_every: int = 16) -> DataFrame:
-    """Merge ``rows`` batch by batch (batches named by the ``batch_of`` column expression), oldest
-    first, then write the final compacted table and return it.
+                     batch_of) -> DataFrame:
+    """Merge ``rows`` in batches named by the ``batch_of`` column expression, then write the compacted
+    table and return it.
 
-    The input is scanned once and staged partitioned by batch name, so each merge
-    reads only its own partition. Only the distinct batch names are brought to the
-    driver; every merge is a Spark job.
+    One job writes the latest rows per key of all batches, in a folder for each batch.
     """
-    staged = f"{table_dir.rstrip('/')}/incoming"
-    # The "b" prefix keeps partition values text when batch names look like dates or numbers.
-    tag = F.concat(F.lit("b"), batch_of.cast("string"))
-    rows.withColumn("_batch", tag).write.mode("overwrite").partitionBy("_batch").parquet(staged)
-    incoming = spark.read.parquet(staged)
-    names = [r[0][1:] for r in incoming.select("_batch").distinct().orderBy("_batch").collect()]
-    for i, name in enumerate(names, start=1):
-        batch = incoming.filter(F.col("_batch") == "b" + name).drop("_batch").select(*rows.columns)
-        merge_latest(spark, batch, table_dir, key, stamp, name)
-        if i % compact_every == 0:
-            compact(spark, table_dir, key, stamp)
-    path = compact(spark, table_dir, key, stamp)
-    return spark.read.parquet(path)
+    latest = keep_latest(rows.withColumn(BATCH, batch_of.cast("string")), key, stamp, within=(BATCH,))
+    latest.hint("rebalance", BATCH).write.partitionBy(BATCH).parquet(_new_delta(table_dir, "all"))
+    return spark.read.parquet(compact(spark, table_dir, key, stamp))

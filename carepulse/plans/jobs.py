@@ -8,6 +8,8 @@ which for parquet costs only footers.
 
 from __future__ import annotations
 
+import logging
+import uuid
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,6 +30,9 @@ COUNTS_SCHEMA = T.StructType([
     T.StructField("rows_out", T.LongType()),
 ])
 
+MARKER_SCHEMA = "stage_no int, stage string, rows_written bigint, id string, after string"
+logger = logging.getLogger(__name__)
+
 
 def _count(spark: SparkSession, path: str) -> int:
     return spark.read.parquet(path).count()
@@ -173,6 +178,10 @@ def _marker(out_dir: str, stage_no: int) -> str:
     return f"{out_dir}/_stages/stage={stage_no}"
 
 
+def _mark(spark: SparkSession, marker: str, row: tuple) -> None:
+    spark.createDataFrame([row], MARKER_SCHEMA).coalesce(1).write.mode("overwrite").json(marker)
+
+
 def full_run(spark: SparkSession, data_dir: str, out_dir: str, resume: bool = False,
              generated_at: datetime | None = None, stages: list[str] | None = None,
              size_shuffles: bool = False) -> DataFrame:
@@ -181,9 +190,10 @@ def full_run(spark: SparkSession, data_dir: str, out_dir: str, resume: bool = Fa
     ``size_shuffles`` sets the shuffle partition count from the input size first
     (see :func:`carepulse.session.size_shuffle_partitions`).
 
-    A finished stage records a committed marker with its row count. With
-    ``resume`` a stage whose marker exists is not rerun; the first unfinished
-    stage and all later ones run again, overwriting any partial output.
+    Before a stage runs, its marker is overwritten as unfinished; afterwards it gets the row count, an
+    id of its own and the id of the stage whose output it used. With ``resume`` a stage is skipped only
+    if it finished on top of the outputs that are there now, so markers of an older run in the same
+    folder never hide work. The cause of a failed stage is logged.
     """
     stages = stages or STAGES
     if size_shuffles:
@@ -191,23 +201,28 @@ def full_run(spark: SparkSession, data_dir: str, out_dir: str, resume: bool = Fa
         from carepulse.sources.tables import table_path
 
         size_shuffle_partitions(spark, [table_path(data_dir, t) for t in RAW_TABLES])
-    rows, failed = [], False
+    rows, failed, before = [], False, "start"
     for no, stage in enumerate(stages, start=1):
         marker = _marker(out_dir, no)
         if failed:
             rows.append((no, stage, "skipped", None))
             continue
-        if resume and storage.committed(spark, marker):
-            rows.append((no, stage, "ok", int(spark.read.json(marker).first()["rows_written"])))
+        done = spark.read.schema(MARKER_SCHEMA).json(marker).first() if resume and storage.committed(spark, marker) else None
+        if done and done.id and done.after == before:
+            rows.append((no, stage, "ok", done.rows_written))
+            before = done.id
             continue
+        _mark(spark, marker, (no, stage, None, None, before))
         try:
             result = _run_stage(spark, stage, data_dir, out_dir, generated_at)
             written = _rows_written(spark, stage, result, out_dir)
         except Exception:
+            logger.exception("stage %d (%s) failed", no, stage)
             failed = True
             rows.append((no, stage, "failed", None))
             continue
-        spark.createDataFrame([(no, stage, written)], "stage_no int, stage string, rows_written bigint") \
-            .coalesce(1).write.mode("overwrite").json(marker)
+        own = uuid.uuid4().hex
+        _mark(spark, marker, (no, stage, written, own, before))
+        before = own
         rows.append((no, stage, "ok", written))
     return spark.createDataFrame(rows, RUN_SCHEMA)

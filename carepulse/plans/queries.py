@@ -309,19 +309,19 @@ def patient_duplicate_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 # current-state tables ---------------------------------------------------------------------------
 
 def crm_export_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the CRM export into a current-state table, one batch per UTC export month."""
+    """Merge the CRM export into a current-state table, one batch per UTC export day."""
     crm = _raw(spark, data_dir, "crm_exports")
-    batch = F.date_format(utc_date(F.col("exported_at")), "yyyy-MM")
+    batch = utc_date(F.col("exported_at"))
     return upsert.merge_in_batches(spark, crm, new_run_dir(spark, "crm_current"), "appointment_id", "exported_at",
-                                   batch, compact_every=8)
+                                   batch)
 
 
 def ops_log_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the operations log into a current-state visit table, one batch per UTC log month."""
+    """Merge the operations log into a current-state visit table, one batch per UTC log day."""
     ops = _raw(spark, data_dir, "operational_logs")
-    batch = F.date_format(utc_date(F.col("logged_at")), "yyyy-MM")
+    batch = utc_date(F.col("logged_at"))
     return upsert.merge_in_batches(spark, ops, new_run_dir(spark, "ops_current"), "appointment_id", "logged_at",
-                                   batch, compact_every=8)
+                                   batch)
 
 
 # whole jobs -------------------------------------------------------------------------------------

@@ -187,6 +187,21 @@ def test_upsert_same_for_any_split_order_and_replay(spark, odd):
     assert len(want) == ops.select("appointment_id").distinct().count()
 
 
+def test_upsert_keeps_every_delivery_of_one_day(spark):
+    import tempfile
+
+    from carepulse.operators import upsert
+
+    table = tempfile.mkdtemp(prefix="carepulse-upsert-")
+    for day, rows in (("d1", [("A1", 1)]), ("d1", [("A2", 1)]), (None, None), ("d1", [("A3", 1), ("A1", 2)])):
+        if day is None:
+            upsert.compact(spark, table, "id", "stamp")
+        else:
+            upsert.merge_latest(spark, spark.createDataFrame(rows, "id string, stamp long"), table, "id", "stamp", day)
+    assert sorted(map(tuple, upsert.current_state(spark, table, "id", "stamp").collect())) == [
+        ("A1", 2), ("A2", 1), ("A3", 1)]
+
+
 def test_no_show_streaks_independent_of_grouping(spark, odd):
     from carepulse.operators import analytics
 
@@ -206,6 +221,6 @@ def test_upsert_in_daily_batches(spark, sf0001):
     crm = load(spark, sf0001, "crm_exports")
     table = tempfile.mkdtemp(prefix="carepulse-upsert-")
     got = upsert.merge_in_batches(spark, crm.filter("exported_at < '2023-04-01'"), table, "appointment_id",
-                                  "exported_at", utc_date(F.col("exported_at")), compact_every=5)
+                                  "exported_at", utc_date(F.col("exported_at")))
     want = upsert.keep_latest(crm.filter("exported_at < '2023-04-01'"), "appointment_id", "exported_at")
     assert_same(got.collect(), want.collect())

@@ -94,6 +94,18 @@ def test_full_run_and_resume(spark, sf0001):
     assert_same(weekly.collect(), q.weekly_summary(spark, sf0001).collect(), ordered=True)
 
 
+def test_resume_ignores_stages_of_an_older_run(spark, sf0001, odd, tmp_path):
+    run = str(tmp_path / "run")
+    jobs.full_run(spark, odd, run)
+    jobs.full_run(spark, sf0001, run, stages=jobs.STAGES[:1])  # a later run that stopped after its first stage
+    resumed = {r.stage: r.rows_written for r in jobs.full_run(spark, sf0001, run, resume=True).collect()}
+    fresh = {r.stage: r.rows_written for r in jobs.full_run(spark, sf0001, str(tmp_path / "fresh")).collect()}
+    assert resumed == fresh
+    for name in ("staff_summary", "weekly_summary"):
+        got, want = (jobs._clean(spark, f"{tmp_path}/{d}/clean", name) for d in ("run", "fresh"))
+        assert sorted(map(str, got.collect())) == sorted(map(str, want.collect()))
+
+
 def test_failed_stage_stops_the_run(spark, sf0001):
     run = scratch()
     rows = jobs.full_run(spark, os.path.join(sf0001, "missing-folder"), run).collect()
