@@ -110,58 +110,45 @@ def cohort_retention(patients_clean: DataFrame, appointments_clean: DataFrame) -
     )
 
 
+def _join_runs(parts: DataFrame, keys: list[str], order: str) -> DataFrame:
+    """One row per ``keys`` with the no-show runs of its parts, put together in ``order``.
+
+    n: visits; head and tail: no-shows that they start and end with; best: longest run; ended: the first
+    date on which a run reached that length. Parts of one row share a date or are whole days.
+    """
+    def join(s, part):
+        run = F.greatest(s["tail"] + part["head"], part["best"])
+        return F.struct(
+            (s["n"] + part["n"]).alias("n"),
+            F.when(s["head"] == s["n"], s["n"] + part["head"]).otherwise(s["head"]).alias("head"),
+            F.when(part["tail"] == part["n"], s["tail"] + part["n"]).otherwise(part["tail"]).alias("tail"),
+            F.greatest(s["best"], run).alias("best"),
+            F.when(run > s["best"], part["day"]).otherwise(s["ended"]).alias("ended"),
+        )
+
+    counts = ["n", "head", "tail", "best"]
+    none = F.struct(*[F.lit(0).cast("long").alias(c) for c in counts], F.lit(None).cast("date").alias("ended"))
+    part = F.struct(F.col(order).alias("place"), F.col("appointment_date").alias("day"), *counts)
+    runs = F.aggregate(F.sort_array(F.collect_list(part)), none, join)
+    return parts.groupBy(*keys).agg(runs.alias("runs")).select(*keys, "runs.*")
+
+
 def no_show_streaks(appointments_clean: DataFrame, min_streak: int = 3, id_prefix: int = 7) -> DataFrame:
     """Patients with a run of at least ``min_streak`` consecutive no-shows, longest run and its end date.
 
-    Visits are ordered per patient by (date, id). Row positions are built in
-    levels so that no task holds a large share of one patient's visits: rows are
-    grouped by (patient, date, first ``id_prefix`` characters of the id), which
-    preserves the order; a row's position is its group's offset (a running sum
-    over the patient's group summaries, one row per group) plus its row number
-    inside the group, which holds at most the ids sharing that prefix. Runs are
-    islands of equal (position - no-show position), found with a hash
-    aggregation.
+    Visits are ordered per patient by (date, id). Runs are joined in three levels, so that no task holds
+    a large share of one patient's visits: the visits of a day whose ids share their first ``id_prefix``
+    characters, then the parts of a day, then a patient's days, one row each.
     """
-    keys = ["patient_id", "appointment_date", "_pfx"]
-    v = appointments_clean.filter(F.col("patient_id").isNotNull() & F.col("status").isNotNull()).select(
-        "patient_id", "appointment_date", "appointment_id",
-        F.substring("appointment_id", 1, id_prefix).alias("_pfx"),
-        (F.col("status") == "No-Show").cast("int").alias("ns"),
-    )
-    groups = v.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"), F.sum("ns").alias("_n_ns"))
-    before = (
-        Window.partitionBy("patient_id").orderBy("appointment_date", "_pfx")
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
-    offsets = groups.select(
-        *keys,
-        F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"),
-        F.coalesce(F.sum("_n_ns").over(before), F.lit(0)).alias("_off_ns"),
-    )
-    in_group = Window.partitionBy(*keys).orderBy("appointment_id")
-    in_group_ns = Window.partitionBy(*keys, "ns").orderBy("appointment_id")
-    pos = (
-        v.withColumn("_r", F.row_number().over(in_group))
-        .withColumn("_r_ns", F.row_number().over(in_group_ns))
-        .filter(F.col("ns") == 1)
-        .join(offsets, keys)
-        .select(
-            "patient_id", "appointment_date",
-            (F.col("_off") + F.col("_r")).alias("_pos"),
-            ((F.col("_off") + F.col("_r")) - (F.col("_off_ns") + F.col("_r_ns"))).alias("_island"),
-        )
-    )
-    runs = pos.groupBy("patient_id", "_island").agg(
-        F.count(F.lit(1)).alias("_len"),
-        F.min("_pos").alias("_start"),
-        F.max("appointment_date").alias("_end"),
-    )
-    best = runs.groupBy("patient_id").agg(
-        F.max(F.struct(F.col("_len"), (-F.col("_start")).alias("_neg_start"), F.col("_end"))).alias("b")
+    no_show = (F.col("status") == "No-Show").cast("long")
+    visits = appointments_clean.filter(F.col("patient_id").isNotNull() & F.col("status").isNotNull()).select(
+        "patient_id", "appointment_date", "appointment_id", F.substring("appointment_id", 1, id_prefix).alias("prefix"),
+        F.lit(1).cast("long").alias("n"), *[no_show.alias(c) for c in ("head", "tail", "best")],
     )
-    return best.select(
-        "patient_id", F.col("b._len").cast("int").alias("longest_streak"), F.col("b._end").alias("streak_end")
-    ).filter(F.col("longest_streak") >= min_streak)
+    parts = _join_runs(visits, ["patient_id", "appointment_date", "prefix"], "appointment_id")
+    days = _join_runs(parts, ["patient_id", "appointment_date"], "prefix")
+    return _join_runs(days, ["patient_id"], "appointment_date").filter(F.col("best") >= min_streak).select(
+        "patient_id", F.col("best").cast("int").alias("longest_streak"), F.col("ended").alias("streak_end"))
 
 
 AGE_BANDS = [(17, "0-17"), (34, "18-34"), (49, "35-49"), (64, "50-64")]
@@ -226,11 +213,13 @@ def staff_sla_anomalies(staff: DataFrame, sigmas: float = 3.0) -> DataFrame:
 
 
 def revenue_rollup(appointments_clean: DataFrame) -> DataFrame:
-    """Counts and revenue by month with quarter, year and grand-total rows (one ROLLUP aggregation)."""
-    g = appointments_clean.rollup("year", "quarter", "month").agg(
+    """Counts and revenue by month with quarter, year and grand-total rows, rolled up from the months."""
+    periods = ["year", "quarter", "month"]
+    months = appointments_clean.groupBy(*periods).agg(F.count(F.lit(1)).alias("n"), F.sum("revenue").alias("sum"))
+    g = months.rollup(*periods).agg(
         F.grouping_id().alias("_gid"),
-        F.count(F.lit(1)).alias("total_appts"),
-        _money_sum("revenue").alias("revenue"),
+        F.sum("n").alias("total_appts"),
+        _money_sum("sum").alias("revenue"),
     )
     level = (
         F.when(F.col("_gid") == 0, F.lit("month")).when(F.col("_gid") == 1, F.lit("quarter"))

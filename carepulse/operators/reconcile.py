@@ -8,7 +8,7 @@ three issue structs, which is compacted and exploded.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carepulse.functions.rounding import exact_double_round
@@ -98,20 +98,24 @@ def recon_revenue(aligned: DataFrame, tolerance: float = 1) -> DataFrame:
     )
 
 
-def crm_issues(aligned: DataFrame, tolerance: float = 1) -> DataFrame:
-    """All three CRM checks from one pass over the aligned rows."""
+def crm_issue_list(tolerance: float = 1) -> Column:
+    """The issues (issue_type, detail) that the three CRM checks find in an aligned row."""
     def issue(cond, kind, detail):
         return F.when(cond, F.struct(F.lit(kind).alias("issue_type"), detail.alias("detail")))
 
-    issues = F.array_compact(
+    return F.array_compact(
         F.array(
             issue(_missing_cond(), MISSING_STATUS, F.lit(MISSING_STATUS_DETAIL)),
             issue(_mismatch_cond(), STATUS_MISMATCH, _mismatch_detail()),
             issue(_revenue_cond(tolerance), REVENUE_DISCREPANCY, _revenue_detail()),
         )
     )
+
+
+def crm_issues(aligned: DataFrame, tolerance: float = 1) -> DataFrame:
+    """All three CRM checks from one pass over the aligned rows."""
     return (
-        aligned.select("appointment_id", F.explode(issues).alias("i"))
+        aligned.select("appointment_id", F.explode(crm_issue_list(tolerance)).alias("i"))
         .select("appointment_id", "i.issue_type", "i.detail")
     )
 
@@ -123,6 +127,7 @@ def recon_schedule_conflicts(appointments_clean: DataFrame) -> DataFrame:
     then the repeated (patient, date) keys are semi-joined back. A hot key, such
     as a walk-in placeholder, is collapsed map-side by the aggregation and split
     by adaptive skew handling in the join, instead of landing in one window task.
+    The visits are read twice, so pass a saved table rather than one that is still to be cleaned.
     """
     keys = ["patient_id", "appointment_date"]
     completed = appointments_clean.filter((F.col("status") == "Completed") & F.col("patient_id").isNotNull())

@@ -16,13 +16,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from carepulse.operators import cleaning, reconcile, reports, summaries
+from carepulse.operators import reconcile, reports, summaries
+from carepulse.plans import inputs
+from carepulse.session import size_shuffle_partitions
 from carepulse.sources import sinks, storage
 from carepulse.sources.schemas import RAW_TABLES
-from carepulse.sources.tables import load
+from carepulse.sources.tables import load, table_path
 
 CLEAN_OUTPUTS = ["patients_clean", "appointments_clean", "staff_clean",
                  "weekly_summary", "specialty_summary", "staff_summary"]
+#: The cleaned table that each summary reads, and its function.
+SUMMARIES = {
+    "weekly_summary": ("appointments_clean", summaries.weekly_summary),
+    "specialty_summary": ("appointments_clean", summaries.specialty_summary),
+    "staff_summary": ("staff_clean", summaries.staff_summary),
+    "quality_snapshot": ("appointments_clean", summaries.quality_snapshot),
+}
 
 COUNTS_SCHEMA = T.StructType([
     T.StructField("table_name", T.StringType()),
@@ -38,31 +47,26 @@ def _count(spark: SparkSession, path: str) -> int:
     return spark.read.parquet(path).count()
 
 
-def clean_and_summarise(spark: SparkSession, data_dir: str, out_dir: str, csv_copies: bool = False) -> DataFrame:
-    """Load the five raw tables, clean three, build three summaries, write six outputs and a snapshot.
+def write_clean_outputs(spark: SparkSession, data_dir: str, out_dir: str, names: list[str]) -> None:
+    """Write the named cleaned tables and summaries under ``out_dir``, with the cleaned tables they need.
 
-    Cleaned appointments are written once and the summaries read them back, so
-    the deduplication shuffle runs once for all consumers.
+    Cleaned tables are written once and the summaries read them back, so each is cleaned once.
     """
-    raw = {name: load(spark, data_dir, name, with_row_order=name in ("patient_records", "appointment_logs"))
-           for name in RAW_TABLES}
-    paths = {name: f"{out_dir}/{name}" for name in CLEAN_OUTPUTS + ["quality_snapshot"]}
-
-    cleaning.clean_patients(raw["patient_records"]).write.mode("overwrite").parquet(paths["patients_clean"])
-    cleaning.clean_appointments(raw["appointment_logs"]).write.mode("overwrite").parquet(paths["appointments_clean"])
-    cleaning.clean_staff(raw["staff_performance"]).write.mode("overwrite").parquet(paths["staff_clean"])
-
-    appts = spark.read.parquet(paths["appointments_clean"])
-    staff = spark.read.parquet(paths["staff_clean"])
-    ordered = {
-        "weekly_summary": summaries.weekly_summary(appts),
-        "specialty_summary": summaries.specialty_summary(appts),
-        "staff_summary": summaries.staff_summary(staff),
-        "quality_snapshot": summaries.quality_snapshot(appts),
-    }
-    for name, df in ordered.items():
-        # Summaries are bounded by weeks, specialties and staff: one ordered file each.
-        df.coalesce(1).write.mode("overwrite").parquet(paths[name])
+    needed = {SUMMARIES[name][0] if name in SUMMARIES else name for name in names}
+    for name in sorted(needed):
+        getattr(inputs, name)(spark, data_dir).write.mode("overwrite").parquet(f"{out_dir}/{name}")
+    for name in names:
+        if name in SUMMARIES:
+            source, summarise = SUMMARIES[name]
+            # Summaries are bounded by weeks, specialties and staff: one ordered file each.
+            summarise(_clean(spark, out_dir, source)).coalesce(1).write.mode("overwrite").parquet(f"{out_dir}/{name}")
+
+
+def clean_and_summarise(spark: SparkSession, data_dir: str, out_dir: str, csv_copies: bool = False) -> DataFrame:
+    """Load the five raw tables, clean three, build three summaries, write six outputs and a snapshot."""
+    raw = {name: load(spark, data_dir, name) for name in RAW_TABLES}
+    paths = {name: f"{out_dir}/{name}" for name in CLEAN_OUTPUTS}
+    write_clean_outputs(spark, data_dir, out_dir, CLEAN_OUTPUTS + ["quality_snapshot"])
     if csv_copies:
         for name in CLEAN_OUTPUTS:
             sinks.write_csv(spark.read.parquet(paths[name]), f"{out_dir}/csv/{name}",
@@ -87,7 +91,8 @@ def reconciliation_run(spark: SparkSession, data_dir: str, out_dir: str, appoint
     ops = load(spark, data_dir, "operational_logs")
     crm = load(spark, data_dir, "crm_exports")
     if appointments_clean is None:
-        appointments_clean = cleaning.clean_appointments(load(spark, data_dir, "appointment_logs", with_row_order=True))
+        write_clean_outputs(spark, data_dir, f"{out_dir}/clean", ["appointments_clean"])
+        appointments_clean = _clean(spark, f"{out_dir}/clean", "appointments_clean")
     staged = f"{out_dir}/issue_log"
     reconcile.issue_log(ops, crm, appointments_clean, tolerance).write.mode("overwrite").parquet(staged)
     log = spark.read.parquet(staged)
@@ -103,7 +108,9 @@ def _clean(spark: SparkSession, clean_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{clean_dir}/{name}")
 
 
-REPORT_NAMES = ["weekly_kpis", "specialty", "staff", "followup_actions"]
+#: What the reports and the extracts read.
+EXTRACT_INPUTS = ["weekly_summary", "specialty_summary", "staff_summary"]
+REPORT_INPUTS = ["appointments_clean", "patients_clean", *EXTRACT_INPUTS]
 
 
 def report_tables(spark: SparkSession, clean_dir: str, as_of: str = "2024-12-31") -> dict[str, DataFrame]:
@@ -184,10 +191,10 @@ def _mark(spark: SparkSession, marker: str, row: tuple) -> None:
 
 def full_run(spark: SparkSession, data_dir: str, out_dir: str, resume: bool = False,
              generated_at: datetime | None = None, stages: list[str] | None = None,
-             size_shuffles: bool = False) -> DataFrame:
+             size_shuffles: bool = True) -> DataFrame:
     """Run the stages in order, stopping at the first failure; one row per stage.
 
-    ``size_shuffles`` sets the shuffle partition count from the input size first
+    ``size_shuffles`` first raises the shuffle partition count to what the input size needs
     (see :func:`carepulse.session.size_shuffle_partitions`).
 
     Before a stage runs, its marker is overwritten as unfinished; afterwards it gets the row count, an
@@ -197,10 +204,8 @@ def full_run(spark: SparkSession, data_dir: str, out_dir: str, resume: bool = Fa
     """
     stages = stages or STAGES
     if size_shuffles:
-        from carepulse.session import size_shuffle_partitions
-        from carepulse.sources.tables import table_path
-
-        size_shuffle_partitions(spark, [table_path(data_dir, t) for t in RAW_TABLES])
+        size_shuffle_partitions(spark, [table_path(data_dir, t) for t in RAW_TABLES],
+                                minimum=int(spark.conf.get("spark.sql.shuffle.partitions")))
     rows, failed, before = [], False, "start"
     for no, stage in enumerate(stages, start=1):
         marker = _marker(out_dir, no)

@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 
 from carepulse.functions.calendar import utc_date
 from carepulse.operators import (
-    analytics, approx, checks, clusters, derive, reconcile, reports, sql_reports, summaries, upsert,
+    analytics, approx, checks, clusters, crm_history, derive, patient_paths, reconcile, reports, sql_reports, summaries,
+    upsert,
 )
 from carepulse.plans.inputs import appointments_clean, patients_clean, staff_clean
-from carepulse.session import new_run_dir
+from carepulse.session import new_run_dir, saved
 from carepulse.sources.schemas import PRIMARY_KEYS, RAW_TABLES
 from carepulse.sources.tables import load, loaded_under_key
 
@@ -95,8 +96,15 @@ def recon_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconcile.recon_revenue(_aligned(spark, data_dir))
 
 
+def _checked_visits(spark, data_dir):
+    """What the checks on visits need of the cleaned book, saved because they read it more than once."""
+    return saved(appointments_clean(spark, data_dir).select(
+        "appointment_id", "patient_id", "appointment_date", "specialty", "status", "follow_up_needed",
+        "reminder_sent"), "checked_visits")
+
+
 def recon_schedule_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reconcile.recon_schedule_conflicts(appointments_clean(spark, data_dir))
+    return reconcile.recon_schedule_conflicts(_checked_visits(spark, data_dir))
 
 
 def recon_followup_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,7 +115,7 @@ def issue_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """All five reconciliation checks as one log of (appointment_id, issue_type, detail)."""
     return reconcile.issue_log(
         _raw(spark, data_dir, "operational_logs"), _raw(spark, data_dir, "crm_exports"),
-        appointments_clean(spark, data_dir),
+        _checked_visits(spark, data_dir),
     )
 
 
@@ -286,6 +294,19 @@ def specialty_weekly_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.specialty_weekly_kpis(appointments_clean(spark, data_dir))
 
 
+def monthly_cohort_no_show(spark: SparkSession, data_dir: str) -> DataFrame:
+    return patient_paths.monthly_cohort_no_show(appointments_clean(spark, data_dir))
+
+
+def missed_visit_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    return patient_paths.missed_visit_recovery(appointments_clean(spark, data_dir))
+
+
+def crm_record_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the history table of the CRM's visit records and return it."""
+    return saved(crm_history.crm_record_history(_raw(spark, data_dir, "crm_exports")), "crm_record_history")
+
+
 # sketches ---------------------------------------------------------------------------------------
 
 def approx_distinct_patients_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -342,7 +363,7 @@ def report_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     from carepulse.plans import jobs
 
     run = new_run_dir(spark, "publish")
-    jobs.clean_and_summarise(spark, data_dir, f"{run}/clean")
+    jobs.write_clean_outputs(spark, data_dir, f"{run}/clean", jobs.REPORT_INPUTS)
     return jobs.report_publish(spark, f"{run}/clean", f"{run}/published")
 
 
@@ -350,7 +371,7 @@ def summary_extract_export(spark: SparkSession, data_dir: str) -> DataFrame:
     from carepulse.plans import jobs
 
     run = new_run_dir(spark, "export")
-    jobs.clean_and_summarise(spark, data_dir, f"{run}/clean")
+    jobs.write_clean_outputs(spark, data_dir, f"{run}/clean", jobs.EXTRACT_INPUTS)
     return jobs.summary_extract_export(spark, f"{run}/clean", f"{run}/export")
 
 
@@ -366,7 +387,8 @@ def catalog_tables_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
     names = ["patient_records", "appointment_logs", "staff_performance"]
     tables = {n: load(spark, data_dir, n, with_row_order=True) for n in names}
-    return load_tables(spark, tables, new_run_dir(spark, "catalog"), database="clinic", buckets=16)
+    return load_tables(spark, tables, new_run_dir(spark, "catalog"), database="clinic",
+                       bucket_bytes=128 << 20)
 
 
 # forecasting and risk -------------------------------------------------------------------------------

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 #: Settings every job relies on: UTC for timestamp-to-date conversions, adaptive
 #: execution (runtime broadcast choice, partition coalescing, skew-join splitting).
@@ -56,6 +56,13 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/carepulse/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def saved(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once as Parquet in the shared folder and read it back, for several readers."""
+    path = new_run_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def size_shuffle_partitions(spark: SparkSession, paths: list[str], target_bytes: int = 256 << 20,
                             expansion: float = 3.0, minimum: int = 200) -> int:
     """Set ``spark.sql.shuffle.partitions`` from the input size.

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from carepulse.sources.schemas import PRIMARY_KEYS, SCHEMAS, TEXT_LIMITS
+from carepulse.sources.storage import total_bytes
 from carepulse.sources.tables import ROW_ORDER
 
 
@@ -48,33 +49,34 @@ def check_rows(df: DataFrame, name: str, order: str = ROW_ORDER) -> DataFrame:
         reason = F.when(F.col(key).isNull(), F.lit(f"{key} is null")).otherwise(reason)
     checked = df.withColumn("_reject", F.when(reason != "", reason))
     if key:
-        w = Window.partitionBy(key).orderBy(order)
-        first = checked.filter(F.col("_reject").isNull()).withColumn("_rn", F.row_number().over(w))
-        dup = first.filter("_rn > 1").drop("_rn").withColumn("_reject", F.lit(f"{key} already loaded"))
-        checked = (
-            checked.filter(F.col("_reject").isNotNull())
-            .unionByName(first.filter("_rn = 1").drop("_rn"))
-            .unionByName(dup)
-        )
+        # Rejected rows don't compete for their key; a hash spreads them, as many may lack one.
+        spread = F.when(F.col("_reject").isNotNull(), F.xxhash64(order))
+        place = F.row_number().over(Window.partitionBy(key, spread).orderBy(order))
+        checked = checked.withColumn("_place", place).withColumn("_reject", F.coalesce(
+            "_reject", F.when(F.col("_place") > 1, F.lit(f"{key} already loaded")))).drop("_place")
     return checked
 
 
 def load_tables(spark: SparkSession, tables: dict[str, DataFrame], out_dir: str, database: str | None = None,
-                buckets: int | None = None) -> DataFrame:
+                buckets: int | None = None, bucket_bytes: int | None = None) -> DataFrame:
     """Declare each table if absent, overwrite its contents with the accepted rows, write rejects.
 
-    ``tables`` maps a table name to its raw rows carrying the file-order column.
+    ``tables`` maps a table name to its raw rows carrying the file-order column. Tables with a primary
+    key get ``buckets`` buckets, or as many as ``bucket_bytes`` of stored rows each make.
     Returns rows_read, rows_loaded and rows_rejected per table.
     """
     counts = []
     for name, raw in tables.items():
-        table = declare_table(spark, name, f"{out_dir}/tables/{name}", database, buckets)
         checked = check_rows(raw, name)
         staged = f"{out_dir}/staged/{name}"
         checked.drop(ROW_ORDER).write.mode("overwrite").parquet(staged)
         staged_df = spark.read.parquet(staged)
-        staged_df.filter(F.col("_reject").isNull()).select(*SCHEMAS[name].fieldNames()) \
-            .write.mode("overwrite").insertInto(table, overwrite=True)
+        own = total_bytes(spark, staged) // bucket_bytes + 1 if bucket_bytes else buckets
+        table = declare_table(spark, name, f"{out_dir}/tables/{name}", database, own)
+        accepted = staged_df.filter(F.col("_reject").isNull()).select(*SCHEMAS[name].fieldNames())
+        if own and name in PRIMARY_KEYS:  # one task, and so one file, for each bucket
+            accepted = accepted.repartition(own, PRIMARY_KEYS[name])
+        accepted.write.mode("overwrite").insertInto(table, overwrite=True)
         staged_df.filter(F.col("_reject").isNotNull()).withColumnRenamed("_reject", "reason") \
             .write.mode("overwrite").parquet(f"{out_dir}/rejected/{name}")
         total = staged_df.count()

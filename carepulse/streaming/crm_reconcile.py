@@ -1,237 +1,73 @@
-"""Continuous reconciliation of streamed CRM export rows against the operations log.
-
-Each logged appointment (represented by its earliest-logged row) is compared
-with its latest-exported CRM row. Per batch, the batch's latest row per id goes
-to ``crm/batch=b``; for every touched id the issue list is recomputed against
-the latest CRM row over all batches up to b and written to ``issues/batch=b``
-(an empty list is written too, clearing earlier issues). The current issue
-table is the latest entry per id, plus 'Missing status in CRM' for logged
-appointments no CRM row has touched yet.
+"""Continuous reconciliation of CRM export rows against the operations log, both streamed.
+
+A streaming aggregation keeps each appointment's earliest log row and latest CRM row in the checkpointed
+state store, so a batch reads neither the log nor the CRM history. Whenever the pair changes, the
+appointment's issues are written anew to ``issues/batch=b`` (an empty list clears earlier ones); the
+current issue table is the latest list of each appointment.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from carepulse.operators import reconcile
 from carepulse.operators.upsert import keep_latest
-from carepulse.sources.schemas import CRM_EXPORTS
-from carepulse.streaming.state import read_batches, write_batch
-
-CRM_STATE = T.StructType([
-    T.StructField("appointment_id", T.StringType()),
-    T.StructField("exported_at", T.TimestampType()),
-    T.StructField("crm_status", T.StringType()),
-    T.StructField("crm_revenue", T.DecimalType(8, 2)),
-])
-ISSUE = T.StructType([T.StructField("issue_type", T.StringType()), T.StructField("detail", T.StringType())])
-ISSUE_STATE = T.StructType([
-    T.StructField("appointment_id", T.StringType()),
-    T.StructField("issues", T.ArrayType(ISSUE)),
-])
-
-
-def logged_visits(ops: DataFrame) -> DataFrame:
-    """Each distinct logged appointment by its earliest-logged row."""
-    return reconcile.first_logged(ops).select("appointment_id", "status", "revenue")
-
-
-def issues_for(visits: DataFrame, crm_latest: DataFrame, tolerance: float = 1) -> DataFrame:
-    """Issue list per logged appointment against its latest CRM row (absent CRM row: missing status)."""
-    aligned = visits.join(crm_latest.select("appointment_id", "crm_status", "crm_revenue"), "appointment_id", "left")
-    per_issue = reconcile.crm_issues(aligned, tolerance)
-    return per_issue.groupBy("appointment_id").agg(
-        F.sort_array(F.collect_list(F.struct("issue_type", "detail"))).alias("issues")
-    )
-
-
-def reconcile_batch(visits: DataFrame, crm: DataFrame, tolerance: float = 1) -> DataFrame:
-    """The final issue table computed at once from a whole CRM table."""
-    latest = keep_latest(crm, "appointment_id", "exported_at").select(
-        "appointment_id", F.col("status").alias("crm_status"), F.col("revenue").alias("crm_revenue")
-    )
-    aligned = visits.join(latest, "appointment_id", "left")
-    return reconcile.crm_issues(aligned, tolerance)
+from carepulse.sources.schemas import CRM_EXPORTS, OPERATIONAL_LOGS
+from carepulse.streaming.state import read_batches, rocksdb_state, write_batch
 
+ISSUE_LISTS = "appointment_id string, issues array<struct<issue_type: string, detail: string>>"
 
-class CrmReconcileSink:
-    """``foreachBatch`` handler maintaining the issue table under ``state_dir``."""
 
-    def __init__(self, visits_path: str, state_dir: str, tolerance: float = 1):
-        self.visits_path = visits_path
-        self.state_dir = state_dir.rstrip("/")
-        self.tolerance = tolerance
+def reconcile_tables(ops: DataFrame, crm: DataFrame, tolerance: float = 1) -> DataFrame:
+    """The issue table computed at once from a whole log and a whole CRM table."""
+    latest = keep_latest(crm, "appointment_id", "exported_at").select(
+        "appointment_id", F.col("status").alias("crm_status"), F.col("revenue").alias("crm_revenue"))
+    visits = reconcile.first_logged(ops).select("appointment_id", "status", "revenue")
+    return reconcile.crm_issues(visits.join(latest, "appointment_id", "left"), tolerance)
 
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        latest_in_batch = keep_latest(batch, "appointment_id", "exported_at").select(
-            "appointment_id", "exported_at", F.col("status").alias("crm_status"), F.col("revenue").alias("crm_revenue")
-        )
-        write_batch(latest_in_batch, f"{self.state_dir}/crm", batch_id)
-        touched = spark.read.parquet(f"{self.state_dir}/crm/batch={batch_id}").select("appointment_id")
-        visits = spark.read.parquet(self.visits_path).join(touched, "appointment_id", "left_semi")
-        history = read_batches(spark, f"{self.state_dir}/crm", CRM_STATE, before=batch_id + 1)
-        crm_latest = keep_latest(history.join(touched, "appointment_id", "left_semi"), "appointment_id", "exported_at")
-        found = issues_for(visits, crm_latest, self.tolerance)
-        cleared = visits.select("appointment_id").join(found, "appointment_id", "left").select(
-            "appointment_id", F.coalesce(F.col("issues"), F.array().cast(T.ArrayType(ISSUE))).alias("issues")
-        )
-        write_batch(cleared, f"{self.state_dir}/issues", batch_id)
 
-
-def current_issues(spark: SparkSession, visits_path: str, state_dir: str) -> DataFrame:
-    """The current issue table: (appointment_id, issue_type, detail)."""
-    changes = read_batches(spark, f"{state_dir.rstrip('/')}/issues", ISSUE_STATE)
-    latest = keep_latest(changes, "appointment_id", "batch")
-    touched = latest.select("appointment_id", F.explode("issues").alias("i")).select(
-        "appointment_id", "i.issue_type", "i.detail"
-    )
-    untouched = spark.read.parquet(visits_path).join(latest.select("appointment_id"), "appointment_id", "left_anti")
-    missing = untouched.select(
-        "appointment_id", F.lit(reconcile.MISSING_STATUS).alias("issue_type"),
-        F.lit(reconcile.MISSING_STATUS_DETAIL).alias("detail"),
-    )
-    return touched.unionByName(missing)
-
-
-def start(spark: SparkSession, ops: DataFrame, landing_dir: str, state_dir: str, checkpoint_dir: str,
-          max_files_per_trigger: int = 16, available_now: bool = True, tolerance: float = 1) -> StreamingQuery:
-    """Start continuous reconciliation of CRM parquet files landing in ``landing_dir`` against ``ops``.
-
-    The logged visits are materialised once under ``state_dir`` so every batch
-    reads the same snapshot of the log.
-    """
-    visits_path = f"{state_dir.rstrip('/')}/visits"
-    from carepulse.sources import storage
-
-    if not storage.committed(spark, visits_path):
-        logged_visits(ops).write.mode("overwrite").parquet(visits_path)
-    source = (
-        spark.readStream.schema(CRM_EXPORTS)
-        .option("maxFilesPerTrigger", max_files_per_trigger)
-        .option("recursiveFileLookup", "true")
-        .parquet(landing_dir)
-    )
-    sink = CrmReconcileSink(visits_path, state_dir, tolerance)
-    writer = source.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint_dir)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.start()
-
-
-# State-store variant: both sources stream in; each id's earliest log row and latest CRM row are
-# kept in the checkpointed state store, so a batch never scans the log or the CRM history.
-
-PAIR_STATE = T.StructType([
-    T.StructField("ops_ts", T.LongType()),
-    T.StructField("ops_status", T.StringType()),
-    T.StructField("ops_cents", T.LongType()),
-    T.StructField("crm_ts", T.LongType()),
-    T.StructField("crm_status", T.StringType()),
-    T.StructField("crm_cents", T.LongType()),
-])
-PAIR_OUT = T.StructType([T.StructField("appointment_id", T.StringType())] + list(PAIR_STATE.fields))
-
-
-def _pair_fn(columns: list[str]):
-    """Build the per-id state function (nested and self-contained, shipped by value)."""
-
-    def keep_pair(key, batches, state):
-        """Keep the earliest log row and latest CRM row of one id; emit the pair when it changes."""
-        import pandas as pd
-
-        rows = pd.concat(list(batches), ignore_index=True)
-        (appointment_id,) = key
-        cur = list(state.get) if state.exists else [None] * 6
-
-        def clean(v):
-            return None if v is None or pd.isna(v) else v
-
-        ops = rows[rows["src"] == "ops"]
-        crm = rows[rows["src"] == "crm"]
-        changed = False
-        if len(ops):
-            best = ops.loc[ops["ts"].idxmin()]
-            if cur[0] is None or int(best["ts"]) < cur[0]:
-                cur[0:3] = [int(best["ts"]), clean(best["status"]), clean(best["cents"])]
-                changed = True
-        if len(crm):
-            last = crm.loc[crm["ts"].idxmax()]
-            if cur[3] is None or int(last["ts"]) > cur[3]:
-                cur[3:6] = [int(last["ts"]), clean(last["status"]), clean(last["cents"])]
-                changed = True
-        if changed:
-            cur[2] = None if cur[2] is None else int(cur[2])
-            cur[5] = None if cur[5] is None else int(cur[5])
-            state.update(tuple(cur))
-            yield pd.DataFrame([[appointment_id, *cur]], columns=columns)
-        else:
-            yield pd.DataFrame([], columns=columns)
-
-    return keep_pair
-
-
-class PairIssueSink:
-    """``foreachBatch`` handler: issue lists of the ids whose (log, CRM) pair changed."""
+class IssueSink:
+    """``foreachBatch`` handler: issue lists of the appointments whose (log, CRM) pair was touched."""
 
     def __init__(self, state_dir: str, tolerance: float = 1):
         self.state_dir = state_dir.rstrip("/")
         self.tolerance = tolerance
 
     def __call__(self, pairs: DataFrame, batch_id: int) -> None:
-        logged = pairs.filter(F.col("ops_ts").isNotNull()).select(
-            "appointment_id",
-            F.col("ops_status").alias("status"),
-            (F.col("ops_cents").cast("decimal(20,0)") / 100).cast("decimal(8,2)").alias("revenue"),
-            "crm_status",
-            (F.col("crm_cents").cast("decimal(20,0)") / 100).cast("decimal(8,2)").alias("crm_revenue"),
-        )
-        per_issue = reconcile.crm_issues(logged, self.tolerance)
-        lists = per_issue.groupBy("appointment_id").agg(
-            F.sort_array(F.collect_list(F.struct("issue_type", "detail"))).alias("issues")
-        )
-        out = logged.select("appointment_id").join(lists, "appointment_id", "left").select(
-            "appointment_id", F.coalesce(F.col("issues"), F.array().cast(T.ArrayType(ISSUE))).alias("issues")
-        )
-        write_batch(out, f"{self.state_dir}/issues", batch_id)
-
+        logged = pairs.filter(F.col("log").isNotNull()).select(
+            "appointment_id", "log.status", "log.revenue",
+            F.col("crm.status").alias("crm_status"), F.col("crm.revenue").alias("crm_revenue"))
+        issues = logged.select("appointment_id", reconcile.crm_issue_list(self.tolerance).alias("issues"))
+        write_batch(issues, f"{self.state_dir}/issues", batch_id)
 
-def current_issues_stateful(spark: SparkSession, state_dir: str) -> DataFrame:
-    """The current issue table of the state-store variant: latest issue list per logged id."""
-    changes = read_batches(spark, f"{state_dir.rstrip('/')}/issues", ISSUE_STATE)
-    latest = keep_latest(changes, "appointment_id", "batch")
-    return latest.select("appointment_id", F.explode("issues").alias("i")).select(
-        "appointment_id", "i.issue_type", "i.detail"
-    )
 
+def current_issues(spark: SparkSession, state_dir: str) -> DataFrame:
+    """The current issue table: (appointment_id, issue_type, detail)."""
+    lists = read_batches(spark, f"{state_dir.rstrip('/')}/issues", ISSUE_LISTS)
+    return keep_latest(lists, "appointment_id", "batch").select("appointment_id", F.inline("issues"))
 
-def start_stateful(spark: SparkSession, ops_landing: str, crm_landing: str, state_dir: str, checkpoint_dir: str,
-                   max_files_per_trigger: int = 16, available_now: bool = True,
-                   tolerance: float = 1) -> StreamingQuery:
-    """Reconcile CRM files against operations-log files, both landing over time."""
-    from carepulse.sources.schemas import OPERATIONAL_LOGS
 
-    def source(schema, landing, stamp, tag):
-        df = (
+def start(spark: SparkSession, ops_landing: str, crm_landing: str, state_dir: str, checkpoint_dir: str,
+          max_files_per_trigger: int = 16, available_now: bool = True, tolerance: float = 1) -> StreamingQuery:
+    """Reconcile CRM files against operations-log files, both Parquet and landing over time."""
+    def source(schema, landing: str, stamp: str, side: str, other: str) -> DataFrame:
+        rows = (
             spark.readStream.schema(schema)
             .option("maxFilesPerTrigger", max_files_per_trigger)
             .option("recursiveFileLookup", "true")
             .parquet(landing)
         )
-        return df.select(
-            F.lit(tag).alias("src"), "appointment_id", F.unix_micros(stamp).alias("ts"), "status",
-            (F.col("revenue") * 100).cast("long").alias("cents"),
-        )
-
-    both = source(OPERATIONAL_LOGS, ops_landing, "logged_at", "ops").unionByName(
-        source(CRM_EXPORTS, crm_landing, "exported_at", "crm")
-    )
-    pairs = both.groupBy("appointment_id").applyInPandasWithState(
-        _pair_fn(PAIR_OUT.fieldNames()), PAIR_OUT, PAIR_STATE, "append", "NoTimeout"
-    )
-    writer = pairs.writeStream.foreachBatch(PairIssueSink(state_dir, tolerance)) \
-        .option("checkpointLocation", checkpoint_dir)
+        row = F.struct(F.col(stamp).alias("at"), "status", "revenue")
+        return rows.select("appointment_id", row.alias(side), F.lit(None).cast(
+            "struct<at: timestamp, status: string, revenue: decimal(8,2)>").alias(other))
+
+    both = source(OPERATIONAL_LOGS, ops_landing, "logged_at", "log", "crm").unionByName(
+        source(CRM_EXPORTS, crm_landing, "exported_at", "crm", "log"))
+    pairs = both.groupBy("appointment_id").agg(F.min("log").alias("log"), F.max("crm").alias("crm"))
+    writer = (pairs.writeStream.outputMode("update").foreachBatch(IssueSink(state_dir, tolerance))
+              .option("checkpointLocation", checkpoint_dir))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.start()
+    with rocksdb_state(spark):
+        return writer.start()

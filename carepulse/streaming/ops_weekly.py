@@ -30,7 +30,7 @@ from carepulse.functions.calendar import monday, utc_date, utc_midnight
 
 from carepulse.sources.schemas import OPERATIONAL_LOGS
 from carepulse.sources.tables import keep_first
-from carepulse.streaming.state import read_batches, write_batch
+from carepulse.streaming.state import read_batches, rocksdb_state, write_batch
 
 LATE_AFTER_DAYS = 21
 
@@ -306,4 +306,5 @@ def start_stateful(spark: SparkSession, landing_dir: str, state_dir: str, checkp
     )
     writer = emitted.writeStream.foreachBatch(StateDeltaSink(state_dir)).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.start()
+    with rocksdb_state(spark):
+        return writer.start()

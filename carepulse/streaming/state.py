@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -9,6 +12,20 @@ from pyspark.sql import types as T
 from carepulse.sources import storage
 
 
+PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+
+
+@contextmanager
+def rocksdb_state(spark: SparkSession) -> Iterator[None]:
+    """Streams started inside keep their state in RocksDB, on disk, rather than in the executors' memory."""
+    before = spark.conf.get(PROVIDER)
+    spark.conf.set(PROVIDER, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    try:
+        yield
+    finally:
+        spark.conf.set(PROVIDER, before)
+
+
 def batch_path(table_dir: str, batch_id: int) -> str:
     return f"{table_dir.rstrip('/')}/batch={batch_id}"
 
@@ -18,8 +35,10 @@ def write_batch(df: DataFrame, table_dir: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(batch_path(table_dir, batch_id))
 
 
-def read_batches(spark: SparkSession, table_dir: str, schema: T.StructType, before: int | None = None) -> DataFrame:
+def read_batches(spark: SparkSession, table_dir: str, schema: T.StructType | str, before: int | None = None) -> DataFrame:
     """All committed batch folders (optionally only those before ``before``), with a ``batch`` column."""
+    if isinstance(schema, str):
+        schema = T.StructType.fromDDL(schema)
     full = T.StructType(list(schema.fields) + [T.StructField("batch", T.LongType())])
     if not storage.list_dirs(spark, table_dir):
         return spark.createDataFrame([], full)

@@ -2,7 +2,9 @@
 
 import pytest
 
-from carepulse.operators import analytics, checks, cleaning, derive, reconcile, reports, sql_reports, summaries
+from carepulse.operators import (
+    analytics, checks, cleaning, crm_history, derive, patient_paths, reconcile, reports, sql_reports, summaries,
+)
 from carepulse.plans import queries as q
 from tests.compare import assert_same
 from tests.conftest import duck
@@ -43,6 +45,9 @@ CASES = [
     ("patient_age_band_no_show", q.patient_age_band_no_show, analytics.PATIENT_AGE_BAND_NO_SHOW_SQL, False),
     ("first_visit_no_show", q.first_visit_no_show, analytics.FIRST_VISIT_NO_SHOW_SQL, False),
     ("derive_lead_days", q.derive_lead_days, derive.DERIVE_LEAD_DAYS_SQL, False),
+    ("monthly_cohort_no_show", q.monthly_cohort_no_show, patient_paths.MONTHLY_COHORT_NO_SHOW_SQL, False),
+    ("missed_visit_recovery", q.missed_visit_recovery, patient_paths.MISSED_VISIT_RECOVERY_SQL, False),
+    ("crm_record_history", q.crm_record_history, crm_history.CRM_RECORD_HISTORY_SQL, False),
     ("derive_age", q.derive_age, derive.DERIVE_AGE_SQL, False),
 ]
 

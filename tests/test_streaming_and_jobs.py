@@ -5,6 +5,7 @@ import os
 import tempfile
 from datetime import datetime
 
+import pytest
 from pyspark.sql import functions as F
 
 from carepulse.functions.calendar import utc_date
@@ -50,16 +51,19 @@ def test_replayed_batch_is_harmless(spark, sf0001):
     assert_same(spark.read.parquet(f"{state}/result").collect(), ops_weekly.weekly_kpis_batch(ops).collect())
 
 
-def test_crm_stream_reconcile_equals_batch(spark, odd):
-    crm = load(spark, odd, "crm_exports")
-    ops = load(spark, odd, "operational_logs")
+@pytest.mark.parametrize("folder", ["sf0001", "odd"])
+def test_crm_stream_reconcile_equals_batch(spark, request, folder):
+    data_dir = request.getfixturevalue(folder)
+    ops, crm = load(spark, data_dir, "operational_logs"), load(spark, data_dir, "crm_exports")
     run = scratch()
-    crm.withColumn("d", utc_date(F.col("exported_at"))).write.partitionBy("d").parquet(f"{run}/landing")
-    crm_reconcile.start(spark, ops, f"{run}/landing", f"{run}/state", f"{run}/ckpt",
-                        max_files_per_trigger=60).awaitTermination()
-    got = crm_reconcile.current_issues(spark, f"{run}/state/visits", f"{run}/state").collect()
-    want = crm_reconcile.reconcile_batch(crm_reconcile.logged_visits(ops), crm).collect()
-    assert_same(got, want)
+    ops.repartition(3).write.parquet(f"{run}/ops")
+    early = utc_date(F.col("exported_at")) < F.lit("2024-01-01").cast("date")
+    for wave, rows in enumerate([crm.filter(~F.coalesce(early, F.lit(False))), crm.filter(early)]):  # late rows come last
+        rows.repartition(3).write.parquet(f"{run}/crm/wave={wave}")
+        crm_reconcile.start(spark, f"{run}/ops", f"{run}/crm", f"{run}/state", f"{run}/ckpt",
+                            max_files_per_trigger=2).awaitTermination()
+    want = crm_reconcile.reconcile_tables(ops, crm).collect()
+    assert_same(crm_reconcile.current_issues(spark, f"{run}/state").collect(), want)
 
 
 def test_csv_file_ingest_once_across_restarts(spark, sf0001):
@@ -167,17 +171,14 @@ def test_state_store_stream_equals_batch_rule_across_restart(spark, sf0001):
     assert_same(ops_weekly.quarantine(spark, state).collect(), ops_weekly.late_rows_batch(ops).collect())
 
 
-def test_state_store_crm_reconcile_equals_batch(spark, sf0001):
-    crm = load(spark, sf0001, "crm_exports")
-    ops = load(spark, sf0001, "operational_logs")
+def test_replayed_crm_batch_replaces_its_issues(spark):
     run = scratch()
-    ops.withColumn("d", utc_date(F.col("logged_at"))).write.partitionBy("d").parquet(f"{run}/ops")
-    crm.withColumn("d", utc_date(F.col("exported_at"))).write.partitionBy("d").parquet(f"{run}/crm")
-    crm_reconcile.start_stateful(spark, f"{run}/ops", f"{run}/crm", f"{run}/state", f"{run}/ckpt",
-                                 max_files_per_trigger=200).awaitTermination()
-    got = crm_reconcile.current_issues_stateful(spark, f"{run}/state").collect()
-    want = crm_reconcile.reconcile_batch(crm_reconcile.logged_visits(ops), crm).collect()
-    assert_same(got, want)
+    pairs = spark.createDataFrame([("A1", (None, "Completed", None), None), ("A2", None, (None, "No-Show", None))],
+                                  "appointment_id string, log struct<at: timestamp, status: string, revenue: decimal(8,2)>, "
+                                  "crm struct<at: timestamp, status: string, revenue: decimal(8,2)>")
+    for _ in range(2):
+        crm_reconcile.IssueSink(run)(pairs, 0)
+    assert [r.issue_type for r in crm_reconcile.current_issues(spark, run).collect()] == [reconcile.MISSING_STATUS]
 
 
 def test_recon_summary_file_matches_lines(spark, sf0001):
