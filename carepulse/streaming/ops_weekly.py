@@ -6,56 +6,35 @@ quarantine instead. Of the rest, each appointment counts once, by its earliest
 logged row. The result equals this rule applied to the whole log at once,
 whatever the batch sizes or file order.
 
-The stream keeps each appointment's earliest on-time row in Spark's
-checkpointed state store (``applyInPandasWithState`` keyed by appointment id).
-When a batch brings an earlier row for an id, the state emits +1 for the new
-row's week and -1 for the replaced one, so a batch costs the size of the batch,
-never a look-up over the history. ``foreachBatch`` then writes the batch's
-weekly deltas to ``deltas/batch=b`` and its late rows to ``late/batch=b``, and
-rewrites the small ``result`` table as the sum of all deltas. A replayed batch
-is recomputed from the same state version and rewrites the same folders.
-
-``WeeklyKpiSink`` is the state-free variant for plain batches of rows: it keeps
-the earliest rows in per-batch folders and looks earlier rows up there.
+A streaming aggregation keeps each appointment's earliest on-time row in the
+checkpointed state store, marked with the time of the batch that brought it.
+Only appointments whose earliest row came with the current batch leave the
+aggregation; they are added to the weekly figures. Where such a row replaces a
+later-logged one of an earlier batch, the replaced row is looked up among the
+saved visits and taken off; a log read in order has none of these. Each batch
+writes the whole small result anew from the version before it, so its cost is
+that of the batch, and a replayed batch rewrites the same folders.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from carepulse.functions.calendar import monday, utc_date, utc_midnight
-
+from carepulse.sources import storage
 from carepulse.sources.schemas import OPERATIONAL_LOGS
 from carepulse.sources.tables import keep_first
 from carepulse.streaming.state import read_batches, rocksdb_state, write_batch
 
 LATE_AFTER_DAYS = 21
 
-VISIT_SCHEMA = T.StructType([
-    T.StructField("appointment_id", T.StringType()),
-    T.StructField("logged_at", T.TimestampType()),
-    T.StructField("week_start", T.DateType()),
-    T.StructField("status", T.StringType()),
-    T.StructField("revenue", T.DecimalType(8, 2)),
-])
-DELTA_SCHEMA = T.StructType([
-    T.StructField("week_start", T.DateType()),
-    T.StructField("d_total", T.LongType()),
-    T.StructField("d_completed", T.LongType()),
-    T.StructField("d_no_shows", T.LongType()),
-    T.StructField("d_revenue", T.DecimalType(18, 2)),
-])
-LATE_SCHEMA = T.StructType([
-    T.StructField("appointment_id", T.StringType()),
-    T.StructField("appointment_date", T.DateType()),
-    T.StructField("week_start", T.DateType()),
-    T.StructField("logged_at", T.TimestampType()),
-    T.StructField("days_after_week", T.IntegerType()),
-])
-RESULT_COLUMNS = ["week_start", "total_appts", "completed", "no_shows", "revenue"]
+VISITS = ("appointment_id string, logged_at timestamp, week_start date, status string, revenue decimal(8,2), "
+          "replaces boolean")
+LATE_ROWS = ("appointment_id string, appointment_date date, week_start date, logged_at timestamp, "
+             "days_after_week int")
+WEEKLY_KPIS = "week_start date, total_appts long, completed long, no_shows long, revenue decimal(18,2)"
 
 
 def with_lateness(ops: DataFrame, late_after_days: int = LATE_AFTER_DAYS) -> DataFrame:
@@ -94,217 +73,81 @@ def late_rows_batch(ops: DataFrame, late_after_days: int = LATE_AFTER_DAYS) -> D
     return late_rows(ops, late_after_days).dropDuplicates(["appointment_id", "logged_at"])
 
 
-def _contrib(df: DataFrame, sign: int) -> DataFrame:
-    s = F.col("status")
-    return df.select(
-        "week_start",
-        F.lit(sign).cast("long").alias("d_total"),
-        (F.when(s == "Completed", 1).otherwise(0) * sign).cast("long").alias("d_completed"),
-        (F.when(s == "No-Show", 1).otherwise(0) * sign).cast("long").alias("d_no_shows"),
-        (F.coalesce(F.col("revenue"), F.lit(0)) * sign).cast("decimal(18,2)").alias("d_revenue"),
-    )
+def earliest_visits(ops: DataFrame, late_after_days: int = LATE_AFTER_DAYS) -> DataFrame:
+    """Of a streamed log: appointments whose earliest on-time row came with the current batch.
+
+    ``replaces`` tells whether an earlier batch had brought a row of the appointment already.
+    """
+    batch_time = F.current_timestamp()  # one value for each batch, the same when it is replayed
+    on_time = with_lateness(ops, late_after_days).filter(~F.col("_late")).withColumn("seen", batch_time)
+    kept = on_time.groupBy("appointment_id").agg(
+        F.min(F.struct("logged_at", "week_start", "status", "revenue", "seen")).alias("visit"),
+        F.min("seen").alias("first_seen"), F.max("seen").alias("last_seen"))
+    return kept.filter(F.col("visit.seen") == batch_time).select(
+        "appointment_id", "visit.logged_at", "visit.week_start", "visit.status", "visit.revenue",
+        ((F.col("first_seen") != batch_time) | (F.col("last_seen") != batch_time)).alias("replaces"))
 
 
 class WeeklyKpiSink:
-    """``foreachBatch`` handler keeping the weekly KPI state under ``state_dir``."""
+    """``foreachBatch`` handler: adds a batch's new earliest visits to the weekly result under ``state_dir``."""
 
-    def __init__(self, state_dir: str, late_after_days: int = LATE_AFTER_DAYS):
+    def __init__(self, state_dir: str):
         self.state_dir = state_dir.rstrip("/")
-        self.late_after_days = late_after_days
-
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        marked = with_lateness(batch, self.late_after_days)
-        write_batch(late_rows(batch, self.late_after_days), f"{self.state_dir}/late", batch_id)
-
-        cand = keep_first(marked.filter(~F.col("_late")), "appointment_id", order="logged_at").select(
-            *VISIT_SCHEMA.fieldNames()
-        )
-        write_batch(cand, f"{self.state_dir}/visits", batch_id)
-        cand = spark.read.parquet(f"{self.state_dir}/visits/batch={batch_id}")
-
-        earlier = read_batches(spark, f"{self.state_dir}/visits", VISIT_SCHEMA, before=batch_id)
-        old = keep_first(
-            earlier.join(cand.select("appointment_id"), "appointment_id", "left_semi"), "appointment_id", "logged_at"
-        ).drop("batch")
-        paired = cand.alias("n").join(old.alias("o"), "appointment_id", "left")
-        replaced = paired.filter(F.col("o.logged_at").isNull() | (F.col("n.logged_at") < F.col("o.logged_at")))
-        added = replaced.select("n.*")
-        removed = replaced.filter(F.col("o.logged_at").isNotNull()).select("o.*")
-        deltas = _contrib(added, 1).unionByName(_contrib(removed, -1)).groupBy("week_start").agg(
-            *[F.sum(f.name).cast(f.dataType).alias(f.name) for f in DELTA_SCHEMA.fields[1:]]
-        )
-        write_batch(deltas, f"{self.state_dir}/deltas", batch_id)
-        result(spark, self.state_dir).coalesce(1).write.mode("overwrite").parquet(f"{self.state_dir}/result")
-
-
-def result(spark: SparkSession, state_dir: str) -> DataFrame:
-    """Current weekly KPIs: the sum of all committed weekly deltas."""
-    deltas = read_batches(spark, f"{state_dir.rstrip('/')}/deltas", DELTA_SCHEMA)
-    return (
-        deltas.groupBy("week_start")
-        .agg(
-            F.sum("d_total").cast("long").alias("total_appts"),
-            F.sum("d_completed").cast("long").alias("completed"),
-            F.sum("d_no_shows").cast("long").alias("no_shows"),
-            F.sum("d_revenue").cast("decimal(18,2)").alias("revenue"),
-        )
-        .filter(F.col("total_appts") > 0)
-        .select(*RESULT_COLUMNS)
-    )
 
-
-def quarantine(spark: SparkSession, state_dir: str) -> DataFrame:
+    def __call__(self, changed: DataFrame, batch_id: int) -> None:
+        spark, table = changed.sparkSession, f"{self.state_dir}/visits"
+        write_batch(changed, table, batch_id)
+        changed = read_batches(spark, table, VISITS).filter(F.col("batch") == batch_id)
+        weeks = result(spark, self.state_dir, before=batch_id).unionByName(weekly_from_visits(changed))
+        replacing = changed.filter("replaces")
+        if not replacing.isEmpty():
+            earlier = read_batches(spark, table, VISITS, before=batch_id).join(
+                replacing.select("appointment_id"), "appointment_id", "left_semi")
+            replaced = weekly_from_visits(keep_first(earlier, "appointment_id", "logged_at"))
+            weeks = weeks.unionByName(replaced.select("week_start", *[(-F.col(c)).alias(c) for c in replaced.columns[1:]]))
+        totals = weeks.groupBy("week_start").agg(*[F.sum(c).alias(c) for c in weeks.columns[1:]])
+        (totals.filter("total_appts > 0").withColumn("revenue", F.col("revenue").cast("decimal(18,2)"))
+         .coalesce(1).write.mode("overwrite").parquet(storage.version_path(f"{self.state_dir}/result", batch_id)))
+
+
+def result(spark: SparkSession, state_dir: str, before: int | None = None) -> DataFrame:
+    """Weekly KPIs as of the last finished batch, or of the last one before batch ``before``."""
+    table = f"{state_dir.rstrip('/')}/result"
+    versions = [v for v in storage.committed_versions(spark, table) if before is None or v < before]
+    if not versions:
+        return spark.createDataFrame([], WEEKLY_KPIS)
+    return spark.read.schema(WEEKLY_KPIS).parquet(storage.version_path(table, versions[-1]))
+
+
+def quarantine(spark: SparkSession, late_dir: str) -> DataFrame:
     """Late rows written so far, copies (equal id and stamp) merged."""
-    late = read_batches(spark, f"{state_dir.rstrip('/')}/late", LATE_SCHEMA)
-    return late.drop("batch").dropDuplicates(["appointment_id", "logged_at"])
+    return spark.read.schema(LATE_ROWS).parquet(late_dir).dropDuplicates(["appointment_id", "logged_at"])
 
 
-def start(spark: SparkSession, landing_dir: str, state_dir: str, checkpoint_dir: str,
-          max_files_per_trigger: int = 16, available_now: bool = True) -> StreamingQuery:
-    """Start the weekly KPI stream over parquet files landing in ``landing_dir``."""
-    source = (
+def _landed(spark: SparkSession, landing_dir: str, max_files_per_trigger: int) -> DataFrame:
+    return (
         spark.readStream.schema(OPERATIONAL_LOGS)
         .option("maxFilesPerTrigger", max_files_per_trigger)
         .option("recursiveFileLookup", "true")
         .parquet(landing_dir)
     )
-    writer = source.writeStream.foreachBatch(WeeklyKpiSink(state_dir)).option("checkpointLocation", checkpoint_dir)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.start()
-
-
-
-
-
-# State-store variant -----------------------------------------------------------------------------
-
-STATE_SCHEMA = T.StructType([
-    T.StructField("ts", T.LongType()),
-    T.StructField("week", T.IntegerType()),
-    T.StructField("status", T.StringType()),
-    T.StructField("cents", T.LongType()),
-])
-EMIT_SCHEMA = T.StructType([
-    T.StructField("kind", T.StringType()),
-    T.StructField("appointment_id", T.StringType()),
-    T.StructField("week", T.IntegerType()),
-    T.StructField("appt_day", T.IntegerType()),
-    T.StructField("ts", T.LongType()),
-    T.StructField("d_total", T.LongType()),
-    T.StructField("d_completed", T.LongType()),
-    T.StructField("d_no_shows", T.LongType()),
-    T.StructField("d_cents", T.LongType()),
-])
-
-
-def _earliest_visit_fn(columns: list[str]):
-    """Build the per-id state function. It is nested and self-contained, so it is shipped to
-    executors by value and needs no installed package there."""
-
-    def earliest_visit(key, batches, state):
-        """Keep the earliest on-time row of one appointment id; emit its late rows and the
-        weekly +/- contributions of any change."""
-        import pandas as pd
-
-        parts = list(batches)
-        rows = parts[0] if len(parts) == 1 else pd.concat(parts, ignore_index=True)
-        (appointment_id,) = key
-        late = rows["late"].to_numpy()
-        ts = rows["ts"].to_numpy()
-        week = rows["week"].to_numpy()
-        out = {c: [] for c in columns}
-
-        def emit(kind, wk, day, stamp, sign, status, cents):
-            out["kind"].append(kind)
-            out["appointment_id"].append(appointment_id)
-            out["week"].append(int(wk))
-            out["appt_day"].append(day)
-            out["ts"].append(stamp)
-            out["d_total"].append(sign)
-            out["d_completed"].append(sign * int(status == "Completed"))
-            out["d_no_shows"].append(sign * int(status == "No-Show"))
-            out["d_cents"].append(0 if cents is None else sign * int(cents))
-
-        if late.any():
-            days = rows["appt_day"].to_numpy()
-            for i in late.nonzero()[0]:
-                emit("late", week[i], int(days[i]), int(ts[i]), 0, None, None)
-        on_time = (~late).nonzero()[0]
-        if len(on_time):
-            i = on_time[ts[on_time].argmin()]
-            status = rows["status"].iat[i]
-            status = None if status is None or status != status else status
-            cents = rows["cents"].iat[i]
-            cents = None if cents is None or cents != cents else int(cents)
-            new_state = (int(ts[i]), int(week[i]), status, cents)
-            if not state.exists:
-                emit("delta", week[i], None, None, 1, status, cents)
-                state.update(new_state)
-            else:
-                old_ts, old_week, old_status, old_cents = state.get
-                if new_state[0] < old_ts:
-                    emit("delta", old_week, None, None, -1, old_status, old_cents)
-                    emit("delta", week[i], None, None, 1, status, cents)
-                    state.update(new_state)
-        yield pd.DataFrame(out, columns=columns)
-
-    return earliest_visit
-
-
-class StateDeltaSink:
-    """``foreachBatch`` handler for the state-store variant."""
 
-    def __init__(self, state_dir: str):
-        self.state_dir = state_dir.rstrip("/")
 
-    def __call__(self, emitted: DataFrame, batch_id: int) -> None:
-        spark = emitted.sparkSession
-        emitted = emitted.persist()
-        try:
-            week = F.date_from_unix_date(F.col("week"))
-            late = emitted.filter(F.col("kind") == "late").select(
-                "appointment_id", F.date_from_unix_date(F.col("appt_day")).alias("appointment_date"),
-                week.alias("week_start"), F.timestamp_micros(F.col("ts")).alias("logged_at"),
-                F.datediff(utc_date(F.timestamp_micros(F.col("ts"))), F.date_add(week, 6)).cast("int")
-                .alias("days_after_week"),
-            )
-            write_batch(late, f"{self.state_dir}/late", batch_id)
-            deltas = emitted.filter(F.col("kind") == "delta").groupBy(week.alias("week_start")).agg(
-                F.sum("d_total").cast("long").alias("d_total"),
-                F.sum("d_completed").cast("long").alias("d_completed"),
-                F.sum("d_no_shows").cast("long").alias("d_no_shows"),
-                (F.sum("d_cents").cast("decimal(20,0)") / 100).cast("decimal(18,2)").alias("d_revenue"),
-            )
-            write_batch(deltas, f"{self.state_dir}/deltas", batch_id)
-        finally:
-            emitted.unpersist()
-        result(spark, self.state_dir).coalesce(1).write.mode("overwrite").parquet(f"{self.state_dir}/result")
-
-
-def start_stateful(spark: SparkSession, landing_dir: str, state_dir: str, checkpoint_dir: str,
-                   max_files_per_trigger: int = 16, available_now: bool = True,
-                   late_after_days: int = LATE_AFTER_DAYS) -> StreamingQuery:
-    """Start the weekly KPI stream with per-visit state in the checkpointed state store."""
-    source = (
-        spark.readStream.schema(OPERATIONAL_LOGS)
-        .option("maxFilesPerTrigger", max_files_per_trigger)
-        .option("recursiveFileLookup", "true")
-        .parquet(landing_dir)
-    )
-    marked = with_lateness(source, late_after_days).select(
-        "appointment_id",
-        F.unix_micros("logged_at").alias("ts"),
-        F.unix_date("week_start").alias("week"),
-        F.unix_date("appointment_date").alias("appt_day"),
-        "status",
-        (F.col("revenue") * 100).cast("long").alias("cents"),
-        F.col("_late").alias("late"),
-    )
-    emitted = marked.groupBy("appointment_id").applyInPandasWithState(
-        _earliest_visit_fn(EMIT_SCHEMA.fieldNames()), EMIT_SCHEMA, STATE_SCHEMA, "append", "NoTimeout"
-    )
-    writer = emitted.writeStream.foreachBatch(StateDeltaSink(state_dir)).option("checkpointLocation", checkpoint_dir)
+def start(spark: SparkSession, landing_dir: str, state_dir: str, checkpoint_dir: str,
+          max_files_per_trigger: int = 16, available_now: bool = True) -> StreamingQuery:
+    """Start the weekly KPI stream over Parquet files landing in ``landing_dir``; see :func:`result`."""
+    visits = earliest_visits(_landed(spark, landing_dir, max_files_per_trigger))
+    writer = (visits.writeStream.outputMode("update").foreachBatch(WeeklyKpiSink(state_dir))
+              .option("checkpointLocation", checkpoint_dir))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     with rocksdb_state(spark):
         return writer.start()
+
+
+def start_quarantine(spark: SparkSession, landing_dir: str, late_dir: str, checkpoint_dir: str,
+                     max_files_per_trigger: int = 16, available_now: bool = True) -> StreamingQuery:
+    """Start the stream that appends the late rows of the same files to ``late_dir``; see :func:`quarantine`."""
+    writer = (late_rows(_landed(spark, landing_dir, max_files_per_trigger)).writeStream.format("parquet")
+              .option("checkpointLocation", checkpoint_dir))
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
+    return writer.start(late_dir)

@@ -6,12 +6,10 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from carepulse.sources import storage
 
-
 PROVIDER = "spark.sql.streaming.stateStore.providerClass"
 
 
@@ -40,7 +38,10 @@ def read_batches(spark: SparkSession, table_dir: str, schema: T.StructType | str
     if isinstance(schema, str):
         schema = T.StructType.fromDDL(schema)
     full = T.StructType(list(schema.fields) + [T.StructField("batch", T.LongType())])
-    if not storage.list_dirs(spark, table_dir):
+    table_dir = table_dir.rstrip("/")
+    paths = [f"{table_dir}/{name}" for name in storage.list_dirs(spark, table_dir)
+             if name.startswith("batch=") and (before is None or int(name[6:]) < before)
+             and storage.committed(spark, f"{table_dir}/{name}")]
+    if not paths:
         return spark.createDataFrame([], full)
-    df = spark.read.schema(full).option("basePath", table_dir).parquet(f"{table_dir.rstrip('/')}/batch=*")
-    return df.filter(F.col("batch") < before) if before is not None else df
+    return spark.read.schema(full).option("basePath", table_dir).parquet(*paths)

@@ -21,34 +21,34 @@ def scratch():
     return tempfile.mkdtemp(prefix="carepulse-test-")
 
 
-def test_ops_stream_equals_batch_rule_across_restart(spark, odd):
+@pytest.mark.parametrize("folder", ["sf0001", "odd"])
+@pytest.mark.parametrize("late_half_first", [False, True])
+def test_ops_stream_equals_batch_rule_across_restart(spark, request, folder, late_half_first):
+    ops = load(spark, request.getfixturevalue(folder), "operational_logs")
+    run = scratch()
+    cut = ops.select(F.timestamp_micros(F.percentile_approx(F.unix_micros("logged_at"), 0.5))).first()[0]
+    early = F.col("logged_at") < F.lit(cut)
+    for wave, half in enumerate([~early, early] if late_half_first else [early, ~early]):
+        ops.filter(half).repartition(4).write.parquet(f"{run}/landing/wave={wave}")
+        for _ in range(wave + 1):  # the last start finds nothing new
+            ops_weekly.start(spark, f"{run}/landing", f"{run}/state", f"{run}/ckpt", 2).awaitTermination()
+            ops_weekly.start_quarantine(spark, f"{run}/landing", f"{run}/late", f"{run}/late_ckpt", 2).awaitTermination()
+    assert_same(ops_weekly.result(spark, f"{run}/state").collect(), ops_weekly.weekly_kpis_batch(ops).collect())
+    assert_same(ops_weekly.quarantine(spark, f"{run}/late").collect(), ops_weekly.late_rows_batch(ops).collect())
+
+
+def test_ops_batch_stopped_during_its_write_is_replayed(spark, odd):
     ops = load(spark, odd, "operational_logs")
     run = scratch()
-    landing, state, ckpt = f"{run}/landing", f"{run}/state", f"{run}/ckpt"
-    day = utc_date(F.col("logged_at"))
-    cut = ops.select(F.percentile_approx(F.unix_micros("logged_at"), 0.5).alias("m")) \
-        .select(F.timestamp_micros("m")).first()[0]
-    ops.filter(F.col("logged_at") < F.lit(cut)).withColumn("d", day).write.partitionBy("d").parquet(f"{landing}/a")
-    ops_weekly.start(spark, landing, state, ckpt, max_files_per_trigger=50).awaitTermination()
-    ops.filter(F.col("logged_at") >= F.lit(cut)).withColumn("d", day).write.partitionBy("d").parquet(f"{landing}/b")
-    ops_weekly.start(spark, landing, state, ckpt, max_files_per_trigger=50).awaitTermination()
-    # Restarting after everything was consumed changes nothing.
-    ops_weekly.start(spark, landing, state, ckpt, max_files_per_trigger=50).awaitTermination()
-    got = spark.read.parquet(f"{state}/result").collect()
-    want = ops_weekly.weekly_kpis_batch(ops).collect()
-    assert_same(got, want)
-    assert_same(ops_weekly.quarantine(spark, state).collect(), ops_weekly.late_rows_batch(ops).collect())
-
-
-def test_replayed_batch_is_harmless(spark, sf0001):
-    ops = load(spark, sf0001, "operational_logs")
-    state = f"{scratch()}/state"
-    sink = ops_weekly.WeeklyKpiSink(state)
-    halves = ops.randomSplit([0.5, 0.5], seed=7)
-    sink(halves[0], 0)
-    sink(halves[1], 1)
-    sink(halves[1], 1)
-    assert_same(spark.read.parquet(f"{state}/result").collect(), ops_weekly.weekly_kpis_batch(ops).collect())
+    for wave, rows in enumerate(ops.randomSplit([0.5, 0.5], seed=7)):
+        rows.coalesce(1).write.parquet(f"{run}/landing/wave={wave}")
+        ops_weekly.start(spark, f"{run}/landing", f"{run}/state", f"{run}/ckpt").awaitTermination()
+    # As after a stop in the second batch: its commit is missing, and one of its folders is incomplete.
+    os.remove(f"{run}/ckpt/commits/1")
+    os.remove(f"{run}/ckpt/commits/.1.crc")
+    os.remove(f"{run}/state/result/v=000001/_SUCCESS")
+    ops_weekly.start(spark, f"{run}/landing", f"{run}/state", f"{run}/ckpt").awaitTermination()
+    assert_same(ops_weekly.result(spark, f"{run}/state").collect(), ops_weekly.weekly_kpis_batch(ops).collect())
 
 
 @pytest.mark.parametrize("folder", ["sf0001", "odd"])
@@ -157,20 +157,6 @@ def test_no_show_risk_model_quality(spark, sf001):
     assert j.filter((F.col("no_show_prob") < 0) | (F.col("no_show_prob") > 1)).count() == 0
 
 
-def test_state_store_stream_equals_batch_rule_across_restart(spark, sf0001):
-    ops = load(spark, sf0001, "operational_logs")
-    run = scratch()
-    landing, state, ckpt = f"{run}/landing", f"{run}/state", f"{run}/ckpt"
-    day = utc_date(F.col("logged_at"))
-    ops.filter(day < F.lit("2024-01-01").cast("date")).withColumn("d", day).write.partitionBy("d").parquet(f"{landing}/a")
-    ops_weekly.start_stateful(spark, landing, state, ckpt, max_files_per_trigger=100).awaitTermination()
-    ops.filter(day >= F.lit("2024-01-01").cast("date")).withColumn("d", day).write.partitionBy("d").parquet(f"{landing}/b")
-    ops_weekly.start_stateful(spark, landing, state, ckpt, max_files_per_trigger=100).awaitTermination()
-    ops_weekly.start_stateful(spark, landing, state, ckpt, max_files_per_trigger=100).awaitTermination()
-    assert_same(spark.read.parquet(f"{state}/result").collect(), ops_weekly.weekly_kpis_batch(ops).collect())
-    assert_same(ops_weekly.quarantine(spark, state).collect(), ops_weekly.late_rows_batch(ops).collect())
-
-
 def test_replayed_crm_batch_replaces_its_issues(spark):
     run = scratch()
     pairs = spark.createDataFrame([("A1", (None, "Completed", None), None), ("A2", None, (None, "No-Show", None))],
