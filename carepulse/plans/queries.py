@@ -7,13 +7,16 @@ under the session's shared checkpoint folder.
 
 from __future__ import annotations
 
+import secrets
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from carepulse.functions.calendar import utc_date
 from carepulse.operators import (
-    analytics, approx, checks, clusters, crm_history, derive, patient_paths, reconcile, reports, sql_reports, summaries,
-    upsert,
+    analytics, approx, checks, clusters, column_profile, crm_corrections, crm_history, derive, followup_calls,
+    patient_paths, reconcile, register_merge, reports, restatement, sql_reports, summaries, upsert, visit_extract,
 )
 from carepulse.plans.inputs import appointments_clean, patients_clean, staff_clean
 from carepulse.session import new_run_dir, saved
@@ -307,6 +310,34 @@ def crm_record_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return saved(crm_history.crm_record_history(_raw(spark, data_dir, "crm_exports")), "crm_record_history")
 
 
+def crm_correction_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the change feed for the CRM's visit records and return it."""
+    feed = crm_corrections.crm_correction_feed(_raw(spark, data_dir, "operational_logs"), _raw(spark, data_dir, "crm_exports"))
+    return saved(feed, "crm_correction_feed")
+
+
+def weekly_kpi_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
+    return restatement.weekly_kpi_restatement(_raw(spark, data_dir, "operational_logs"))
+
+
+def raw_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reduce(DataFrame.unionByName, [column_profile.column_profile(_raw(spark, data_dir, t), t) for t in RAW_TABLES])
+
+
+def deidentified_visit_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the extract, with tokens under a secret that is thrown away, and return it."""
+    extract = visit_extract.deidentified_visit_extract(
+        appointments_clean(spark, data_dir), patients_clean(spark, data_dir), secrets.token_hex(32))
+    return saved(extract, "visit_extract")
+
+
+def followup_call_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the call list and, apart from it, the gaps without a patient id; return the call list."""
+    gaps = saved(recon_followup_gaps(spark, data_dir), "followup_gaps")
+    saved(gaps.filter(F.col("patient_id").isNull()), "followup_gaps_without_patient")
+    return saved(followup_calls.followup_call_assignment(gaps, _raw(spark, data_dir, "staff_performance")), "followup_calls")
+
+
 # sketches ---------------------------------------------------------------------------------------
 
 def approx_distinct_patients_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -327,6 +358,15 @@ def patient_duplicate_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return clusters.patient_duplicate_clusters(_raw(spark, data_dir, "patient_records"))
 
 
+def patient_register_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the id crosswalk, the re-keyed appointment book and the merged register; return the register."""
+    crosswalk = saved(patient_duplicate_clusters(spark, data_dir), "patient_id_crosswalk")
+    book = saved(appointments_clean(spark, data_dir), "appointments_clean")
+    saved(register_merge.rekeyed_book(book, crosswalk), "rekeyed_appointments")
+    patients = load(spark, data_dir, "patient_records", with_row_order=True)
+    return saved(register_merge.merged_register(patients, crosswalk, book), "merged_register")
+
+
 # current-state tables ---------------------------------------------------------------------------
 
 def crm_export_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
