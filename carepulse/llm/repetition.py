@@ -49,9 +49,13 @@ def base_failed(m: Column) -> Column:
     return (m["n_words"] < 50) | (m["n_repeat_words"] * 100 > m["n_words"] * 50)
 
 
-def passes(m: Column, max_share: float = 0.5, max_longest: int = 100) -> Column:
+def passes(m: Column, max_share: float = 0.3, max_longest: int = 100) -> Column:
     """Whether a text passes: at most ``max_share`` of its words lie in repeated passages, and no
-    passage of more than ``max_longest`` words occurs again."""
+    passage of more than ``max_longest`` words occurs again.
+
+    Words in repeated passages are also in repeated three-word windows, so a ``max_share`` of a half or
+    more would reject nothing beyond :func:`base_failed`.
+    """
     return ~base_failed(m) & (m["n_passage_words"] <= m["n_words"] * max_share) & (m["longest_repeat"] <= max_longest)
 
 

@@ -152,6 +152,21 @@ def test_longest_repeat_against_brute_force():
             assert got == [want, 0]
 
 
+def test_each_repetition_rule_rejects_on_its_own(spark):
+    def repeating(passage, others):
+        words = [f"w{i}" for i in range(passage + others)]
+        return " ".join(words + words[:passage])
+
+    texts = {"clean": repeating(12, 200), "share": repeating(40, 120), "longest": repeating(120, 1000)}
+    m = F.col("m")
+    rows = spark.createDataFrame(list(texts.items()), "name string, text string").select(
+        "name", repetition.repetition(F.col("text")).alias("m")).select(
+        "name", repetition.base_failed(m).alias("base_failed"), repetition.passes(m).alias("passes"),
+        repetition.passes(m, max_share=1.0).alias("any_share"), repetition.passes(m, max_longest=10**6).alias("any_length"))
+    assert {r.name: r[1:] for r in rows.collect()} == {
+        "clean": (False, True, True, True), "share": (False, False, True, False), "longest": (False, False, False, True)}
+
+
 def test_packing(docs, empty):
     path = tokenizer_file("byte_bpe_50k.json")
     library = Tokenizer.from_file(path)
