@@ -37,15 +37,36 @@ def targets(totals: np.ndarray, classes: list[str], shares: dict[str, float]) ->
     return np.where(np.isnan(share), totals, np.nan_to_num(share) * size)
 
 
+def stepped(steps: list[list[float]], least_rate: float, start: Column) -> Column:
+    """``start``, a struct (rate, before, origin), after ``steps`` on a row with probabilities ``p``.
+
+    A step is its momentum, followed by the move for each domain. It goes from ``origin``, the rate carried
+    on by the momentum, and never below ``least_rate``; ``before`` is the rate ahead of the step. The steps
+    are one array, so the expression stays the same size however many there are.
+    """
+    if not steps:
+        return start
+
+    def taken(state: Column, step: Column) -> Column:
+        origin = state["rate"] + step[0] * (state["rate"] - state["before"])
+        move = sum(F.col("p")[i] * step[i + 1] for i in range(len(steps[0]) - 1))
+        return F.struct(F.greatest(F.lit(float(least_rate)), origin - move).alias("rate"),
+                        state["rate"].alias("before"), origin.alias("origin"))
+
+    return F.aggregate(F.lit(steps), start, taken)
+
+
 def fit_rates(rows: DataFrame, classes: list[str], shares: dict[str, float], least_rate: float = 0.0,
-              tolerance: float = 1e-3, most_steps: int = 20) -> Column:
+              tolerance: float = 1e-3, flat: float = 1e-5, save_every: int = 10) -> Column:
     """The rate of a row of ``rows`` (tokens, p) as an expression over its columns.
 
     Starting from rate 1, each step moves along the gradient of the squared miss, measured in the scale
     of the domains' own spread so that a full step is right wherever no rate meets the bound, and
-    projects back. It ends when the miss is below ``tolerance`` of the tokens, or when a step takes off
-    less than a twentieth of it, as happens when the bound keeps a target out of reach.
-    Documents without tokens keep a rate like any other; with no rows the rate is 1.
+    projects back. Where many rates meet the bound such steps are short, so they carry momentum, which
+    is dropped whenever it points uphill. The fit ends when the miss is below ``tolerance`` of the tokens,
+    or when the projected gradient moves less than ``flat`` of them, as happens at the best rates when the
+    bound keeps a target out of reach. Rates so far are saved every ``save_every`` steps, so a step costs
+    the same late as early. Documents without tokens keep a rate like any other; with no rows the rate is 1.
     """
     k = range(len(classes))
     p = [F.col("p")[i] for i in k]
@@ -54,18 +75,29 @@ def fit_rates(rows: DataFrame, classes: list[str], shares: dict[str, float], lea
     if first[0] is None:
         return F.lit(1.0)
     spread = np.linalg.pinv(np.array(first[:len(k) ** 2], float).reshape(len(k), len(k)), rcond=1e-9)
-    totals = np.array(first[len(k) ** 2:], float)
-    target, rate, best = targets(totals, classes, shares), F.lit(1.0), np.inf
-    for _ in range(most_steps):
-        miss = totals - target
-        size = np.abs(miss).sum() / max(target.sum(), 1)
-        if size < tolerance or size > best * 0.95:
-            break
-        best = size
-        step = spread @ miss
-        rate = F.greatest(F.lit(float(least_rate)), rate - sum(p[i] * float(step[i]) for i in k))
-        totals = np.array(rows.select(*[F.sum(F.col("tokens") * p[i] * rate) for i in k]).first(), float)
-    return rate
+    totals = before = np.array(first[len(k) ** 2:], float)
+    target = targets(totals, classes, shares)
+    size = max(target.sum(), 1)
+    ones = F.struct(*[F.lit(1.0).alias(name) for name in ("rate", "before", "origin")])
+    at, steps, saved_steps, pace = rows.select("tokens", "p", ones.alias("s")), [], 0, 1.0
+    moved = np.inf
+    while np.abs(totals - target).sum() >= tolerance * size and moved >= flat * size:
+        pace, last = (1 + np.sqrt(1 + 4 * pace ** 2)) / 2, pace
+        momentum = (last - 1) / pace
+        miss = totals + momentum * (totals - before) - target
+        steps.append([float(momentum), *(spread @ miss).tolist()])
+        now = at.select("tokens", "p", stepped(steps[saved_steps:], least_rate, F.col("s")).alias("s"))
+        if len(steps) - saved_steps == save_every:
+            now = at = saved(now, "rates")
+            saved_steps = len(steps)
+        back = F.col("s.origin") - F.col("s.rate")
+        *sums, moved, uphill = now.select(
+            *[F.sum(F.col("tokens") * p[i] * F.col("s.rate")) for i in k], F.sum(F.col("tokens") * F.abs(back)),
+            F.sum(F.col("tokens") * back * (F.col("s.rate") - F.col("s.before")))).first()
+        before, totals = totals, np.array(sums, float)
+        if uphill > 0:
+            pace = 1.0
+    return stepped(steps, least_rate, ones)["rate"]
 
 
 def copies(rate: Column, key: Column) -> Column:

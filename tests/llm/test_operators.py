@@ -293,6 +293,24 @@ def test_models_tell_classes_apart_and_take_odd_rows(spark, docs, empty):
     assert mixing.mix(docs, {"xx": 1.0}).count() == docs.count()
 
 
+def test_rates_reach_targets_when_domains_overlap(spark):
+    # Made-up probabilities that mix four domains in every document.
+    draw = np.random.default_rng(0)
+    parts = np.full((2000, 4), 0.3)
+    parts[np.arange(2000), draw.choice(4, 2000, p=[0.15, 0.6, 0.1, 0.15])] += 8
+    p = draw.gamma(parts)
+    p /= p.sum(axis=1, keepdims=True)
+    tokens = draw.lognormal(5, 0.8, 2000).astype(int)
+    rows = spark.createDataFrame(list(zip(tokens.tolist(), p.tolist())), "tokens long, p array<double>").coalesce(1).cache()
+    shares = {"a": 0.18, "b": 0.5, "c": 0.14, "d": 0.18}
+    rate = mixing.fit_rates(rows, list(shares), shares, least_rate=1.0, tolerance=2e-3)
+    got = rows.select("tokens", "p", rate.alias("rate")).toPandas()
+    assert got["rate"].min() >= 1
+    total = (got["tokens"] * got["rate"]).to_numpy() @ np.array(got["p"].tolist())
+    target = mixing.targets(tokens @ p, list(shares), shares)
+    assert np.abs(total - target).sum() < 0.0021 * target.sum()
+
+
 def test_keep_rows_takes_one_row_for_each_key(docs):
     keys = docs.filter("doc_id = 5").select(row_key(F.col("doc_id"), text_digest(F.col("text"))).alias("key"))
     assert [r.doc_id for r in keep_rows(docs, keys).collect()] == [5]
