@@ -114,12 +114,16 @@ def fit(texts: list[str | None], labels: list[str], dimension: int = 16, epochs:
 
 
 def fit_on_table(docs: DataFrame, label_col: str = "lang", text_col: str = "text", rows: int = 2000) -> LanguageModel:
-    """:func:`fit` on about ``rows`` rows of ``docs`` with a text and a label, drawn by a hash of the text."""
-    labelled = docs.filter(F.col(label_col).isNotNull() & F.col(text_col).isNotNull())
-    share = rows / max(labelled.select(label_col, text_col).count(), 1)
-    drawn = labelled.filter(F.pmod(F.xxhash64(text_col), F.lit(1_000_000)) < int(share * 1_000_000) + 1)
-    sample = drawn.select(text_col, F.col(label_col).cast("string")).limit(2 * rows).toPandas().sort_values(text_col)
-    return fit(sample.iloc[:, 0].tolist(), sample.iloc[:, 1].tolist())
+    """:func:`fit` on about ``rows`` different texts of ``docs`` with a label, drawn by a hash of the text.
+
+    Copies of a text with the same label count once, so a very frequent text can't crowd out the others.
+    """
+    labelled = docs.select(F.col(text_col).alias("text"), F.col(label_col).cast("string").alias("label")).dropna()
+    different = labelled.select(F.approx_count_distinct(F.xxhash64("text", "label"))).first()[0]
+    share = rows / max(different, 1)
+    drawn = labelled.filter(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000) + 1)
+    sample = drawn.distinct().limit(2 * rows).toPandas().sort_values(["text", "label"])
+    return fit(sample["text"].tolist(), sample["label"].tolist())
 
 
 def predict(text: Column, model: LanguageModel) -> Column:

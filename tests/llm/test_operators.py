@@ -293,6 +293,16 @@ def test_models_tell_classes_apart_and_take_odd_rows(spark, docs, empty):
     assert mixing.mix(docs, {"xx": 1.0}).count() == docs.count()
 
 
+def test_language_model_learns_every_label_beside_a_very_frequent_text(spark):
+    draw = random.Random(7)
+    different = [(" ".join(draw.choices(WORDS, k=20)), "ab"[i % 2]) for i in range(200)]
+    # A text that is drawn for learning, whatever else is.
+    frequent = next(t for t in (f"often {i}" for i in range(10**6))
+                    if int(np.uint64(xxhash.xxh64_intdigest(t.encode(), 42)).view(np.int64)) % 1_000_000 < 50_000)
+    frame = spark.createDataFrame([(frequent, "a")] * 400 + different, "text string, lang string").coalesce(1)
+    assert language.fit_on_table(frame, rows=100).classes == ["a", "b"]
+
+
 def test_rates_reach_targets_when_domains_overlap(spark):
     # Made-up probabilities that mix four domains in every document.
     draw = np.random.default_rng(0)
