@@ -42,11 +42,13 @@ def drop_duplicates(docs: DataFrame, index_table: str, id_col: str = "doc_id", t
 
 
 def _append_new(spark: SparkSession, groups: DataFrame, index_table: str) -> None:
-    if spark.catalog.tableExists(index_table):
-        described = {r.col_name: r.data_type for r in spark.sql(f"DESCRIBE EXTENDED {index_table}").collect()}
-        buckets = int(described["Num Buckets"])
-        groups = groups.join(spark.table(index_table).hint("merge"), "digest", "left_anti")
-    else:
-        buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    (groups.repartition(buckets, "digest").write.mode("append").format("parquet")
+    """Append the digests that the index lacks; a missing index starts empty."""
+    if not spark.catalog.tableExists(index_table):
+        columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in groups.schema)
+        spark.sql(f"CREATE TABLE {index_table} ({columns}) USING parquet CLUSTERED BY (digest) SORTED BY (digest) "
+                  f"INTO {spark.conf.get('spark.sql.shuffle.partitions')} BUCKETS")
+    described = {r.col_name: r.data_type for r in spark.sql(f"DESCRIBE EXTENDED {index_table}").collect()}
+    buckets = int(described["Num Buckets"])
+    new = groups.join(spark.table(index_table).hint("merge"), "digest", "left_anti")
+    (new.repartition(buckets, "digest").write.mode("append").format("parquet")
      .bucketBy(buckets, "digest").sortBy("digest").saveAsTable(index_table))

@@ -71,6 +71,18 @@ def test_exact_duplicates(spark, docs, empty):
     assert exact_dedup.drop_duplicates(empty, new_index_name()).count() == 0
 
 
+def test_first_delivery_is_joined_to_the_empty_index(docs, monkeypatch):
+    kinds, join = [], type(docs).join
+
+    def noted(self, other, on=None, how=None):
+        kinds.append(how)
+        return join(self, other, on, how)
+
+    monkeypatch.setattr(type(docs), "join", noted)
+    exact_dedup.deduplicate(docs, new_index_name())
+    assert "left_anti" in kinds
+
+
 def slow_fingerprint(text):
     words = re.findall(rb"[^\x20\x09-\x0D]+", (text or "").encode().lower())
     if not words:
