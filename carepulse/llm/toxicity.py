@@ -9,7 +9,6 @@ summed weights, as they are and relative to the length of the text, give the sco
 from __future__ import annotations
 
 import re
-import zlib
 from collections import Counter
 from dataclasses import dataclass
 from functools import lru_cache
@@ -71,6 +70,31 @@ def automaton(lexicon: Lexicon) -> ahocorasick.Automaton:
     return words
 
 
+def without_near_copies(texts: list[str | None], labels: np.ndarray, overlap: float = 0.8) -> list[int]:
+    """Places of the texts that are no near copy of an earlier one kept with the same label.
+
+    Near copies share at least ``overlap`` of all words that either holds. Each word flips one of 512 bits of
+    its text, so two texts differ in at least as many words as bits; only texts with few differing bits
+    have their words compared.
+    """
+    number: dict[str, int] = {}
+    sets = [np.array(sorted({number.setdefault(w, len(number)) for w in fold(text).split()}), np.int64) for text in texts]
+    bits = np.array([np.packbits(np.bincount(own % 512, minlength=512) & 1) for own in sets], np.uint8)
+    bits, size = bits.reshape(-1, 64).view(np.uint64), np.array([len(own) for own in sets])
+    kept = np.zeros(len(sets), bool)
+    for i, own in enumerate(sets):
+        most = (size[:i] + size[i]) * (1 - overlap) / (1 + overlap) + 1e-9
+        near = kept[:i] & (labels[:i] == labels[i]) & (np.bitwise_count(bits[:i] ^ bits[i]).sum(axis=1) <= most)
+        kept[i] = not any(_shared(own, sets[j]) >= overlap for j in np.flatnonzero(near))
+    return np.flatnonzero(kept).tolist()
+
+
+def _shared(a: np.ndarray, b: np.ndarray) -> float:
+    """Words in both sets as a share of the words in either; two empty sets are alike."""
+    both = len(np.intersect1d(a, b, assume_unique=True))
+    return both / (len(a) + len(b) - both) if len(a) or len(b) else 1.0
+
+
 def learn(texts: list[str | None], toxic: np.ndarray, exceptions: tuple[str, ...] = EXCEPTIONS, least_texts: int = 5,
           least_weight: float = 3.0) -> Lexicon:
     """Learn terms, weights, exceptions and coefficients from labelled texts.
@@ -82,16 +106,12 @@ def learn(texts: list[str | None], toxic: np.ndarray, exceptions: tuple[str, ...
     """
     held = {0: Counter(), 1: Counter()}
     whole = {0: Counter(), 1: Counter()}
-    seen = set()
-    for text, label in zip(texts, toxic):
-        words = set(fold(text).split())
-        mark = (label, min((zlib.crc32(w.encode()) for w in words if len(w) > 9), default=text))
-        if mark in seen:
-            continue
-        seen.add(mark)
+    different = without_near_copies(texts, toxic)
+    for i in different:
+        label, words = toxic[i], set(fold(texts[i]).split())
         whole[label].update(words)
         held[label].update({w[:n] for w in words for n in range(4, min(len(w), 12) + 1)} | {w for w in words if len(w) > 3})
-    n = {label: sum(m[0] == label for m in seen) for label in (0, 1)}
+    n = Counter(toxic[i] for i in different)
     weights = {t: np.log((k + 0.5) / (n[1] + 1)) - np.log((held[0][t] + 0.5) / (n[0] + 1))
                for t, k in held[1].items() if k >= least_texts and n[0]}
     # A beginning that nearly always continues in one way gives way to that longer one.

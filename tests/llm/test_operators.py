@@ -305,6 +305,31 @@ def test_models_tell_classes_apart_and_take_odd_rows(spark, docs, empty):
     assert mixing.mix(docs, {"xx": 1.0}).count() == docs.count()
 
 
+def test_terms_count_in_different_texts_that_share_a_long_word():
+    # "grumbo" and "blarg" stand for insults.
+    draw = random.Random(5)
+    texts = [" ".join(draw.choices(WORDS, k=40)) for _ in range(48)]
+    copied = texts[0]
+    toxic = [f"{t} internationally grumbo" for t in texts[1:9]] + [f"{copied} blarg {w}" for w in WORDS[:8]]
+    lexicon = toxicity.learn(toxic + texts[9:], np.array([1] * len(toxic) + [0] * len(texts[9:])), least_weight=2.0)
+    terms = [term for term, _ in lexicon.terms]
+    assert any("grumbo".startswith(t) for t in terms) and not any("blarg".startswith(t) for t in terms)
+
+
+def test_near_copies_against_brute_force():
+    draw = random.Random(6)
+    texts = [None, "", "one"]
+    for _ in range(150):
+        words = (draw.choice(texts) or "").split() if draw.random() < 0.6 else draw.choices(WORDS[:60], k=draw.randint(1, 30))
+        texts.append(" ".join([w for w in words if draw.random() > 0.05] + draw.choices(WORDS[:60], k=draw.randint(0, 2))))
+    labels, kept = np.array([draw.randint(0, 1) for _ in texts]), []
+    sets = [set(toxicity.fold(t).split()) for t in texts]
+    for i, own in enumerate(sets):
+        if not any(labels[i] == labels[j] and 5 * len(own & sets[j]) >= 4 * len(own | sets[j]) for j in kept):
+            kept.append(i)
+    assert toxicity.without_near_copies(texts, labels) == kept and len(kept) < len(texts)
+
+
 def test_language_model_learns_every_label_beside_a_very_frequent_text(spark):
     draw = random.Random(7)
     different = [(" ".join(draw.choices(WORDS, k=20)), "ab"[i % 2]) for i in range(200)]
