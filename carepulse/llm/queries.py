@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from carepulse.llm import (
     exact_dedup, language, mixing, packing, quality_model, repetition, secret_scan, simhash, token_files,
-    toxicity,
+    toxicity, vector_search,
 )
 from carepulse.llm.tokens import tokenizer_file
 from carepulse.llm.training import labelled_sample
@@ -121,3 +121,12 @@ def token_file_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     path = new_run_dir(spark, "token_files")
     token_files.write_token_files(documents(spark, data_dir), path, tokenizer_file("word_bpe_49k.json"))
     return token_files.read_token_files(spark, path).select("doc_id", "start", "n_tokens", "ids_crc32")
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five vectors with the greatest inner product for every fiftieth vector, in steps of 1/256."""
+    rows = spark.read.parquet(table_path(data_dir, "embeddings"))
+    finite = F.forall("embedding", lambda x: x.isNotNull() & (F.abs(x) < float("inf")))
+    steps = F.transform("embedding", lambda x: F.floor(x.cast("double") * 256).cast("long"))
+    vectors = rows.filter(finite).select(F.col("vec_id").alias("id"), steps.alias("vector"))
+    return vector_search.top_matches(vectors, vectors.filter("id % 50 = 0"))
