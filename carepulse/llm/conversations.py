@@ -19,7 +19,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carepulse.llm.rows import saved
+from carepulse.session import saved
 
 SPACES = " \t\n\x0b\x0c\r"
 ROLES = {"u": "user", "a": "assistant"}

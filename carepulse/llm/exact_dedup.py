@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carepulse.llm.rows import keep_rows, row_key, saved, text_digest
+from carepulse.llm.rows import keep_rows, row_key, text_digest
+from carepulse.session import saved
 
 
 def deduplicate(docs: DataFrame, index_table: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -17,8 +17,11 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from carepulse.llm.training import MOST_CHARS
+
 BUCKETS = 1 << 14
 GRAMS = (2, 3, 4)
+UNKNOWN = "und"
 
 
 @dataclass(frozen=True)
@@ -74,10 +77,10 @@ def fit(texts: list[str | None], labels: list[str], dimension: int = 16, epochs:
     """Train on labelled texts; every fifth one sets the temperature and the rejection threshold.
 
     The threshold is the smallest one above which ``precision`` of those predictions are right. With one
-    label only, every text gets it; an empty sample is an error.
+    label only, every text gets it; without any text, the model knows no language but ``und``.
     """
     if not len(texts):
-        raise ValueError("no labelled text to learn from")
+        return LanguageModel([UNKNOWN], np.zeros((BUCKETS, 1), np.float32), np.zeros(1, np.float32), 1.0, 2.0)
     rng = np.random.default_rng(seed)
     classes, target = np.unique(np.array(labels, dtype=str), return_inverse=True)
     grams = [_gram_shares(text) for text in texts]
@@ -113,16 +116,25 @@ def fit(texts: list[str | None], labels: list[str], dimension: int = 16, epochs:
     return LanguageModel(classes.tolist(), scores, bias, temperature, threshold)
 
 
-def fit_on_table(docs: DataFrame, label_col: str = "lang", text_col: str = "text", rows: int = 2000) -> LanguageModel:
+def fit_on_table(docs: DataFrame, label_col: str = "lang", text_col: str = "text", rows: int = 2000,
+                 least_rows: int = 100, most_chars: int = MOST_CHARS) -> LanguageModel:
     """:func:`fit` on about ``rows`` different texts of ``docs`` with a label, drawn by a hash of the text.
 
-    Copies of a text with the same label count once, so a very frequent text can't crowd out the others.
+    A rare label gets ``least_rows`` texts, or all that it has. Copies of a text with the same label count
+    once, so a very frequent text can't crowd out the others. Texts of more than ``most_chars`` characters
+    are not learnt from, which bounds the sample in memory.
     """
-    labelled = docs.select(F.col(text_col).alias("text"), F.col(label_col).cast("string").alias("label")).dropna()
-    different = labelled.select(F.approx_count_distinct(F.xxhash64("text", "label"))).first()[0]
-    share = rows / max(different, 1)
-    drawn = labelled.filter(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000) + 1)
-    sample = drawn.distinct().limit(2 * rows).toPandas().sort_values(["text", "label"])
+    labelled = docs.select(F.col(text_col).alias("text"), F.col(label_col).cast("string").alias("label")).dropna().filter(
+        F.length("text") <= most_chars)
+    sizes = {r.label: max(r.n, 1) for r in labelled.groupBy("label").agg(
+        F.approx_count_distinct(F.xxhash64("text")).alias("n")).collect()}
+    if not sizes:
+        return fit([], [])
+    per_million = {label: int(1_000_000 * max(rows / sum(sizes.values()), least_rows / n)) + 1 for label, n in sizes.items()}
+    share = F.create_map(*[F.lit(x) for pair in per_million.items() for x in pair])[F.col("label")]
+    drawn = labelled.filter(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share)
+    most = 2 * (rows + least_rows * len(sizes))
+    sample = drawn.distinct().limit(most).toPandas().sort_values(["text", "label"])
     return fit(sample["text"].tolist(), sample["label"].tolist())
 
 
@@ -136,8 +148,8 @@ def predict(text: Column, model: LanguageModel) -> Column:
     def predicted(texts: pd.Series) -> pd.DataFrame:
         p = model.posteriors(texts.tolist())
         letters = np.array([any(map(str.isalpha, t or "")) for t in texts], bool)
-        score = np.where(letters, p.max(axis=1), 0.0).astype(float)
-        names = np.where(letters, np.array(model.classes, object)[p.argmax(axis=1)], "und")
+        names = np.where(letters, np.array(model.classes, object)[p.argmax(axis=1)], UNKNOWN)
+        score = np.where(names != UNKNOWN, p.max(axis=1), 0.0).astype(float)
         return pd.DataFrame({"lang_pred": names, "score": score, "accepted": letters & (score >= model.threshold)})
 
     return predicted(text)

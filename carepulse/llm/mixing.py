@@ -1,4 +1,4 @@
-"""Mixing domains to target weights with soft membership.
+"""Mixing domains to target weights with soft membership. Tokens are what white space separates.
 
 A classifier learnt from labelled rows gives each document a probability for each domain, so a
 document counts towards every domain in part. Projected gradient descent then finds a rate for each
@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carepulse.llm.language import LanguageModel, fit_on_table
-from carepulse.llm.rows import saved
+from carepulse.session import saved
 
 
 def membership(text: Column, model: LanguageModel) -> Column:

@@ -73,14 +73,15 @@ def _sigmoid(x):
 
 def fit(rows: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, rank: int = 8, epochs: int = 8,
         rate: float = 0.1, decay: float = 1e-4, seed: int = 1) -> FactorisationMachine:
-    """Stochastic gradient descent with step sizes by feature (AdaGrad) on the logistic loss."""
-    if not rows:
-        raise ValueError("no labelled text to learn from")
+    """Stochastic gradient descent with step sizes by feature (AdaGrad) on the logistic loss.
+
+    Without any row the machine knows nothing, and every text scores a half.
+    """
     rng = np.random.default_rng(seed)
     weights = np.zeros(BUCKETS + STATISTICS, np.float32)
     vectors = rng.normal(0, 0.05, (len(weights), rank)).astype(np.float32)
     seen_w, seen_v = np.full(len(weights), 1e-3, np.float32), np.full(len(weights), 1e-3, np.float32)
-    model = FactorisationMachine(weights, vectors)
+    model = FactorisationMachine(weights, vectors if rows else np.zeros_like(vectors))
     for _ in range(epochs):
         for i in rng.permutation(len(rows)):
             at, x = rows[i]

@@ -1,19 +1,10 @@
-"""Helpers shared by the text operators: saved tables, row keys, keeping chosen rows."""
+"""Helpers shared by the text operators: row keys, keeping chosen rows."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from carepulse.session import new_run_dir
-
-
-def saved(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` once as Parquet in the shared folder and read it back, which cuts its lineage."""
-    path = new_run_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
 
 def text_digest(text: Column) -> Column:
     """SHA-256 of the text in UTF-8 as 32 bytes; a null text counts as empty."""
@@ -28,10 +19,10 @@ def row_key(id_: Column, digest: Column) -> Column:
 def keep_rows(docs: DataFrame, keys: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The rows of ``docs`` whose :func:`row_key` is in ``keys.key``, one for each key, all columns as they were.
 
-    Rows travel as one struct, so no column name of ``docs`` can clash with a helper column. The join
-    and the removal of repeated rows share one shuffle by key, which spreads evenly.
+    Rows travel as one struct, so no column name of ``docs`` can clash with a helper column. Repeated rows
+    are thinned out before the shuffle by key, which the join shares.
     """
     wrapped = docs.select(
         row_key(F.col(id_col), text_digest(F.col(text_col))).alias("key"),
         F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
-    return wrapped.join(keys.select("key"), "key", "left_semi").dropDuplicates(["key"]).select("row.*")
+    return wrapped.dropDuplicates(["key"]).join(keys.select("key"), "key", "left_semi").select("row.*")

@@ -15,7 +15,8 @@ from re import _parser as regex_parser
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from carepulse.llm.rows import row_key, saved, text_digest
+from carepulse.llm.rows import row_key, text_digest
+from carepulse.session import saved
 
 
 @dataclass(frozen=True)
@@ -37,7 +38,8 @@ MORE_RULES = [
     Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----"),
     Rule("code_host_token", r"gh[opsu]_[A-Za-z0-9]{36,}"),
     Rule("chat_token", r"xox[abps]-[A-Za-z0-9-]{10,}"),
-    Rule("web_token", r"eyJ[A-Za-z0-9_-]{10,}\.eyJ[A-Za-z0-9_-]{10,}\.[A-Za-z0-9_-]{10,}"),
+    # A start without the rest is passed over whole, with an empty group, so no part of it is tried again.
+    Rule("web_token", r"(eyJ[A-Za-z0-9_-]{10,}+\.eyJ[A-Za-z0-9_-]{10,}+\.[A-Za-z0-9_-]{10,}+)|eyJ[A-Za-z0-9_-]*+", 1),
     Rule("cloud_api_key", r"AIza[A-Za-z0-9_-]{35}"),
 ]
 

@@ -18,8 +18,9 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from carepulse.llm.rows import keep_rows, row_key, saved, text_digest
+from carepulse.llm.rows import keep_rows, row_key, text_digest
 from carepulse.operators.components import connected_components
+from carepulse.session import saved
 
 BITS = 64
 
@@ -70,7 +71,9 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance: int =
     named = distinct.join(component, "fingerprint", "left").withColumn(
         "component", F.coalesce("component", "fingerprint"))
     first = named.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    groups = named.join(first, "component").select("fingerprint", "component", "component_id")
+    # Saved, so that the last join has one shuffle on either side and a very frequent text can be split.
+    groups = saved(named.join(saved(first, "first_ids"), "component").select("fingerprint", "component", "component_id"),
+                   "near_duplicate_groups")
     return rows.join(groups, "fingerprint").select(
         F.col("id").alias(id_col), "fingerprint", "component_id", "component", "digest")
 

@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from carepulse.llm.rows import saved
+from carepulse.session import saved
 
 LETTER = "[A-Za-zÀ-ÿ]"
 

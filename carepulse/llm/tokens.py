@@ -34,20 +34,32 @@ def byte_alphabet() -> dict[str, int]:
 def byte_bpe(path: str) -> tiktoken.Encoding:
     """The byte-level BPE of a ``tokenizers`` vocabulary file, whose ids are in merge order.
 
-    It gives the same ids as that library in about a fifth of the time. Strings of special tokens in
-    a text are ordinary text.
+    It gives the same ids as that library in about a fifth of the time.
     """
     with open(path, encoding="utf-8") as file:
         content = json.load(file)
-    special = {t["content"] for t in content["added_tokens"]}
+    special = {t["content"]: t["id"] for t in content["added_tokens"]}
     byte = byte_alphabet()
     ranks = {bytes(byte[c] for c in token): i for token, i in content["model"]["vocab"].items() if token not in special}
-    return tiktoken.Encoding(path, pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding(path, pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
 
 
 def byte_bpe_ids(text: str | None, path: str) -> np.ndarray:
-    """Ids of the whole text as 32-bit integers; none for a null or empty text."""
-    return byte_bpe(path).encode_to_numpy(text or "", disallowed_special=()).astype("<u4", copy=False)
+    """Ids of the whole text as 32-bit integers; none for a null or empty text.
+
+    Strings of special tokens get their own ids. The fast encoder gives up on very long runs of white
+    space; the library takes such a text.
+    """
+    try:
+        return byte_bpe(path).encode_to_numpy(text or "", allowed_special="all").astype("<u4", copy=False)
+    except ValueError:
+        return np.array(library(path).encode(text, add_special_tokens=False).ids, "<u4")
+
+
+@lru_cache(2)
+def library(path: str) -> Tokenizer:
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+    return Tokenizer.from_file(path)
 
 
 class WordEncoder:
@@ -58,15 +70,12 @@ class WordEncoder:
     """
 
     def __init__(self, path: str, end_of_text: str = "<|endoftext|>", most_words: int = 1_000_000):
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self.tokenizer = Tokenizer.from_file(path)
-        self.literal = Tokenizer.from_file(path)
-        self.literal.encode_special_tokens = True
+        self.tokenizer = library(path)
         self.end, self.end_id = end_of_text, self.tokenizer.token_to_id(end_of_text)
         self.words, self.most_words = {"": b""}, most_words
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
-        """Ids of each text as little-endian unsigned 32-bit integers; strings of special tokens are text."""
+        """Ids of each text as little-endian unsigned 32-bit integers; strings of special tokens get their ids."""
         if len(self.words) > self.most_words:
             self.words = {"": b""}
         split = [(text or "").split(" ") for text in texts]
@@ -75,7 +84,7 @@ class WordEncoder:
             self._learn([w for w in new[at:at + 1000] if "<|" not in w])
         for word in new:
             if "<|" in word:
-                self.words[word] = np.array(self.literal.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
+                self.words[word] = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
         return [b"".join(map(self.words.__getitem__, words)) for words in split]
 
     def _learn(self, words: list[str]) -> None:

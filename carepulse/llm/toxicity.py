@@ -26,7 +26,6 @@ STAND_INS = dict(zip("013456789@$!", "oieasgtbgasi"))
 FULL_WIDTH = {chr(0xFF21 + 32 * case + i): chr(97 + i) for case in (0, 1) for i in range(26)}
 FOLDED = str.maketrans(FULL_WIDTH | LOOK_ALIKES | STAND_INS)
 NO_LETTERS = re.compile(r"[\W\d_]+")
-EXCEPTIONS = ("clown fish", "trash can")
 
 
 def fold(text: str | None) -> str:
@@ -95,14 +94,16 @@ def _shared(a: np.ndarray, b: np.ndarray) -> float:
     return both / (len(a) + len(b) - both) if len(a) or len(b) else 1.0
 
 
-def learn(texts: list[str | None], toxic: np.ndarray, exceptions: tuple[str, ...] = EXCEPTIONS, least_texts: int = 5,
+def learn(texts: list[str | None], toxic: np.ndarray, exceptions: tuple[str, ...] = (), least_texts: int = 5,
           least_weight: float = 3.0) -> Lexicon:
     """Learn terms, weights, exceptions and coefficients from labelled texts.
 
     Candidates are words and beginnings of words of at least four letters; the weight is the logarithm of
     how much likelier a toxic text holds one. Near copies count once. Of two candidates that start alike
-    the shorter stays, unless the longer is clearly stronger or nearly all of the shorter's matches. Words of harmless texts that start with a
-    term become exceptions. Without toxic or without harmless texts, no term is learnt.
+    the shorter stays, unless the longer is clearly stronger or nearly all of the shorter's matches. Words that
+    start with a term and are mostly harmless become exceptions, beside those given, and so do such words
+    together with the next, like "trash can", if two harmless texts and no toxic one hold both. Without toxic or
+    without harmless texts, no term is learnt.
     """
     held = {0: Counter(), 1: Counter()}
     whole = {0: Counter(), 1: Counter()}
@@ -121,6 +122,12 @@ def learn(texts: list[str | None], toxic: np.ndarray, exceptions: tuple[str, ...
         if not any(term[:k] in terms and weights[term] < terms[term[:k]] + 1 for k in range(4, len(term))):
             terms[term] = float(weights[term])
     harmless = {w for w, k in whole[0].items() if k > whole[1][w] and any(w[:i] in terms for i in range(4, len(w) + 1))}
+    phrases = {0: Counter(), 1: Counter()}
+    for i in different:
+        words = fold(texts[i]).split()
+        phrases[toxic[i]].update({f"{a} {b}" for a, b in zip(words, words[1:])
+                                  if a not in harmless and any(a[:n] in terms for n in range(4, len(a) + 1))})
+    harmless |= {phrase for phrase, k in phrases[0].items() if k > 1 and phrase not in phrases[1]}
     lexicon = Lexicon(tuple(terms.items()), tuple(sorted({*exceptions, *harmless} - terms.keys())))
     x = np.array([lexicon.measures(t) for t in texts]).reshape(-1, 3)
     return Lexicon(lexicon.terms, lexicon.exceptions, tuple(_logistic(x, toxic.astype(float)).tolist()))

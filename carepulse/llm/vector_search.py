@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from carepulse.llm.rows import saved
+from carepulse.session import saved
 
 
 def top_matches(vectors: DataFrame, queries: DataFrame, k: int = 5, query_rows: int = 2048,

@@ -182,7 +182,6 @@ def test_each_repetition_rule_rejects_on_its_own(spark):
 def test_packing(docs, empty):
     path = tokenizer_file("byte_bpe_50k.json")
     library = Tokenizer.from_file(path)
-    library.encode_special_tokens = True
     for text in TEXTS:
         assert byte_bpe_ids(text, path).tolist() == library.encode(text or "", add_special_tokens=False).ids
     want = Counter(tuple(library.encode(r.text or "", add_special_tokens=False).ids) + (0,) for r in docs.collect())
@@ -212,7 +211,6 @@ def test_packing(docs, empty):
 def test_token_files(spark, docs, empty):
     path = tokenizer_file("word_bpe_49k.json")
     library = Tokenizer.from_file(path)
-    library.encode_special_tokens = True
     for text, ids in zip(TEXTS, word_encoder(path).encode(TEXTS)):
         assert np.frombuffer(ids, "<u4").tolist() == library.encode(text or "", add_special_tokens=False).ids
     folder = new_run_dir(spark, "token_files_test")
