@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from carepulse.functions.text import clean_text
 from carepulse.operators.components import connected_components
-from carepulse.session import shared_dir
+from carepulse.session import saved
 
 
 def patient_duplicate_clusters(patients: DataFrame) -> DataFrame:
@@ -19,8 +19,7 @@ def patient_duplicate_clusters(patients: DataFrame) -> DataFrame:
 
     Chains of any length end in one cluster. A row with a null name or birth date links to nothing.
     """
-    shared_dir(patients.sparkSession)
-    keyed = patients.select(
+    keyed = saved(patients.select(
         clean_text(F.col("patient_id")).alias("patient_id"),
         F.when(
             F.col("first_name").isNotNull() & F.col("last_name").isNotNull() & F.col("dob").isNotNull(),
@@ -30,14 +29,15 @@ def patient_duplicate_clusters(patients: DataFrame) -> DataFrame:
                 F.col("dob").alias("d"),
             )),
         ).alias("match_key"),
-    ).distinct().checkpoint()
+    ).distinct(), "patient_keys")
     ids = keyed.select("patient_id").distinct()
     matched = keyed.filter(F.col("match_key").isNotNull())
-    heads = matched.groupBy("match_key").agg(F.min("patient_id").alias("head"))
+    # Aggregates are saved before they are joined, so that a placeholder name with very many ids can be split.
+    heads = saved(matched.groupBy("match_key").agg(F.min("patient_id").alias("head")), "match_key_heads")
     links = matched.join(heads, "match_key").select("patient_id", "head")
 
     component = connected_components(links, "patient_id", "head").withColumnRenamed("node", "patient_id")
-    labels = ids.join(component, "patient_id", "left").select(
-        "patient_id", F.coalesce("component", "patient_id").alias("cluster_id"))
-    sizes = labels.groupBy("cluster_id").agg(F.count(F.lit(1)).alias("cluster_size"))
+    labels = saved(ids.join(component, "patient_id", "left").select(
+        "patient_id", F.coalesce("component", "patient_id").alias("cluster_id")), "patient_clusters")
+    sizes = saved(labels.groupBy("cluster_id").agg(F.count(F.lit(1)).alias("cluster_size")), "cluster_sizes")
     return labels.join(sizes, "cluster_id").select("patient_id", "cluster_id", "cluster_size")

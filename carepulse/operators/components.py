@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from carepulse.session import shared_dir
+from carepulse.session import saved
 
 
 def _ranked(node: Column, round_no: int) -> Column:
@@ -30,36 +30,32 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
 
     ``single_task_edges`` is the counted number of remaining edges up to which one task finishes the
     work; it changes the speed, never the result. Self-loops, repeated edges and edges with a null end are ignored; an empty edge table gives an
-    empty result. Every round is checkpointed to the session's shared checkpoint folder, so a lost
-    executor never replays earlier rounds.
+    empty result. Every round is written to the session's shared folder, so a lost executor never replays earlier
+    rounds, and joins read plain tables, whose very frequent nodes adaptive execution can split.
     """
-    shared_dir(edges.sparkSession)
-    edges = _simple(edges.select(F.col(src).alias("src"), F.col(dst).alias("dst"))).checkpoint()
+    edges = saved(_simple(edges.select(F.col(src).alias("src"), F.col(dst).alias("dst"))), "edges")
     moves = []
     while (left := edges.count()) > single_task_edges:
         round_no = len(moves)
         both = edges.unionAll(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-        move = (
+        move = saved(
             both.groupBy("src").agg(F.min(_ranked(F.col("dst"), round_no)).alias("best"))
             .select(F.col("src").alias("node"),
-                    F.least("best", _ranked(F.col("src"), round_no)).getField("node").alias("to"))
-            .checkpoint()
-        )
-        edges = _simple(
+                    F.least("best", _ranked(F.col("src"), round_no)).getField("node").alias("to")), "moves")
+        edges = saved(_simple(
             edges.join(move.select(F.col("node").alias("src"), F.col("to").alias("a")), "src")
             .join(move.select(F.col("node").alias("dst"), F.col("to").alias("b")), "dst")
-            .select(F.col("a").alias("src"), F.col("b").alias("dst"))
-        ).checkpoint()
+            .select(F.col("a").alias("src"), F.col("b").alias("dst"))), "edges")
         moves.append(move)
 
     if left or not moves:
         node_type = edges.schema["src"].dataType.simpleString()
-        moves.append(edges.coalesce(1).mapInPandas(_union_find, f"node {node_type}, to {node_type}").checkpoint())
+        moves.append(saved(edges.coalesce(1).mapInPandas(_union_find, f"node {node_type}, to {node_type}"), "moves"))
     ends = moves.pop()
     while moves:
         later = ends.select(F.col("node").alias("to"), F.col("to").alias("end"))
-        ends = moves.pop().join(later, "to", "left").select("node", F.coalesce("end", "to").alias("to")).checkpoint()
-    smallest = ends.groupBy("to").agg(F.min("node").alias("component"))
+        ends = saved(moves.pop().join(later, "to", "left").select("node", F.coalesce("end", "to").alias("to")), "moves")
+    smallest = saved(ends.groupBy("to").agg(F.min("node").alias("component")), "components")
     return ends.join(smallest, "to").select("node", "component")
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from carepulse.functions.calendar import monday
 from carepulse.functions.rounding import ratio_half_even
+from carepulse.session import saved
 from carepulse.sources.schemas import RATE
 
 
@@ -67,8 +68,12 @@ def derive_followup_rate(staff: DataFrame) -> DataFrame:
 
 
 def flag_no_show_risk(appointments_clean: DataFrame, patients_clean: DataFrame, min_lead_days: int = 18) -> DataFrame:
-    """At risk: booked more than ``min_lead_days`` ahead by a patient whose cleaned insurance is exactly No."""
-    ins = patients_clean.select("patient_id", "insurance")
+    """At risk: booked more than ``min_lead_days`` ahead by a patient whose cleaned insurance is exactly No.
+
+    The patients are saved first, so that the join has a plain shuffle on either side and adaptive
+    execution can split a patient with very many visits.
+    """
+    ins = saved(patients_clean.select("patient_id", "insurance"), "patient_insurance")
     risk = F.coalesce((F.col("lead_days") > min_lead_days) & (F.col("insurance") == "No"), F.lit(False))
     return appointments_clean.join(ins, "patient_id", "left").select(
         "appointment_id", "patient_id", "lead_days", "insurance", risk.alias("no_show_risk")

@@ -124,9 +124,8 @@ def recon_schedule_conflicts(appointments_clean: DataFrame) -> DataFrame:
     """Completed visits sharing patient and date with another completed visit, one row per visit.
 
     Group sizes come from a hash aggregation (partial counts before the shuffle),
-    then the repeated (patient, date) keys are semi-joined back. A hot key, such
-    as a walk-in placeholder, is collapsed map-side by the aggregation and split
-    by adaptive skew handling in the join, instead of landing in one window task.
+    then the repeated (patient, date) keys are semi-joined back. The visits of a
+    very busy id, such as a walk-in placeholder, spread over its days.
     The visits are read twice, so pass a saved table rather than one that is still to be cleaned.
     """
     keys = ["patient_id", "appointment_date"]

@@ -15,13 +15,16 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from carepulse.session import saved
+
 CATEGORICAL = ["specialty", "channel_used", "reminder_sent", "follow_up_needed", "day_of_week",
                "gender", "insurance", "active", "lead_bucket", "walk_in"]
 NUMERIC = ["lead_days", "consultation_fee_d", "age", "month"]
 
 
 def features(appointments_clean: DataFrame, patients_clean: DataFrame) -> DataFrame:
-    pats = patients_clean.select("patient_id", "age", "gender", "insurance", "active")
+    # Saved, so that adaptive execution can split a patient with very many visits.
+    pats = saved(patients_clean.select("patient_id", "age", "gender", "insurance", "active"), "patient_features")
     joined = appointments_clean.join(pats, "patient_id", "left")
     return joined.select(
         "appointment_id", "appointment_date", "is_no_show",
@@ -48,14 +51,11 @@ def train_and_score(appointments_clean: DataFrame, patients_clean: DataFrame, mo
                     cutoff: str = "2024-10-01") -> DataFrame:
     """Fit on visits before ``cutoff`` (non-null status), save the model, score the rest.
 
-    The feature table is materialised once with a reliable checkpoint: the
+    The feature table is written once: the
     indexers, the imputer and the regression each pass over the training rows,
     and none of them should recompute the cleaning and the patient join.
     """
-    from carepulse.session import shared_dir
-
-    shared_dir(appointments_clean.sparkSession)
-    data = features(appointments_clean.filter(F.col("status").isNotNull()), patients_clean).checkpoint()
+    data = saved(features(appointments_clean.filter(F.col("status").isNotNull()), patients_clean), "visit_features")
     before = F.col("appointment_date") < F.lit(cutoff).cast("date")
     train = data.filter(before).withColumn("label", F.col("is_no_show").cast("double"))
     model = pipeline().fit(train)

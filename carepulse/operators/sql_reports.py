@@ -7,7 +7,7 @@ the exact ratio, using integer arithmetic.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from carepulse.functions.buckets import lead_bucket_open
@@ -91,10 +91,16 @@ def full_name(first: Column, last: Column) -> Column:
 
 
 def sql_followup_gaps(appointments: DataFrame, patients: DataFrame, as_of="2024-12-31", top: int = 50) -> DataFrame:
-    """The ``top`` oldest completed visits needing follow-up with no reminder, registered patients only."""
+    """The ``top`` oldest completed visits needing follow-up with no reminder, registered patients only.
+
+    Only a patient's own ``top`` oldest gaps can be in the result, so no more reach the join, however many
+    visits an id has.
+    """
+    own = Window.partitionBy("patient_id").orderBy("appointment_date", "appointment_id")
     gaps = appointments.filter(
         (F.col("follow_up_needed") == "Yes") & (F.col("status") == "Completed") & (F.col("reminder_sent") == "No")
-    )
+        & F.col("patient_id").isNotNull()
+    ).withColumn("_place", F.row_number().over(own)).filter(F.col("_place") <= top)
     pats = patients.select("patient_id", "first_name", "last_name", "preferred_channel")
     return (
         gaps.join(pats, "patient_id", "inner")

@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from carepulse.operators import clusters, risk_model, visit_extract
 from carepulse.plans import queries as q
 
 PLAIN_QUERIES = [
@@ -58,3 +59,39 @@ def test_scans_read_only_needed_columns(spark, sf0001):
 def test_top_k_reports_use_bounded_sort(spark, sf0001):
     for name in ["sql_followup_gaps", "report_followup_actions", "sql_staff_league", "sql_weekly_kpis"]:
         assert "TakeOrderedAndProject" in plan_of(getattr(q, name)(spark, sf0001)), name
+
+
+@pytest.fixture()
+def split_session(spark):
+    """A session that never broadcasts and splits even small skewed partitions."""
+    session = spark.newSession()
+    for key, value in {"autoBroadcastJoinThreshold": "-1", "adaptive.autoBroadcastJoinThreshold": "-1",
+                       "adaptive.advisoryPartitionSizeInBytes": "1k", "adaptive.skewJoin.skewedPartitionFactor": "1.2",
+                       "adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k", "shuffle.partitions": "64",
+                       "adaptive.coalescePartitions.enabled": "false", "session.timeZone": "UTC"}.items():
+        session.conf.set(f"spark.sql.{key}", value)
+    return session
+
+
+def test_a_name_that_many_ids_share_is_split(split_session):
+    # Made-up register in which one placeholder name and birth date stands under most ids.
+    patients = split_session.range(6000).selectExpr(
+        "concat('P', id) AS patient_id", "if(id < 5000, 'Unknown', concat('N', id)) AS first_name", "'X' AS last_name",
+        "DATE '1990-01-01' AS dob").repartition(8)
+    df = clusters.patient_duplicate_clusters(patients)
+    assert {r.cluster_size for r in df.collect()} == {1, 5000}
+    assert "skew=true" in plan_of(df)
+
+
+def test_joins_of_visits_and_patients_split_the_busy_patient(split_session, sf001):
+    visits, patients = q.clean_appointments(split_session, sf001), q.clean_patients(split_session, sf001)
+    for df in (q.flag_no_show_risk(split_session, sf001), risk_model.features(visits, patients),
+               visit_extract.deidentified_visit_extract(visits, patients, "made-up secret")):
+        df.collect()
+        plan = plan_of(df)
+        assert "skew=true" in plan and "made-up secret" not in plan
+
+
+def test_followup_gaps_thin_out_a_busy_patient_before_the_shuffle(spark, sf0001):
+    plan = plan_of(q.sql_followup_gaps(spark, sf0001))
+    assert re.search(r"WindowGroupLimit \[patient_id#\d+\].*, 50, Partial", plan)
