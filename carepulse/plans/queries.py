@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from carepulse.functions.calendar import utc_date
 from carepulse.operators import (
-    analytics, approx, checks, clusters, column_profile, crm_corrections, crm_history, derive, followup_calls,
-    patient_paths, reconcile, register_merge, reports, restatement, sql_reports, summaries, upsert, visit_extract,
+    analytics, approx, checks, clusters, column_profile, crm_corrections, crm_history, crm_timeline, derive,
+    followup_calls, no_show_patterns, patient_paths, reconcile, register_merge, reports, restatement, sql_reports, summaries, upsert, visit_extract,
 )
 from carepulse.plans.inputs import appointments_clean, patients_clean, staff_clean
 from carepulse.session import new_run_dir, saved
@@ -305,6 +305,20 @@ def missed_visit_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     return patient_paths.missed_visit_recovery(appointments_clean(spark, data_dir))
 
 
+def followup_return_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    visits = appointments_clean(spark, data_dir).select(
+        "patient_id", "specialty", "appointment_date", "status", "follow_up_needed", "reminder_sent")
+    return patient_paths.followup_return_curve(saved(visits, "followup_visits"))
+
+
+def no_show_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return no_show_patterns.no_show_drivers(appointments_clean(spark, data_dir), patients_clean(spark, data_dir))
+
+
+def no_show_rate_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return no_show_patterns.no_show_rate_shifts(specialty_weekly_kpis(spark, data_dir))
+
+
 def crm_record_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the history table of the CRM's visit records and return it."""
     return saved(crm_history.crm_record_history(_raw(spark, data_dir, "crm_exports")), "crm_record_history")
@@ -316,6 +330,16 @@ def crm_correction_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return saved(feed, "crm_correction_feed")
 
 
+def crm_export_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    return crm_timeline.crm_export_accuracy(_raw(spark, data_dir, "operational_logs"), _raw(spark, data_dir, "crm_exports"))
+
+
+def recon_issue_lifetimes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the history of reconciliation issues and return it."""
+    history = crm_timeline.recon_issue_lifetimes(_raw(spark, data_dir, "operational_logs"), _raw(spark, data_dir, "crm_exports"))
+    return saved(history, "recon_issue_lifetimes")
+
+
 def weekly_kpi_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     return restatement.weekly_kpi_restatement(_raw(spark, data_dir, "operational_logs"))
 

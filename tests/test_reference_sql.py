@@ -3,8 +3,8 @@
 import pytest
 
 from carepulse.operators import (
-    analytics, checks, cleaning, column_profile, crm_corrections, crm_history, derive, patient_paths, reconcile,
-    reports, restatement, sql_reports, summaries,
+    analytics, checks, cleaning, column_profile, crm_corrections, crm_history, crm_timeline, derive, patient_paths,
+    reconcile, reports, restatement, sql_reports, summaries,
 )
 from carepulse.plans import queries as q
 from tests.compare import assert_same
@@ -50,6 +50,9 @@ CASES = [
     ("missed_visit_recovery", q.missed_visit_recovery, patient_paths.MISSED_VISIT_RECOVERY_SQL, False),
     ("crm_record_history", q.crm_record_history, crm_history.CRM_RECORD_HISTORY_SQL, False),
     ("crm_correction_feed", q.crm_correction_feed, crm_corrections.CRM_CORRECTION_FEED_SQL, False),
+    ("crm_export_accuracy", q.crm_export_accuracy, crm_timeline.CRM_EXPORT_ACCURACY_SQL, False),
+    ("recon_issue_lifetimes", q.recon_issue_lifetimes, crm_timeline.RECON_ISSUE_LIFETIMES_SQL, False),
+    ("followup_return_curve", q.followup_return_curve, patient_paths.FOLLOWUP_RETURN_CURVE_SQL, False),
     ("weekly_kpi_restatement", q.weekly_kpi_restatement, restatement.WEEKLY_KPI_RESTATEMENT_SQL, False),
     ("raw_column_profile", q.raw_column_profile, column_profile.RAW_COLUMN_PROFILE_SQL, False),
     ("derive_age", q.derive_age, derive.DERIVE_AGE_SQL, False),
