@@ -20,7 +20,7 @@ from carepulse.llm.range_coder import decode_blocks, encode_blocks
 from carepulse.llm.tokens import word_encoder
 
 BLOCK_IDS = 4096
-CHUNK_IDS = 1 << 21
+CHUNK_IDS = 1 << 22
 
 
 def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int = 1, id_col: str = "doc_id",
