@@ -26,7 +26,7 @@ from carepulse.functions.calendar import monday, utc_date, utc_midnight
 from carepulse.sources import storage
 from carepulse.sources.schemas import OPERATIONAL_LOGS
 from carepulse.sources.tables import keep_first
-from carepulse.streaming.state import read_batches, rocksdb_state, write_batch
+from carepulse.streaming.state import read_batch, read_batches, rocksdb_state, write_batch
 
 LATE_AFTER_DAYS = 21
 
@@ -97,8 +97,10 @@ class WeeklyKpiSink:
     def __call__(self, changed: DataFrame, batch_id: int) -> None:
         spark, table = changed.sparkSession, f"{self.state_dir}/visits"
         write_batch(changed, table, batch_id)
-        changed = read_batches(spark, table, VISITS).filter(F.col("batch") == batch_id)
-        weeks = result(spark, self.state_dir, before=batch_id).unionByName(weekly_from_visits(changed))
+        changed = read_batch(spark, table, VISITS, batch_id)
+        weeks = weekly_from_visits(changed)
+        if batch_id:  # a batch starts once the one before it is done
+            weeks = weeks.unionByName(_version(spark, self.state_dir, batch_id - 1))
         replacing = changed.filter("replaces")
         if not replacing.isEmpty():
             earlier = read_batches(spark, table, VISITS, before=batch_id).join(
@@ -110,13 +112,14 @@ class WeeklyKpiSink:
          .coalesce(1).write.mode("overwrite").parquet(storage.version_path(f"{self.state_dir}/result", batch_id)))
 
 
-def result(spark: SparkSession, state_dir: str, before: int | None = None) -> DataFrame:
-    """Weekly KPIs as of the last finished batch, or of the last one before batch ``before``."""
-    table = f"{state_dir.rstrip('/')}/result"
-    versions = [v for v in storage.committed_versions(spark, table) if before is None or v < before]
-    if not versions:
-        return spark.createDataFrame([], WEEKLY_KPIS)
-    return spark.read.schema(WEEKLY_KPIS).parquet(storage.version_path(table, versions[-1]))
+def _version(spark: SparkSession, state_dir: str, batch_id: int) -> DataFrame:
+    return spark.read.schema(WEEKLY_KPIS).parquet(storage.version_path(f"{state_dir.rstrip('/')}/result", batch_id))
+
+
+def result(spark: SparkSession, state_dir: str) -> DataFrame:
+    """Weekly KPIs as of the last finished batch."""
+    versions = storage.committed_versions(spark, f"{state_dir.rstrip('/')}/result")
+    return _version(spark, state_dir, versions[-1]) if versions else spark.createDataFrame([], WEEKLY_KPIS)
 
 
 def quarantine(spark: SparkSession, late_dir: str) -> DataFrame:

@@ -33,14 +33,23 @@ def write_batch(df: DataFrame, table_dir: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(batch_path(table_dir, batch_id))
 
 
-def read_batches(spark: SparkSession, table_dir: str, schema: T.StructType | str, before: int | None = None) -> DataFrame:
-    """All committed batch folders (optionally only those before ``before``), with a ``batch`` column."""
-    if isinstance(schema, str):
-        schema = T.StructType.fromDDL(schema)
-    full = T.StructType(list(schema.fields) + [T.StructField("batch", T.LongType())])
-    table_dir = table_dir.rstrip("/")
+def _with_batch(schema: T.StructType | str) -> T.StructType:
+    fields = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    return T.StructType([*fields.fields, T.StructField("batch", T.LongType())])
+
+
+def read_batch(spark: SparkSession, table_dir: str, schema: T.StructType | str, batch_id: int) -> DataFrame:
+    """The folder of one finished batch, read without looking at any other, with a ``batch`` column."""
+    return spark.read.schema(_with_batch(schema)).option("basePath", table_dir.rstrip("/")).parquet(
+        batch_path(table_dir, batch_id))
+
+
+def read_batches(spark: SparkSession, table_dir: str, schema: T.StructType | str, before: int | None = None,
+                 after: int = -1) -> DataFrame:
+    """All committed batch folders after batch ``after`` and before batch ``before``, with a ``batch`` column."""
+    full, table_dir = _with_batch(schema), table_dir.rstrip("/")
     paths = [f"{table_dir}/{name}" for name in storage.list_dirs(spark, table_dir)
-             if name.startswith("batch=") and (before is None or int(name[6:]) < before)
+             if name.startswith("batch=") and int(name[6:]) > after and (before is None or int(name[6:]) < before)
              and storage.committed(spark, f"{table_dir}/{name}")]
     if not paths:
         return spark.createDataFrame([], full)

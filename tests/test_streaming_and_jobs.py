@@ -167,6 +167,22 @@ def test_replayed_crm_batch_replaces_its_issues(spark):
     assert [r.issue_type for r in crm_reconcile.current_issues(spark, run).collect()] == [reconcile.MISSING_STATUS]
 
 
+def test_issue_table_is_the_same_with_gathered_lists(spark):
+    schema = ("appointment_id string, log struct<at: timestamp, status: string, revenue: decimal(8,2)>, "
+              "crm struct<at: timestamp, status: string, revenue: decimal(8,2)>")
+    batches = [[("A1", None), ("A2", "Completed")], [("A1", "Completed"), ("A3", None)], [("A2", "No-Show")],
+               [("A3", "Completed"), ("A2", "Completed")], [("A4", None)]]
+    every_two, never = scratch(), scratch()
+    for run, often in ((every_two, 2), (never, 99)):
+        for batch_id, statuses in enumerate(batches):
+            rows = [(a, (None, "Completed", None), s and (None, s, None)) for a, s in statuses]
+            for _ in range(1 + batch_id % 2):  # some batches are replayed
+                crm_reconcile.IssueSink(run, gather_every=often)(spark.createDataFrame(rows, schema), batch_id)
+    found = [sorted((r.appointment_id, r.issue_type) for r in crm_reconcile.current_issues(spark, run).collect())
+             for run in (every_two, never)]
+    assert found == [[("A4", reconcile.MISSING_STATUS)]] * 2
+
+
 def test_recon_summary_file_matches_lines(spark, sf0001):
     written = q.recon_summary(spark, sf0001).orderBy("line_no").collect()
     assert [r.line_no for r in written] == list(range(1, len(written) + 1))
