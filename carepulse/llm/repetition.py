@@ -96,37 +96,46 @@ def longest_repeats(ids: np.ndarray, doc: np.ndarray, end: np.ndarray) -> np.nda
     longest = np.zeros(n, np.int64)
     if not n:
         return longest
-    key = doc * (ids.max() + 1) + ids
-    order = np.argsort(key, kind="stable")
-    rank = np.empty(n, np.int64)
+    word = doc * (ids.max() + 1) + ids
+    order = np.argsort(word, kind="stable")
+    rank = np.empty(n, np.int32)
     active = np.arange(n)  # places in the suffix array that are still tied
-    levels: list[np.ndarray] = []  # equal ranks in levels[k]: the first 2 ** k words agree
-    tied, key = _rerank(order, key[order], active, rank)
-    levels.append(rank.copy())
+    tied = _rerank(order, word[order], active, rank)
+    # After k doublings, equal ranks mean that the first 2 ** k words agree. Earlier ranks are needed
+    # again below, so each doubling notes whose rank it changed and what it was.
+    changes: list[tuple[np.ndarray, np.ndarray]] = []
     while len(active := active[tied]):
         suffix = order[active]
-        then = suffix + 2 ** (len(levels) - 1)
-        key = rank[suffix] * (n + 1) + np.where(then < end[suffix], rank[np.minimum(then, n - 1)] + 1, 0)
+        before, then = rank[suffix], suffix + 2 ** len(changes)
+        key = before.astype(np.int64) * (n + 1) + np.where(then < end[suffix], rank[np.minimum(then, n - 1)] + 1, 0)
         by = np.argsort(key, kind="stable")
         order[active] = suffix[by]
-        tied, key = _rerank(suffix[by], key[by], active, rank)
-        levels.append(rank.copy())
+        tied = _rerank(suffix[by], key[by], active, rank)
+        changed = rank[suffix] != before
+        changes.append((suffix[changed].astype(np.int32), before[changed]))
 
-    pairs = np.flatnonzero(levels[0][order[1:]] == levels[0][order[:-1]])
+    pairs = np.flatnonzero(word[order[1:]] == word[order[:-1]])
     a, b = order[pairs], order[pairs + 1]
     common = np.zeros(len(pairs), np.int64)
-    for k in reversed(range(len(levels))):
+    for k in reversed(range(len(changes) + 1)):
         x, y = a + common, b + common
         same = (x < end[a]) & (y < end[b])
-        same &= levels[k][np.minimum(x, n - 1)] == levels[k][np.minimum(y, n - 1)]
+        same &= rank[np.minimum(x, n - 1)] == rank[np.minimum(y, n - 1)]
         common[same] += 2 ** k
+        if k:
+            suffix, before = changes.pop()
+            rank[suffix] = before
     longest[a] = common
     longest[b] = np.maximum(longest[b], common)
     return longest
 
 
-def _rerank(suffix: np.ndarray, key: np.ndarray, places: np.ndarray, rank: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Rank sorted suffixes by the first place of their key; tells which are still tied."""
-    first = np.r_[True, key[1:] != key[:-1]]
-    rank[suffix] = places[np.maximum.accumulate(np.where(first, np.arange(len(key)), 0))]
-    return ~(first & np.r_[first[1:], True]), key
+def _rerank(suffix: np.ndarray, key: np.ndarray, places: np.ndarray, rank: np.ndarray) -> np.ndarray:
+    """Rank sorted suffixes by the last place of their key; tells which are still tied.
+
+    Of a passage repeated over and over, the suffixes that end first sort first, so the others keep their rank.
+    """
+    last = np.r_[key[1:] != key[:-1], True]
+    at = np.where(last, np.arange(len(key)), len(key))
+    rank[suffix] = places[np.minimum.accumulate(at[::-1])[::-1]]
+    return ~(last & np.r_[True, last[:-1]])
