@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from carepulse.functions.calendar import monday
@@ -25,6 +25,25 @@ def approx_distinct_patients_weekly(appointments_clean: DataFrame, lg_k: int = 1
     )
 
 
+def approx_returning_patients_monthly(appointments_clean: DataFrame, lg_k: int = 14) -> DataFrame:
+    """Per specialty and month, about how many patients were seen and how many of them in the month before as well.
+
+    Each month's patients are summed up in a Theta sketch, and neighbouring months' sketches are intersected,
+    so no (month, patient) pairs are shuffled or joined. Counts are exact up to ``2^lg_k`` patients a month; beyond
+    that the standard error is about ``1 / sqrt(2^lg_k)`` of the two months' patients together. Without visits
+    in the month before, nobody returns. Rows without a specialty or patient take no part.
+    """
+    known = appointments_clean.filter(F.col("specialty").isNotNull() & F.col("patient_id").isNotNull())
+    months = known.groupBy("specialty", F.trunc("appointment_date", "month").alias("month")).agg(
+        F.theta_sketch_agg("patient_id", lg_k).alias("patients"))
+    earlier = F.lag(F.struct("month", "patients")).over(Window.partitionBy("specialty").orderBy("month"))
+    both = F.when(F.add_months("earlier.month", 1) == F.col("month"),
+                  F.theta_sketch_estimate(F.theta_intersection("patients", "earlier.patients")))
+    return months.withColumn("earlier", earlier).select(
+        "specialty", "month", F.theta_sketch_estimate("patients").alias("approx_patients"),
+        F.coalesce(both, F.lit(0).cast("long")).alias("approx_returning"))
+
+
 def approx_lead_days_quantiles(appointments_clean: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Median, 90th and 99th percentile of clipped lead days per specialty (rank error 1/accuracy)."""
     q = F.percentile_approx(F.col("lead_days"), [0.5, 0.9, 0.99], accuracy)

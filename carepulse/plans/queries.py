@@ -368,6 +368,10 @@ def approx_distinct_patients_weekly(spark: SparkSession, data_dir: str) -> DataF
     return approx.approx_distinct_patients_weekly(appointments_clean(spark, data_dir))
 
 
+def approx_returning_patients_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_returning_patients_monthly(appointments_clean(spark, data_dir))
+
+
 def approx_lead_days_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return approx.approx_lead_days_quantiles(appointments_clean(spark, data_dir))
 

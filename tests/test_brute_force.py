@@ -6,6 +6,7 @@ from fractions import Fraction
 import pandas as pd
 import pytest
 
+from carepulse.operators import approx
 from carepulse.plans import queries as q
 from carepulse.functions.calendar import monday
 from carepulse.sources.tables import load
@@ -169,6 +170,31 @@ def test_approx_queries_within_bounds(spark, odd):
             assert sum(x <= v for x in vals) >= (qv - 0.01) * n and sum(x < v for x in vals) <= (qv + 0.01) * n
 
 
+def test_approx_returning_patients(spark, odd):
+    visits = q.clean_appointments(spark, odd)
+    seen = defaultdict(set)
+    for r in visits.select("specialty", "patient_id", "appointment_date").dropna().collect():
+        seen[r.specialty, pd.Period(r.appointment_date, "M")].add(r.patient_id)
+    want = {(s, m): (len(ids), len(ids & seen.get((s, m - 1), set()))) for (s, m), ids in seen.items()}
+    got = {(r.specialty, pd.Period(r.month, "M")): (r.approx_patients, r.approx_returning)
+           for r in q.approx_returning_patients_monthly(spark, odd).collect()}
+    assert got == want and any(back for _, back in want.values())
+
+
+def test_approx_returning_patients_beyond_the_size_of_a_sketch(spark):
+    # Patients 0 to 39,999 come in January, 30,000 to 69,999 in February and 0 to 9 in April.
+    visits = spark.range(80_010).select(
+        F.lit("Cardiology").alias("specialty"),
+        F.expr("string(CASE WHEN id < 40000 THEN id WHEN id < 80000 THEN id - 10000 ELSE id - 80000 END)").alias("patient_id"),
+        F.expr("CASE WHEN id < 40000 THEN date'2024-01-31' WHEN id < 80000 THEN date'2024-02-01' ELSE date'2024-04-15' END")
+        .alias("appointment_date"))
+    january, february, april = approx.approx_returning_patients_monthly(visits, lg_k=12).orderBy("month").collect()
+    bound = 4 * 70_000 / 2 ** 6
+    assert abs(january.approx_patients - 40_000) < bound and january.approx_returning == 0
+    assert abs(february.approx_patients - 40_000) < bound and abs(february.approx_returning - 10_000) < bound
+    assert (april.approx_patients, april.approx_returning) == (10, 0)
+
+
 def test_upsert_same_for_any_split_order_and_replay(spark, odd):
     import tempfile
 

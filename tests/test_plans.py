@@ -17,7 +17,7 @@ PLAIN_QUERIES = [
     "apply_fee_schedule", "derive_followup_rate", "flag_no_show_risk", "staff_week_spine",
     "patient_visit_history", "channel_reminder_no_show", "crm_sync_lag", "staff_rolling_sla", "cohort_retention",
     "no_show_streaks", "patient_age_band_no_show", "revenue_leakage", "staff_sla_anomalies", "revenue_rollup",
-    "specialty_weekly_kpis", "approx_distinct_patients_weekly", "approx_lead_days_quantiles",
+    "specialty_weekly_kpis", "approx_distinct_patients_weekly", "approx_returning_patients_monthly", "approx_lead_days_quantiles",
     "approx_frequent_patients", "no_show_forecast_weekly",
 ]
 

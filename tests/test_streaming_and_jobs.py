@@ -98,6 +98,36 @@ def test_full_run_and_resume(spark, sf0001):
     assert_same(weekly.collect(), q.weekly_summary(spark, sf0001).collect(), ordered=True)
 
 
+def outputs(spark, run):
+    """Rows of everything that a full run leaves under ``run``, by path; the summary text names the run's folder."""
+    found = {}
+    for part in glob.glob(f"{run}/[!_]*/**/part-*", recursive=True):
+        folder = os.path.dirname(part)
+        read = spark.read.parquet if part.endswith(".parquet") else spark.read.text
+        found[os.path.relpath(folder, run)] = sorted(str(r).replace(run, "") for r in read(folder).collect())
+    return found
+
+
+@pytest.fixture(scope="module")
+def uninterrupted(spark, sf0001):
+    run = scratch()
+    rows = jobs.full_run(spark, sf0001, run, generated_at=datetime(2025, 1, 1)).collect()
+    return rows, outputs(spark, run)
+
+
+@pytest.mark.parametrize("stage,partial", [
+    (1, "clean/patients_clean"), (2, "reports/issue_log"), (3, "published/tables/staff"), (4, "export/extract_tables/staff")])
+def test_resume_after_a_stop_in_each_stage(spark, sf0001, uninterrupted, stage, partial):
+    run, stamp = scratch(), datetime(2025, 1, 1)
+    if stage > 1:
+        jobs.full_run(spark, sf0001, run, generated_at=stamp, stages=jobs.STAGES[:stage - 1])
+    finished = {p: os.stat(p).st_mtime_ns for p in glob.glob(f"{run}/[!_]*/**/part-*", recursive=True)}
+    spark.range(5).write.parquet(f"{run}/{partial}")  # what a stopped task may have left
+    rows = jobs.full_run(spark, sf0001, run, resume=True, generated_at=stamp).collect()
+    assert (rows, outputs(spark, run)) == uninterrupted
+    assert all(os.stat(p).st_mtime_ns == at for p, at in finished.items())
+
+
 def test_resume_ignores_stages_of_an_older_run(spark, sf0001, odd, tmp_path):
     run = str(tmp_path / "run")
     jobs.full_run(spark, odd, run)
