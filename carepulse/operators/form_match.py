@@ -14,10 +14,23 @@ def full_names(patients_clean: DataFrame) -> DataFrame:
 
 
 def _shortened(name: Column) -> Column:
-    """The name, and the name without each one of its characters."""
+    """Hashes of the name, and of the name without each one of its characters."""
     places = F.when(F.length(name) > 0, F.sequence(F.lit(1), F.length(name))).otherwise(F.array().cast("array<int>"))
-    return F.array_distinct(F.concat(F.array(name), F.transform(
-        places, lambda i: F.concat(F.substring(name, F.lit(1), i - 1), F.substring(name, i + 1, F.length(name))))))
+    return F.array_distinct(F.concat(F.array(F.xxhash64(name)), F.transform(
+        places, lambda i: F.xxhash64(F.concat(F.substring(name, F.lit(1), i - 1), F.substring(name, i + 1, F.length(name)))))))
+
+
+def near_names(asked: DataFrame, people: DataFrame) -> DataFrame:
+    """Each (dob, name) of ``asked`` beside the rows of ``people`` with that dob and a name at most one edit away.
+
+    Both sides grow to a row for each character of a name, which Spark's estimate of their size leaves out.
+    The join is therefore asked to sort and merge: a broadcast would gather one side on the driver.
+    """
+    known = people.withColumnRenamed("name", "known").withColumn("short", F.explode(_shortened(F.col("known"))))
+    return (
+        asked.select("dob", "name", F.explode(_shortened(F.col("name"))).alias("short")).hint("merge")
+        .join(known, ["dob", "short"]).filter(F.levenshtein("name", "known", 1) >= 0).drop("short").distinct()
+    )
 
 
 def patient_form_match(forms: DataFrame, patients_clean: DataFrame) -> DataFrame:
@@ -31,10 +44,7 @@ def patient_form_match(forms: DataFrame, patients_clean: DataFrame) -> DataFrame
     forms = saved(forms.select("form_id", "dob", "name"), "forms")
     people = full_names(patients_clean).groupBy("dob", "name").agg(
         F.count(F.lit(1)).alias("ids"), F.min("patient_id").alias("patient_id"))
-    asked = forms.select("dob", "name").dropna().distinct().select("dob", "name", F.explode(_shortened(F.col("name"))).alias("short"))
-    known = people.select("dob", F.col("name").alias("known"), "ids", "patient_id", F.explode(_shortened(F.col("name"))).alias("short"))
-    pairs = asked.join(known, ["dob", "short"]).filter(F.levenshtein("name", "known", 1) >= 0).select(
-        "dob", "name", "known", "ids", "patient_id").distinct()
+    pairs = near_names(forms.select("dob", "name").dropna().distinct(), people)
     found = saved(pairs.groupBy("dob", "name").agg(F.sum("ids").alias("candidates"), F.min("patient_id").alias("patient_id")),
                   "form_candidates")
     return forms.join(found, ["dob", "name"], "left").select(

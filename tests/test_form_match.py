@@ -32,3 +32,12 @@ def test_candidates_equal_a_comparison_of_all_names(spark):
         want.append((form, len(found), found[0] if len(found) == 1 else None))
     assert sorted(map(tuple, got.collect()), key=str) == sorted(want, key=str)
     assert {min(n, 2) for _, n, _ in want} == {0, 1, 2}
+
+
+def test_names_are_joined_without_a_broadcast(spark, capsys):
+    asked = spark.createDataFrame([(datetime.date(1990, 1, 1), "al ab")], "dob date, name string")
+    pairs = form_match.near_names(asked, asked)
+    pairs.explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+    assert [tuple(r)[1:] for r in pairs.collect()] == [("al ab", "al ab")]
