@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from carepulse.session import spread
+
 VALUES = ["patient_id", "specialty", "appointment_date", "status", "revenue"]
 
 
@@ -12,11 +14,12 @@ def crm_record_history(crm: DataFrame) -> DataFrame:
     """One row per version: its values, valid_from, valid_to (null for the last) and number of exports.
 
     A version starts wherever a value differs from the export before; a return to earlier values is a
-    new version. Exports that change nothing extend the running one.
+    new version. Exports that change nothing extend the running one. Every step works by appointment, so all
+    share one shuffle, whose tasks stay small however many exports there are.
     """
     exports = Window.partitionBy("appointment_id").orderBy("exported_at", *VALUES)
     values = F.struct(*VALUES)
-    starts = crm.select("appointment_id", "exported_at", *VALUES,
+    starts = spread(crm, "appointment_id").select("appointment_id", "exported_at", *VALUES,
                         (~values.eqNullSafe(F.lag(values).over(exports))).cast("int").alias("starts"))
     versions = (
         starts.withColumn("version", F.sum("starts").over(exports))
