@@ -15,7 +15,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carepulse.session import saved
+from carepulse.session import saved, spread
 
 CATEGORICAL = ["specialty", "channel_used", "reminder_sent", "follow_up_needed", "day_of_week",
                "gender", "insurance", "active", "lead_bucket", "walk_in"]
@@ -37,14 +37,26 @@ def features(appointments_clean: DataFrame, patients_clean: DataFrame) -> DataFr
     )
 
 
-def pipeline() -> Pipeline:
+def preparation() -> Pipeline:
+    """The steps from a visit's columns to its feature vector."""
     idx = [StringIndexer(inputCol=c, outputCol=f"{c}_i", handleInvalid="keep") for c in CATEGORICAL]
     ohe = OneHotEncoder(inputCols=[f"{c}_i" for c in CATEGORICAL], outputCols=[f"{c}_v" for c in CATEGORICAL],
                         handleInvalid="keep")
     imp = Imputer(inputCols=NUMERIC, outputCols=[f"{c}_f" for c in NUMERIC], strategy="median")
     vec = VectorAssembler(inputCols=[f"{c}_v" for c in CATEGORICAL] + [f"{c}_f" for c in NUMERIC], outputCol="features")
-    lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.001)
-    return Pipeline(stages=[*idx, ohe, imp, vec, lr])
+    return Pipeline(stages=[*idx, ohe, imp, vec])
+
+
+def fit(train: DataFrame) -> PipelineModel:
+    """Preparation and regression, fitted on the visits of ``train`` with their ``label``.
+
+    The regression keeps its vectors in memory, where they take many times the room of the packed columns
+    on disk. The visits are dealt out by number, as the size of the files would put far too many into one task.
+    """
+    prepared = preparation().fit(train)
+    vectors = prepared.transform(spread(train, "appointment_id")).select("features", "label")
+    regression = LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.001)
+    return PipelineModel([*prepared.stages, regression.fit(vectors)])
 
 
 def train_and_score(appointments_clean: DataFrame, patients_clean: DataFrame, model_path: str,
@@ -58,7 +70,7 @@ def train_and_score(appointments_clean: DataFrame, patients_clean: DataFrame, mo
     data = saved(features(appointments_clean.filter(F.col("status").isNotNull()), patients_clean), "visit_features")
     before = F.col("appointment_date") < F.lit(cutoff).cast("date")
     train = data.filter(before).withColumn("label", F.col("is_no_show").cast("double"))
-    model = pipeline().fit(train)
+    model = fit(train)
     model.write().overwrite().save(model_path)
     scored = PipelineModel.load(model_path).transform(data.filter(~before))
     return scored.select("appointment_id", vector_to_array("probability")[1].cast("double").alias("no_show_prob"))
