@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from carepulse.functions.text import clean_text
 from carepulse.operators.cleaning import PATIENT_COLUMNS, clean_patients
+from carepulse.session import saved
 from carepulse.sources.tables import keep_first
 
 
@@ -30,7 +31,10 @@ def merged_register(patients: DataFrame, crosswalk: DataFrame, appointments_clea
 
 
 def rekeyed_book(appointments_clean: DataFrame, crosswalk: DataFrame) -> DataFrame:
-    """The appointment book with merged patient ids replaced; other ids, known or not, stay as they are."""
-    moved = crosswalk.filter("patient_id <> cluster_id").select("patient_id", "cluster_id")
+    """The appointment book with merged patient ids replaced; other ids, known or not, stay as they are.
+
+    The merged ids are saved by themselves: few as they mostly are, the book then needs no shuffle to meet them.
+    """
+    moved = saved(crosswalk.filter("patient_id <> cluster_id").select("patient_id", "cluster_id"), "merged_ids")
     return appointments_clean.join(moved, "patient_id", "left").withColumn(
         "patient_id", F.coalesce("cluster_id", "patient_id")).select(*appointments_clean.columns)
