@@ -80,7 +80,8 @@ def earliest_visits(ops: DataFrame, late_after_days: int = LATE_AFTER_DAYS) -> D
     """
     batch_time = F.current_timestamp()  # one value for each batch, the same when it is replayed
     on_time = with_lateness(ops, late_after_days).filter(~F.col("_late")).withColumn("seen", batch_time)
-    kept = on_time.groupBy("appointment_id").agg(
+    # Dealt out first: the aggregation sorts its input, and a packed file holds too many rows to sort in one task.
+    kept = on_time.repartition("appointment_id").groupBy("appointment_id").agg(
         F.min(F.struct("logged_at", "week_start", "status", "revenue", "seen")).alias("visit"),
         F.min("seen").alias("first_seen"), F.max("seen").alias("last_seen"))
     return kept.filter(F.col("visit.seen") == batch_time).select(
