@@ -49,3 +49,21 @@ def test_edges_of_the_time_allowed(spark):
     overdue.start(spark, f"{run}/ops", f"{run}/crm", f"{run}/alerts", f"{run}/checkpoint").awaitTermination()
     found = [r.appointment_id for r in overdue.alerts(spark, f"{run}/alerts").collect()]
     assert sorted(found) == ["before", "never", "no status", "too late"]
+
+
+def test_rows_are_kept_only_while_they_matter(spark):
+    # Made-up visits, one a day and all answered but the last, which is logged again after its alert.
+    days = [datetime.datetime(2024, 1, 1) + datetime.timedelta(days=d) for d in range(104)]
+    ops = spark.createDataFrame([(f"A{d}", days[d], days[d].date()) for d in range(101)],
+                                "appointment_id string, logged_at timestamp, appointment_date date")
+    crm = spark.createDataFrame([(f"A{d}", days[d], "Completed") for d in range(104) if d != 100],
+                                "appointment_id string, exported_at timestamp, status string")
+    run = new_run_dir(spark, "overdue_test")
+    crm.write.parquet(f"{run}/crm/1")
+    for wave, rows in enumerate((ops, ops.filter("appointment_id = 'A100'"))):
+        rows.write.parquet(f"{run}/ops/{wave}")
+        overdue.start(spark, f"{run}/ops", f"{run}/crm", f"{run}/state", f"{run}/checkpoint",
+                      max_files_per_trigger=100).awaitTermination()
+        assert [r.appointment_id for r in overdue.alerts(spark, f"{run}/state").collect()] == ["A100"]
+        waiting = spark.read.parquet(f"{run}/state/waiting/batch={wave}").collect()
+        assert sorted(r.appointment_id for r in waiting) == ["A100", "A101", "A102", "A103"]
