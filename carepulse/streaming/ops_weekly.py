@@ -108,9 +108,16 @@ class WeeklyKpiSink:
                 replacing.select("appointment_id"), "appointment_id", "left_semi")
             replaced = weekly_from_visits(keep_first(earlier, "appointment_id", "logged_at"))
             weeks = weeks.unionByName(replaced.select("week_start", *[(-F.col(c)).alias(c) for c in replaced.columns[1:]]))
-        totals = weeks.groupBy("week_start").agg(*[F.sum(c).alias(c) for c in weeks.columns[1:]])
-        (totals.filter("total_appts > 0").withColumn("revenue", F.col("revenue").cast("decimal(18,2)"))
-         .coalesce(1).write.mode("overwrite").parquet(storage.version_path(f"{self.state_dir}/result", batch_id)))
+        added_up(weeks).write.mode("overwrite").parquet(storage.version_path(f"{self.state_dir}/result", batch_id))
+
+
+def added_up(weeks: DataFrame) -> DataFrame:
+    """One row for each week with visits, in one partition.
+
+    The rows are brought together by a shuffle: coalescing would make one task hold the sums of all partitions.
+    """
+    totals = weeks.groupBy("week_start").agg(*[F.sum(c).alias(c) for c in weeks.columns[1:]])
+    return totals.filter("total_appts > 0").withColumn("revenue", F.col("revenue").cast("decimal(18,2)")).repartition(1)
 
 
 def _version(spark: SparkSession, state_dir: str, batch_id: int) -> DataFrame:

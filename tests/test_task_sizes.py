@@ -30,3 +30,11 @@ def test_book_is_not_shuffled_for_a_few_merged_ids(spark, capsys):
 def test_weekly_stream_deals_rows_out_before_sorting(spark, sf0001, capsys):
     ops_weekly.earliest_visits(load(spark, sf0001, "operational_logs")).explain()
     assert "REPARTITION_BY_COL" in capsys.readouterr().out
+
+
+def test_weekly_sums_are_not_all_made_in_one_task(spark, sf0001, capsys):
+    weeks = ops_weekly.weekly_kpis_batch(load(spark, sf0001, "operational_logs"))
+    totals = ops_weekly.added_up(weeks)
+    totals.explain()
+    assert "Coalesce" not in capsys.readouterr().out
+    assert totals.rdd.getNumPartitions() == 1 and totals.count() == weeks.count()
