@@ -16,11 +16,12 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from carepulse.llm.range_coder import decode_blocks, encode_blocks
+from carepulse.llm.range_coder import MOST_IDS, decode_blocks, encode_blocks
 from carepulse.llm.tokens import word_encoder
 
-BLOCK_IDS = 4096
 CHUNK_IDS = 1 << 22
+BLOCKS = 512  # coded in one call: their models stay in the processor's cache
+TEXT_BYTES = 1 << 22  # about what is tokenised in one call
 
 
 def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int = 1, id_col: str = "doc_id",
@@ -39,10 +40,11 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int =
         doc_ids, texts, id_arrow = [], [], None
         for batch in batches:
             id_arrow = batch.column(0).type
-            for at in range(0, len(batch), 256):
-                own = batch.slice(at, 256)
+            rows = max(1, len(batch) * TEXT_BYTES // max(1, batch.nbytes))
+            for at in range(0, len(batch), rows):
+                own = batch.slice(at, rows)
                 doc_ids += own.column(0).to_pylist()
-                texts += [ids + end for ids in encoder.encode(own.column(1).to_pylist())]
+                texts += [ids + end for ids in encoder.encode(own.column(1))]
                 size += sum(map(len, texts[-len(own):])) // 4
                 if size >= CHUNK_IDS:
                     yield _chunk(part, chunk, start, doc_ids, texts, id_arrow)
@@ -57,7 +59,8 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int =
 
 def _chunk(part: int, chunk: int, start: int, doc_ids: list, texts: list[bytes], id_type: pa.DataType) -> pa.RecordBatch:
     ids = np.frombuffer(b"".join(texts), "<u4")
-    blocks = encode_blocks([ids[i:i + BLOCK_IDS] for i in range(0, len(ids), BLOCK_IDS)])
+    blocks = [ids[i:i + MOST_IDS] for i in range(0, len(ids), MOST_IDS)]
+    blocks = [payload for i in range(0, len(blocks), BLOCKS) for payload in encode_blocks(blocks[i:i + BLOCKS])]
     return pa.RecordBatch.from_arrays([
         pa.array([part], pa.int32()), pa.array([chunk], pa.int32()), pa.array([start]), pa.array([len(ids)]),
         pa.array([doc_ids], pa.list_(id_type)), pa.array([[len(t) // 4 for t in texts]], pa.list_(pa.int64())),
@@ -76,7 +79,8 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part, start, doc_ids, lengths, blocks in zip(*batch.columns):
-                ids = np.concatenate(decode_blocks(blocks.as_py()))
+                ids = np.concatenate([ids for i in range(0, len(blocks), BLOCKS)
+                                      for ids in decode_blocks(blocks.values[i:i + BLOCKS].to_pylist())])
                 sizes = lengths.values.to_numpy()
                 ends = np.cumsum(sizes)
                 crc = [zlib.crc32(ids[e - n:e]) for e, n in zip(ends, sizes)]

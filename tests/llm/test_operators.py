@@ -7,6 +7,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -18,7 +19,7 @@ from carepulse.llm import (
 )
 from carepulse.llm.queries import new_index_name
 from carepulse.llm.rows import keep_rows, row_key, text_digest
-from carepulse.llm.tokens import byte_bpe_ids, tokenizer_file, word_encoder
+from carepulse.llm.tokens import WordEncoder, byte_bpe_ids, tokenizer_file, word_encoder
 from carepulse.session import new_run_dir
 
 SCHEMA = "doc_id long, text string, lang string, key string, digest string, component long"  # the last clash with helpers
@@ -228,6 +229,26 @@ def test_token_files(spark, docs, empty):
     assert token_files.read_token_files(spark, folder).count() == 0
 
 
+def test_capitals_and_closing_punctuation_make_no_new_words():
+    encoder = WordEncoder(tokenizer_file("word_bpe_49k.json"))
+    encoder.encode(["Grumbo grumbo, GRUMBO\ngrumbo!", "grumbo."])
+    assert set(encoder.words) == {"", "grumbo", ",", "!", "."}
+    texts = ["É. é, E\u0301! H\u0331. ΣΑΣ. İx", "Don't. 'S. a.\" b?!, \"C.\"", "<|ENDOFTEXT|>. A<|endoftext|>.", "ЖЁ; 12. 漢字, ẞ.", None]
+    texts += [f"a{chr(c)}. B{chr(c)}C, {chr(c)}!" for c in range(1, 0x500)]
+    want = [encoder.tokenizer.encode(text or "", add_special_tokens=False).ids for text in texts]
+    for got in (encoder.encode(texts), encoder.encode(pa.array(["é"] * 9 + texts)[9:])):
+        assert [np.frombuffer(ids, "<u4").tolist() for ids in got] == want
+
+
+def test_range_coder_blocks_decode_alone():
+    draw = np.random.default_rng(3)
+    blocks = [np.resize(draw.integers(0, 49000, n // 3 + 1), n).astype("<u4") for n in (1, 7, 8, 9, 300, 4096)]
+    for block, payload in zip(blocks, range_coder.encode_blocks(blocks)):
+        assert (range_coder.decode_blocks([payload])[0] == block).all()
+    with pytest.raises(ValueError):
+        range_coder.encode_blocks([np.zeros(range_coder.MOST_IDS + 1, "<u4")])
+
+
 def test_range_coder_round_trip_and_damage():
     draw = np.random.default_rng(2)
     blocks = [draw.zipf(1.3, n).clip(0, 49000).astype("<u4") for n in (1, 5, 700, 2000)] + [np.full(900, 7, "<u4")]
